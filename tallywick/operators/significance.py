@@ -88,7 +88,7 @@ def mann_whitney_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     pairs = F.col("n_test").cast("double") * F.col("n_control")
     untied = (n * n * n - F.col("tie_cubes")).cast("double")
     variance = pairs / 12 * F.try_divide(untied, n * (n - 1))
-    u = F.col("wins") + F.col("ties") / 2
+    u = F.zeroifnull(F.col("wins") + F.col("ties") / 2)
     z = F.when(F.least(*SIZES) >= 2, F.try_divide(F.abs(u - pairs / 2) - 0.5, F.sqrt(variance)))
     return sums.select(
         *by, *SIZES, F.try_divide("wins", pairs).alias("superiority"), u.alias("u"), z.alias("z")
