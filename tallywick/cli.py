@@ -85,14 +85,15 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="DIR", help="a new Parquet folder for the result")
         kinds = get_type_hints(job)
         for option, default in (job.__kwdefaults__ or {}).items():
+            shown = json.dumps(default) if isinstance(default, tuple | bool) else default
             command.add_argument(
                 f"--{option.replace('_', '-')}",
                 type=_reader_for(kinds[option]),
                 default=argparse.SUPPRESS,
-                help=f"default: {json.dumps(default) if isinstance(default, tuple | bool) else default}",
+                help=f"default: {shown}",
             )
     return parser
 

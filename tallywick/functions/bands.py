@@ -60,7 +60,7 @@ def is_outside(sigmas: float) -> Column:
 
 
 def alert_level(bands: Bands) -> Column:
-    """``surge`` or ``drop`` outside the major band, ``minor`` outside the minor one, else ``ok``."""
+    """``surge`` or ``drop`` outside the major band, ``minor`` outside the other, else ``ok``."""
     direction = F.when(scaled_excess() > 0, "surge").otherwise("drop")
     return (
         F.when(is_outside(bands.major), direction)

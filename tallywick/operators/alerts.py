@@ -61,7 +61,7 @@ def score_slot(
 
 
 def with_trailing_baseline(history: DataFrame, days: int, include_scored: bool = True) -> DataFrame:
-    """Give each row the baseline of its time of day over the ``days`` days that end with its own."""
+    """Give each row the baseline of its time of day over the ``days`` days up to its own."""
     trailing = (
         Window.partitionBy("metric", minute_of_day(F.col("slot")))
         .orderBy(F.unix_date(F.to_date("slot")))
@@ -121,7 +121,7 @@ def outages(history: DataFrame, days: int, sigmas: float) -> DataFrame:
 
 
 def alarm_rates(history: DataFrame, days: int, sigma_tenths: Sequence[int]) -> DataFrame:
-    """How often each metric leaves a band of each width, given in tenths of a standard deviation."""
+    """How often each metric leaves a band of each width, in tenths of a standard deviation."""
     trials = [
         F.struct(F.lit(tenths).alias("sigma_tenths"), is_outside(tenths / 10).alias("outside"))
         for tenths in sigma_tenths

@@ -42,7 +42,7 @@ def known_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def user_types(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each active user and day, with ``user_type`` ``feed only``, ``messenger only`` or ``both``."""
+    """Each active user's ``user_type`` per day: ``feed only``, ``messenger only`` or ``both``."""
     user_days = identified(_user_days(feed, messages))
     return user_days.select("user_id", "day", _user_type().alias("user_type"))
 
@@ -95,7 +95,8 @@ def rolling_users(feed: DataFrame, messages: DataFrame, windows: Sequence[int])
 
     def stay(active: Column) -> Column:
         next_day = F.min(F.when(active, F.col("day"))).over(later)
-        return F.when(active, F.least(F.datediff(next_day, "day"), F.lit(max(windows)))).otherwise(0)
+        days = F.least(F.datediff(next_day, "day"), F.lit(max(windows)))
+        return F.when(active, days).otherwise(0)
 
     def users_within(days: int) -> Column:
         counts = (F.col("elapsed") < days) & (F.col("stay") > 0)

@@ -29,6 +29,11 @@ def on_sides(rows: DataFrame, test_group: int, control_group: int) -> DataFrame:
     return in_groups(rows, [test_group, control_group]).withColumn("is_test", is_test)
 
 
+def rate_samples(units: DataFrame, test_group: int, control_group: int) -> DataFrame:
+    """The units of two groups, with their click-through rate as the ``value`` to compare."""
+    return on_sides(units, test_group, control_group).withColumnRenamed("ctr", "value")
+
+
 def for_each_pair(rows: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Every row once for each of a few ``(test_group, control_group)`` pairs."""
     named = [F.struct(*map(F.lit, pair)) for pair in dict.fromkeys(map(tuple, pairs))]
@@ -59,7 +64,7 @@ def against_other_groups(rows: DataFrame) -> DataFrame:
 
 
 def in_experiments(rows: DataFrame, experiments: DataFrame) -> DataFrame:
-    """The rows, batch or streaming, whose ``exp_group`` and ``day`` fall under a listed experiment."""
+    """The rows, batch or streaming, whose ``exp_group`` and ``day`` fall under an experiment."""
     group = F.when(F.col("is_test"), F.col("test_group")).otherwise(F.col("control_group"))
     arms = for_each(experiments, is_test=(True, False)).select(
         "experiment_id", "salt", "is_test", "start_date", "end_date", group.alias("exp_group")

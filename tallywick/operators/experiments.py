@@ -63,14 +63,17 @@ def metric_variants(
     return per_user.unionByName(per_bucket)
 
 
-def scorecard(variants: DataFrame, comparisons: DataFrame) -> DataFrame:
+def scorecard(
+    samples: DataFrame, comparisons: DataFrame, variants: Sequence[str] = VARIANTS
+) -> DataFrame:
     """Both tests on the ``metric_variants`` of each row of keys in ``comparisons``, data or not.
 
     Linearized likes exist to be averaged, so they get no rank test.
     """
     key = [*comparisons.columns, "variant"]
-    blanks = for_each(comparisons, variant=VARIANTS)
-    samples = variants.unionByName(blanks, allowMissingColumns=True)
+    blanks = for_each(comparisons, variant=variants)
+    chosen = samples.where(F.col("variant").isin(*variants))
+    samples = chosen.unionByName(blanks, allowMissingColumns=True)
 
     def rows_of(tests: DataFrame, method: str, statistic: Column) -> DataFrame:
         named = F.lit(method).alias("method")
@@ -83,14 +86,14 @@ def scorecard(variants: DataFrame, comparisons: DataFrame) -> DataFrame:
 
 
 def raw_and_smoothed(units: DataFrame, strength: float) -> DataFrame:
-    """Samples of the ``variant`` metrics ``raw`` and ``smoothed``, for materialized units on sides."""
+    """Samples of the ``raw`` and the ``smoothed`` variant, for materialized units on sides."""
     unit = ["user_id", "exp_group", "is_test"]
     smoothed = with_smoothed_ctr(units, strength)
     return stack(smoothed, unit, "variant", raw="ctr", smoothed="smoothed_ctr")
 
 
 def pair_samples(units: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """Samples of the ``variant`` metrics ``raw`` and ``linearized``, for each pair of groups."""
+    """Samples of the ``raw`` and the ``linearized`` variant, for each pair of groups."""
     linearized = with_linearized_likes(in_pairs(units, pairs), ~F.col("is_test"), PAIR_KEY)
     side = [*PAIR_KEY, "exp_group", "is_test"]
     return stack(linearized, side, "variant", raw="ctr", linearized="linearized_likes")
@@ -179,7 +182,7 @@ def split_balance(units: DataFrame, comparisons: DataFrame) -> DataFrame:
 
 
 def messenger_effect(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Welch's test of messages sent and received by the users on each side, silent ones included."""
+    """Welch's test of messages sent and received by each side's users, silent ones included."""
     users = identified(feed).select("user_id", "is_test").distinct()
     usage = users.join(message_counts(messages), "user_id", "left").fillna(0, list(MESSAGE_COUNTS))
     samples = usage.unpivot("is_test", list(MESSAGE_COUNTS), "metric", "value")
@@ -218,7 +221,7 @@ def adjusted_effect(
 def _with_earlier_ctr(
     feed: DataFrame, period: Period, pre_period: Period, test_group: int, control_group: int
 ) -> DataFrame:
-    """Units that have a ``ctr``, with the user's ``earlier`` one. One shuffle serves both periods."""
+    """Units that have a ``ctr``, with the user's ``earlier`` one, from a single shuffle."""
 
     def rate(days: Period, condition: Column) -> Column:
         counted = F.col("day").between(days.first, days.last) & condition

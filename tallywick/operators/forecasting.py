@@ -30,7 +30,8 @@ def forecast(training: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _with_rhythm(history: DataFrame) -> DataFrame:
-    return history.withColumns({"minute": minute_of_day(F.col("slot")), "weekday": F.weekday("slot")})
+    slot = F.col("slot")
+    return history.withColumns({"minute": minute_of_day(slot), "weekday": F.weekday(slot)})
 
 
 def _daily_profile(observed: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywick.execution import spread
 from tallywick.functions.actions import count_likes, count_views
 from tallywick.functions.labels import TOTAL, or_unknown
 from tallywick.operators.shaping import SEGMENT_COLUMNS
@@ -70,32 +69,28 @@ def beside_same_weekday(series: DataFrame, by: Sequence[str]) -> DataFrame:
 def feed_cube(feed: DataFrame, dimensions: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:
     """Daily feed figures for every subset of ``dimensions``, named in ``split_by``.
 
-    A plain cube with a distinct count would shuffle each user once per subset. Here the log is
-    first reduced to a row per user, day and profile; these are brought together by user and day,
-    and only then multiplied, so each user is counted in a cell without a further shuffle.
+    A plain cube with a distinct count would shuffle each user once per subset. But a user with
+    one profile on a day is in exactly one cell of every subset, so such users can be counted
+    beforehand and added up. Only the few with several profiles take their id into the cube.
     """
+    totals = F.sum("n_views").alias("n_views"), F.sum("n_likes").alias("n_likes")
+    n_profiles = F.count("*").over(Window.partitionBy("day", "user_id"))
+    is_settled, user_id = F.col("is_settled"), F.col("user_id")
     profiles = (
         with_day(feed)
         .groupBy("day", "user_id", *map(or_unknown, dimensions))
         .agg(count_views().alias("n_views"), count_likes().alias("n_likes"))
-    )
-    cell = ["day", "split_by", *dimensions]
-    totals = F.sum("n_views").alias("n_views"), F.sum("n_likes").alias("n_likes")
-    return with_ctr(
-        spread(profiles, "day", "user_id")
-        .select("day", "user_id", "n_views", "n_likes", F.inline(_cells(dimensions)))
-        .groupBy(*cell, "user_id")
-        .agg(*totals)
-        .groupBy(*cell)
-        .agg(F.count("user_id").alias("n_users"), *totals)
+        .withColumn("is_settled", n_profiles == 1)
+        .groupBy("day", *dimensions, F.when(~is_settled, user_id).alias("roaming_user"))
+        .agg(F.count(F.when(is_settled, user_id)).alias("settled_users"), *totals)
     )
 
+    sizes = range(len(dimensions) + 1)
+    subsets = [["day", *kept] for size in sizes for kept in combinations(dimensions, size)]
+    n_users = (F.sum("settled_users") + F.count_distinct("roaming_user")).alias("n_users")
+    cells = with_ctr(profiles.groupingSets(subsets, "day", *dimensions).agg(n_users, *totals))
 
-def _cells(dimensions: Sequence[str]) -> Column:
-    """The cells of the cube that one row belongs to."""
-    cells = []
-    for size in range(len(dimensions) + 1):
-        for kept in combinations(dimensions, size):
-            values = [name if name in kept else F.lit(TOTAL).alias(name) for name in dimensions]
-            cells.append(F.struct(F.lit("+".join(kept) or "total").alias("split_by"), *values))
-    return F.array(*cells)
+    # Real nulls became ``unknown`` above, so a null marks a dimension that was summed over.
+    kept_names = F.concat_ws("+", *(F.when(F.isnotnull(name), name) for name in dimensions))
+    split_by = F.when(kept_names == "", "total").otherwise(kept_names).alias("split_by")
+    return cells.select("day", split_by, *dimensions, *FEED_FIGURES).fillna(TOTAL, list(dimensions))

@@ -62,7 +62,7 @@ def regraded_slots(
 
 
 def _with_first_reading(log: DataFrame, check_delay: timedelta, days: int) -> DataFrame:
-    """Add as ``stage`` how many days after its slot's check a row was first there, up to ``days``."""
+    """Add as ``stage`` how many of its slot's daily readings a row missed, up to ``days``."""
     overdue = F.col("loaded_at") - F.col("slot") - (SLOT + check_delay)
     days_late = F.least(F.ceil(seconds_in(overdue) / int(DAY.total_seconds())), F.lit(days))
     stage = F.when(overdue > timedelta(0), days_late.cast("int")).otherwise(0)

@@ -40,7 +40,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def predict_cohort(profiles: DataFrame, threshold: float, folds: int) -> DataFrame:
-    """Each profile's ``label``, 1 above the threshold, and its ``probability`` by attributes alone."""
+    """Each profile's ``label``, 1 above the threshold, and its ``probability`` by attributes."""
     label = (ctr_cohort(F.col("ctr"), threshold) == "high_ctr").cast("int").alias("label")
     rows = materialize(profiles.select("user_id", *PROFILE_COLUMNS, _fold(folds), label))
     # Equal examples are merged, so the optimizer's passes do not grow with the audience.
@@ -49,7 +49,7 @@ def predict_cohort(profiles: DataFrame, threshold: float, folds: int) -> DataFra
     def fit(training: DataFrame) -> Scorer:
         size = training.agg(F.sum("count")).first()[0]
         if not size:
-            return lambda unseen: unseen.withColumn("score", F.lit(0.5))
+            return _constant(0.5)
         model = LogisticRegression(
             family="binomial",
             weightCol="count",
@@ -109,33 +109,17 @@ def predict_uplift(histories: DataFrame, strength: float, folds: int) -> DataFra
     2015), so a ridge regression can learn it. Taking the earlier rate off the outcome first
     removes much of its noise.
     """
-    users = materialize(histories)
-    overall = users.agg(
-        F.zeroifnull(pooled_ctr()).alias("overall_ctr"),
-        F.avg(F.when(F.isnotnull("ctr"), F.col("is_test").cast("int"))).alias("test_share"),
-    )
-    earlier_ctr = smoothed_ctr(F.col("overall_ctr"), strength)
-    signed_share = F.when(F.col("is_test"), F.col("test_share")).otherwise(F.col("test_share") - 1)
-    has_both_sides = F.expr("test_share > 0 AND test_share < 1")
-    rows = materialize(
-        attach(users, overall).select(
-            "user_id",
-            *PROFILE_COLUMNS,
-            F.col("views").alias("earlier_views"),
-            earlier_ctr.alias("earlier_ctr"),
-            "is_test",
-            "ctr",
-            _fold(folds),
-            F.when(has_both_sides, (F.col("ctr") - earlier_ctr) / signed_share).alias("label"),
-        )
-    )
+    rows = materialize(_with_signed_outcome(materialize(histories), strength, folds))
     # Both are scaled to vary by about 1, so that one penalty suits them.
     behaviour = {"rate": 10 * F.col("earlier_ctr"), "activity": F.log1p("earlier_views")}
 
     def fit(training: DataFrame) -> Scorer:
-        size, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+        figures = F.count("*"), F.count_if("is_test"), F.avg("label"), F.stddev_pop("label")
+        size, n_test, mean, spread = training.agg(*figures).first()
+        if n_test in (0, size):
+            return _constant(0.0)
         if not spread:
-            return lambda unseen: unseen.withColumn("score", F.lit(0.0))
+            return _constant(mean)
         # Spark divides the loss by the number of rows, and the penalty by the label's spread.
         model = LinearRegression(
             solver="normal",
@@ -157,10 +141,35 @@ def check_uplift(scored: DataFrame) -> DataFrame:
     return tests.select("recommended", *SIZES, *MEANS, "predicted_uplift", observed, *WELCH_FIGURES)
 
 
+def _constant(score: float) -> Scorer:
+    return lambda unseen: unseen.withColumn("score", F.lit(score))
+
+
 def _fold(folds: int) -> Column:
     return F.pmod("user_id", F.lit(folds)).cast("int").alias("fold")
 
 
+def _with_signed_outcome(histories: DataFrame, strength: float, folds: int) -> DataFrame:
+    """The model's inputs, and as ``label`` the outcome whose expectation is the uplift."""
+    overall = histories.agg(F.zeroifnull(pooled_ctr()).alias("overall_ctr"))
+    users = attach(histories, overall).select(
+        "user_id",
+        *PROFILE_COLUMNS,
+        F.col("views").alias("earlier_views"),
+        smoothed_ctr(F.col("overall_ctr"), strength).alias("earlier_ctr"),
+        "is_test",
+        "ctr",
+        _fold(folds),
+    )
+    is_test, change = F.col("is_test"), F.col("ctr") - F.col("earlier_ctr")
+    tested = users.where(F.isnotnull("ctr")).agg(
+        F.avg(change).alias("usual_change"), F.avg(is_test.cast("int")).alias("test_share")
+    )
+    signed_share = F.when(is_test, F.col("test_share")).otherwise(F.col("test_share") - 1)
+    label = F.try_divide(change - F.col("usual_change"), signed_share)
+    return attach(users, tested).select(*users.columns, label.alias("label"))
+
+
 def _with_features(rows: DataFrame, numbers: Mapping[str, Column] | None = None) -> DataFrame:
     band = age_band(F.col("age"))
     derived = {

@@ -51,10 +51,9 @@ def with_welch_test(summary: DataFrame) -> DataFrame:
     test, control = F.try_divide("var_test", "n_test"), F.try_divide("var_control", "n_control")
     variance = test + control
     t = F.try_divide(F.col("mean_test") - F.col("mean_control"), F.sqrt(variance))
-    df = F.try_divide(
-        variance**2,
-        F.try_divide(test**2, F.col("n_test") - 1) + F.try_divide(control**2, F.col("n_control") - 1),
-    )
+    test_term = F.try_divide(test**2, F.col("n_test") - 1)
+    control_term = F.try_divide(control**2, F.col("n_control") - 1)
+    df = F.try_divide(variance**2, test_term + control_term)
     tested = summary.withColumns({"t": t, "df": df})
     return tested.withColumn("p_value", student_p_value(F.col("t"), F.col("df")))
 

@@ -26,7 +26,7 @@ def user_sketch(user_id: Column | str = "user_id", bits: int = USER_SKETCH_BITS)
 
 
 def daily_user_sketches(log: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_rows`` and a ``sketch`` of the users for each day and value of the text columns ``by``."""
+    """``n_rows`` and a ``sketch`` of the users per day and value of the text columns ``by``."""
     return (
         with_day(identified(log))
         .groupBy("day", *map(or_unknown, by))

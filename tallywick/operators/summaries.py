@@ -25,7 +25,9 @@ def describe(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ranked = running_totals(counts.withColumn("sum", value * count), by, "value", ["count", "sum"])
 
     mean = F.try_divide("sum_total", "count_total")
-    variance = F.try_divide(F.sum(count * (value - mean) ** 2), F.sum(count) - 1)
+    is_constant = F.min(value) == F.max(value)
+    squares = F.when(is_constant, 0.0).otherwise(F.sum(count * (value - mean) ** 2))
+    variance = F.try_divide(squares, F.sum(count) - 1)
     return ranked.groupBy(*by).agg(
         F.zeroifnull(F.sum(count)).alias("n"),
         F.max(mean).alias("mean"),
@@ -50,7 +52,7 @@ def describe_ctr(units: DataFrame) -> DataFrame:
 
 
 def estimate_quartiles(values: DataFrame, by: Sequence[str], rank_error: float) -> DataFrame:
-    """Exact ``n``, ``min`` and ``max``, and quartiles within ``rank_error * n`` places, unsorted."""
+    """Exact ``n``, ``min`` and ``max``, and quartiles within ``rank_error * n`` places."""
     estimates = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     return (
         values.where(F.isnotnull("value"))

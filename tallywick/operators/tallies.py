@@ -16,46 +16,29 @@ from pyspark.sql import functions as F
 from tallywick.functions.actions import is_like, is_view
 
 
-def tally(
-    events: DataFrame,
-    by: Sequence[str],
-    distinct: Mapping[str, Column],
-    counted: Mapping[str, Column],
-) -> DataFrame:
-    """One entry per event and metric. ``events`` must have a whole-number column ``stage``.
-
-    ``distinct`` maps a metric to the id it counts, ``counted`` to the condition on its rows.
-    """
-    entries = [
-        *(_entry(metric, id_, F.when(id_.isNull(), 0)) for metric, id_ in distinct.items()),
-        *(
-            _entry(metric, F.col("stage"), F.when(condition, 1).otherwise(0))
-            for metric, condition in counted.items()
-        ),
-    ]
-    return events.select(*by, "stage", F.inline(F.array(*entries)))
-
-
 def feed_tally(feed: DataFrame, by: Sequence[str], **also_counted: Column) -> DataFrame:
     """The entries for the feed's users, views and likes."""
     counted = {"n_views": is_view(), "n_likes": is_like(), **also_counted}
-    return tally(feed, by, {"n_users": F.col("user_id")}, counted)
+    return _tally(feed, by, {"n_users": F.col("user_id")}, counted)
 
 
 def message_tally(messages: DataFrame, by: Sequence[str], **also_counted: Column) -> DataFrame:
     """The entries for senders, receivers and messages that have a sender."""
     distinct = {"n_senders": F.col("user_id"), "n_receivers": F.col("receiver_id")}
-    return tally(messages, by, distinct, {"n_messages": F.isnotnull("user_id"), **also_counted})
+    return _tally(messages, by, distinct, {"n_messages": F.isnotnull("user_id"), **also_counted})
 
 
 def first_sightings(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each member of each group and ``metric``, its first ``stage`` and its ``gain``.
+    """For each member of each group and ``metric``: its first ``stage``, last one and ``gain``.
 
     A metric's value after any stage is the sum of the gains up to it. Each task combines its own
     entries before the shuffle, so one very active user costs no more than any other.
     """
-    gain = F.coalesce(F.sum("amount"), F.lit(1)).alias("gain")
-    return entries.groupBy(*by, "metric", "member").agg(F.min("stage").alias("stage"), gain)
+    return entries.groupBy(*by, "metric", "member").agg(
+        F.min("stage").alias("stage"),
+        F.max("stage").alias("last_stage"),
+        F.coalesce(F.sum("amount"), F.lit(1)).alias("gain"),
+    )
 
 
 def metric_totals(gains: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -64,6 +47,26 @@ def metric_totals(gains: DataFrame, by: Sequence[str], metrics: Sequence[str]) -
     return gains.groupBy(*by).agg(*totals)
 
 
+def _tally(
+    events: DataFrame,
+    by: Sequence[str],
+    distinct: Mapping[str, Column],
+    counted: Mapping[str, Column],
+) -> DataFrame:
+    """One entry per event and metric. ``events`` must have a whole-number column ``stage``.
+
+    ``distinct`` maps a metric to the id it counts, ``counted`` to the condition on its rows.
+    """
+    entries = [
+        *(_entry(metric, id_, F.when(id_.isNull(), 0)) for metric, id_ in distinct.items()),
+        *(
+            _entry(metric, F.col("stage"), F.when(condition, 1).otherwise(0))
+            for metric, condition in counted.items()
+        ),
+    ]
+    return events.select(*by, "stage", F.inline(F.array(*entries)))
+
+
 def _entry(metric: str, member: Column, amount: Column) -> Column:
     """A null ``amount`` stands for 1 in all, however often the member comes."""
     return F.struct(

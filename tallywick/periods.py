@@ -82,7 +82,9 @@ def at_same_time(log: DataFrame, slot: datetime, days: int) -> DataFrame:
 
 
 def with_day(log: DataFrame) -> DataFrame:
-    """Rows that have a time, with its date as ``day``."""
+    """Rows that have a time, with its date as ``day``, which a log stored by day has already."""
+    if "day" in log.columns:
+        return log.where("day IS NOT NULL")
     return log.where("ts IS NOT NULL").withColumn("day", F.to_date("ts"))
 
 

@@ -194,7 +194,9 @@ def clipped_alert_baseline(
     return alerts.clipped_baselines(slots.slot_history(*logs), sigmas)
 
 
-def _comparable_logs(spark: SparkSession, data_dir: str, now: datetime, days: int) -> list[DataFrame]:
+def _comparable_logs(
+    spark: SparkSession, data_dir: str, now: datetime, days: int
+) -> list[DataFrame]:
     return [slots.comparable_rows(log, now, days) for log in read_logs(spark, data_dir)]
 
 

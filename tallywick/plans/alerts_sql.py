@@ -31,11 +31,13 @@ def slot_metrics(where: str, joined: str = "", keys: str = "slot") -> str:
     return f"""
         SELECT * FROM (
             SELECT {keys}, {_FEED_METRICS}
-            FROM (SELECT *, {SLOT} AS slot FROM feed_actions) {joined} WHERE {where} GROUP BY ALL)
+            FROM (SELECT *, {SLOT} AS slot FROM feed_actions) {joined}
+            WHERE {where} GROUP BY ALL)
         FULL JOIN (
             SELECT {keys}, count(DISTINCT user_id) AS n_senders,
                    count(DISTINCT receiver_id) AS n_receivers, count(user_id) AS n_messages
-            FROM (SELECT *, {SLOT} AS slot FROM message_actions) {joined} WHERE {where} GROUP BY ALL)
+            FROM (SELECT *, {SLOT} AS slot FROM message_actions) {joined}
+            WHERE {where} GROUP BY ALL)
         USING ({keys})"""
 
 
@@ -49,7 +51,8 @@ def backtest(where: str) -> str:
         WITH history AS ({_history(slot_metrics(where))}),
         covered AS (
             SELECT slot + to_days(unnest(range(20))) AS slot, metric, value AS past FROM history)
-        SELECT slot, metric, value, mean, std, value / nullif(mean, 0) - 1 AS diff, {_LEVEL} AS level
+        SELECT slot, metric, value, mean, std,
+               value / nullif(mean, 0) - 1 AS diff, {_LEVEL} AS level
         FROM history JOIN (SELECT slot, metric, {_BASELINE} FROM covered GROUP BY ALL)
         USING (slot, metric)"""
 
@@ -97,7 +100,8 @@ _SEGMENT_METRICS = " UNION ALL ".join(
 SEGMENT_ALERTS = f"""
     SELECT variable, segment, metric, value, n::INT AS n_days, mean, std, {_LEVEL} AS level
     FROM (SELECT variable, segment, metric, max(past) FILTER (slot = {_NOON}) AS value, {_BASELINE}
-          FROM (SELECT * RENAME (value AS past) FROM ({_history(_SEGMENT_METRICS)})) GROUP BY ALL)"""
+          FROM (SELECT * RENAME (value AS past) FROM ({_history(_SEGMENT_METRICS)}))
+          GROUP BY ALL)"""
 
 SLOT_METRIC_HISTORY = f"""
     SELECT * FROM ({_history(slot_metrics("ts IS NOT NULL"))}) WHERE value IS NOT NULL"""
@@ -106,7 +110,8 @@ ALERT_BACKTEST = backtest("ts IS NOT NULL")
 
 ALERT_THRESHOLD_SWEEP = f"""
     WITH history AS ({SLOT_METRIC_HISTORY}),
-    covered AS (SELECT slot + to_days(unnest(range(20))) AS slot, metric, value AS past FROM history),
+    covered AS (
+        SELECT slot + to_days(unnest(range(20))) AS slot, metric, value AS past FROM history),
     scored AS (
         SELECT * FROM history JOIN (SELECT slot, metric, {_BASELINE} FROM covered GROUP BY ALL)
         USING (slot, metric) WHERE n >= 2),

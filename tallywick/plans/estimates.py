@@ -43,7 +43,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ctr_quartiles(
-    spark: SparkSession, data_dir: str, *, period: Period = EXPERIMENT_WEEK, rank_error: float = 1e-4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    rank_error: float = 1e-4,
 ) -> DataFrame:
     """Estimate the quartiles of each group's click-through rates, without sorting its users."""
     rates = user_ctr(spark, data_dir, period=period).withColumnRenamed("ctr", "value")
@@ -53,5 +57,5 @@ def approx_ctr_quartiles(
 def approx_top_posts(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """Find each day's posts with at least ``min_share`` of the views, without counting every post."""
+    """Find each day's posts with at least ``min_share`` of the views, without counting them all."""
     return sketches.heavily_viewed_posts(FEED.read(spark, data_dir), min_share, tolerance)

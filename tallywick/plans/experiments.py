@@ -61,8 +61,8 @@ def ab_test_analysis(
     folder = output_folder(spark, out_dir, "ab_test")
 
     def run_tests() -> DataFrame:
-        variants = experiments.metric_variants(units, [], F.lit(salt), buckets, strength)
-        return experiments.scorecard(variants, single_row(spark)).where("variant != 'linearized'")
+        samples = experiments.metric_variants(units, [], F.lit(salt), buckets, strength)
+        return experiments.scorecard(samples, single_row(spark), ["raw", "smoothed", "bucketed"])
 
     def write_distributions() -> None:
         samples, by = experiments.raw_and_smoothed(units, strength), ["variant", "exp_group"]
@@ -96,7 +96,8 @@ def welch_ttest(
     control_group: int = CONTROL_GROUP,
 ) -> DataFrame:
     """Welch's test of whether two groups differ in their users' mean click-through rate."""
-    samples = _raw_samples(spark, data_dir, period, test_group, control_group)
+    rates = user_ctr(spark, data_dir, period=period)
+    samples = comparisons.rate_samples(rates, test_group, control_group)
     return significance.welch_test(samples).select(*SIZES, *MEANS, *WELCH_FIGURES)
 
 
@@ -109,7 +110,8 @@ def mann_whitney_u(
     control_group: int = CONTROL_GROUP,
 ) -> DataFrame:
     """The rank test of whether one group's users tend to have the higher click-through rate."""
-    samples = _raw_samples(spark, data_dir, period, test_group, control_group)
+    rates = user_ctr(spark, data_dir, period=period)
+    samples = comparisons.rate_samples(rates, test_group, control_group)
     return significance.mann_whitney_test(samples)
 
 
@@ -210,8 +212,9 @@ def experiment_scorecard(
     """Every test on every metric variant, for all listed experiments from one scan of the feed."""
     listed = EXPERIMENTS.read(spark, data_dir)
     units = materialize(comparisons.listed_units(FEED.read(spark, data_dir), listed))
-    variants = experiments.metric_variants(units, ["experiment_id"], F.col("salt"), buckets, strength)
-    return experiments.scorecard(variants, listed.select("experiment_id"))
+    key = ["experiment_id"]
+    samples = experiments.metric_variants(units, key, F.col("salt"), buckets, strength)
+    return experiments.scorecard(samples, listed.select(key))
 
 
 def experiment_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +222,3 @@ def experiment_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = EXPERIMENTS.read(spark, data_dir)
     units = comparisons.listed_units(FEED.read(spark, data_dir), listed)
     return experiments.split_balance(units, listed.select("experiment_id"))
-
-
-def _raw_samples(
-    spark: SparkSession, data_dir: str, period: Period, test_group: int, control_group: int
-) -> DataFrame:
-    rates = user_ctr(spark, data_dir, period=period).withColumnRenamed("ctr", "value")
-    return comparisons.on_sides(rates, test_group, control_group)

@@ -36,7 +36,8 @@ def _scorecard(units: str, experiments: str) -> str:
             SELECT experiment_id, is_test, unnest(['raw', 'smoothed', 'linearized']) AS variant,
                    unnest([likes / nullif(views, 0), (likes + 5 * own_ctr) / (views + 5),
                            likes - control_ctr * views]) AS value
-            FROM units JOIN own USING (experiment_id, is_test) LEFT JOIN control USING (experiment_id)
+            FROM units JOIN own USING (experiment_id, is_test)
+            LEFT JOIN control USING (experiment_id)
             UNION ALL
             SELECT experiment_id, is_test, 'bucketed', {POOLED_CTR}
             FROM units GROUP BY experiment_id, is_test, {bucket("salt", 100)}
@@ -83,10 +84,12 @@ MANN_WHITNEY_ALL_ARMS = f"""
 
 LINEARIZATION_ANALYSIS = f"""
     WITH units AS ({UNITS}),
-    rates AS (SELECT exp_group AS control_group, {POOLED_CTR} AS rate FROM units GROUP BY exp_group),
+    rates AS (
+        SELECT exp_group AS control_group, {POOLED_CTR} AS rate FROM units GROUP BY exp_group),
     samples AS (
         SELECT test_group, control_group, exp_group = test_group AS is_test,
-               unnest(['raw', 'linearized']) AS variant, unnest([ctr, likes - rate * views]) AS value
+               unnest(['raw', 'linearized']) AS variant,
+               unnest([ctr, likes - rate * views]) AS value
         FROM (VALUES (2, 1), (3, 0)) pairs(test_group, control_group)
         LEFT JOIN rates USING (control_group)
         LEFT JOIN units ON exp_group IN (test_group, control_group))
@@ -120,7 +123,8 @@ EXPERIMENT_DAILY_TREND = f"""
 PRE_PERIOD_ADJUSTED_TEST = f"""
     WITH earlier AS (
         SELECT user_id, {CTR} AS x FROM feed_actions WHERE {UNTREATED_WEEK} GROUP BY user_id),
-    kept AS (SELECT * FROM ({_SIDED_UNITS}) LEFT JOIN earlier USING (user_id) WHERE ctr IS NOT NULL),
+    kept AS (
+        SELECT * FROM ({_SIDED_UNITS}) LEFT JOIN earlier USING (user_id) WHERE ctr IS NOT NULL),
     fit AS (
         SELECT unnest(['raw', 'adjusted']) AS variant, unnest([0, slope]) AS theta, mean_x
         FROM (SELECT if(count(DISTINCT x) > 1, regr_slope(ctr, x), 0) AS slope, avg(x) AS mean_x
@@ -149,4 +153,5 @@ EXPERIMENT_SPLIT_AUDIT = f"""
                  count(*) FILTER (NOT is_test) AS n_control,
                  count(user_id) - count(DISTINCT user_id) AS n_both,
                  (n_test - n_control) / nullif(sqrt(n_test + n_control - 2 * n_both), 0) AS z
-          FROM experiments LEFT JOIN ({LISTED_UNITS}) USING (experiment_id) GROUP BY experiment_id)"""
+          FROM experiments LEFT JOIN ({LISTED_UNITS}) USING (experiment_id)
+          GROUP BY experiment_id)"""

@@ -34,7 +34,9 @@ INGESTED_FEED = columns(*FEED_EVENT, line_id=BIGINT, day=DATE)
 QUARANTINED_LINES = columns(*EXPORT_LINES, status=TEXT)
 
 
-def event_logs_store(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def event_logs_store(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Store the sound rows of both logs by day and quarantine the rest; count what was written.
 
     ``out_dir`` then serves as the ``data_dir`` of other jobs, which read only the days they need.
@@ -69,7 +71,8 @@ def message_lines_merge(
 ) -> DataFrame:
     """Write the message log with the exported messages it lacks; return the counts per message.
 
-    Added rows are stamped as loaded at ``now``. ``n_after`` is counted in the written log.
+    Added rows are stamped as loaded at ``now``, and ``n_after`` is counted in the written log.
+    With a stored log's own folder as ``out_dir``, they are appended to it and nothing is copied.
     """
     folder = output_folder(spark, out_dir, "message_lines")
     log = MESSAGES.read(spark, data_dir)
@@ -81,9 +84,13 @@ def message_lines_merge(
     days = days_of(_dated(usable))
     counts = materialize(exports.missing_messages(usable, on_days(log, days)))
     added = exports.repeat_rows(counts.select(*MESSAGE_EVENT.names, "n_added"), "n_added")
+    added = _dated(added.withColumn("loaded_at", clock_time(now)))
+
     merged = _log_table(folder, MESSAGES)
-    added = added.withColumn("loaded_at", clock_time(now))
-    merged.overwrite_days(_dated(log).unionByName(_dated(added)))
+    if folder.is_same(Folder(spark, data_dir)):
+        merged.append(added)
+    else:
+        merged.overwrite_days(_dated(log).unionByName(added))
     return exports.count_in_log(counts, merged.read(days), "n_after")
 
 

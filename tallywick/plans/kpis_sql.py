@@ -106,7 +106,8 @@ USER_DAY_SEGMENTS = user_types(LAST_TWO_WEEKS)
 AUDIENCE_OVERLAP = overlap(LAST_TWO_WEEKS)
 
 ROLLING_ACTIVE_USERS = f"""
-    WITH active AS (SELECT DISTINCT user_id, day, unnest([service, 'app']) AS service FROM ({_ACTIVE})),
+    WITH active AS (
+        SELECT DISTINCT user_id, day, unnest([service, 'app']) AS service FROM ({_ACTIVE})),
     wanted AS (SELECT DISTINCT day, unnest(['feed', 'messenger', 'app']) AS service FROM active)
     SELECT w.day, w.service, count(DISTINCT user_id) FILTER (a.day = w.day) AS users_1d,
            count(DISTINCT user_id) FILTER (a.day > w.day - 7) AS users_7d,

@@ -6,6 +6,7 @@ The report table is divided by ``date``, the day of the load; its figures are of
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,8 @@ def daily_report_load(
 ) -> DataFrame:
     """The nightly load: store yesterday's roll-up in place of the run date's rows.
 
-    A new table first takes over the input ``daily_report``. The job can be retried at will, and
-    returns the whole table. With ``catalog_name`` it also makes the table available to SQL.
+    Earlier loads are first taken over from the input ``daily_report``. The job can be retried at
+    will, and returns the whole table. ``catalog_name`` also makes the table available to SQL.
     """
     table = _report_table(spark, table_dir)
     _take_over_earlier_loads(table, data_dir)
@@ -84,8 +85,8 @@ def daily_report_append(
 ) -> DataFrame:
     """Add yesterday's roll-up to the report table without touching a row that it holds.
 
-    A new table first takes over the input ``daily_report``. Every run adds its rows again, so
-    this suits a table kept as a record of all loads; otherwise use ``daily_report_load``.
+    Earlier loads are first taken over from the input ``daily_report``. Every run adds its rows
+    again, which suits a table kept as a record of all loads; otherwise use ``daily_report_load``.
     """
     table = _report_table(spark, table_dir)
     _take_over_earlier_loads(table, data_dir)
@@ -105,24 +106,35 @@ def daily_report_backfill(
     Days are committed in groups, so a run that is stopped loses one group's work at most.
     """
     table = _report_table(spark, table_dir)
-    _load_missing_days(table, *read_logs(spark, data_dir), days_per_commit)
+    feed, messages = read_logs(spark, data_dir)
+    missing = _unloaded(table, days_of(with_day(feed)))
+    for start in range(0, len(missing), days_per_commit):
+        _load_days(table, feed, messages, missing[start : start + days_per_commit])
     return table.read()
 
 
 def daily_report_late_restate(
-    spark: SparkSession, data_dir: str, *, table_dir: str | None = None, load_time: time = LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table_dir: str | None = None,
+    load_time: time = LOAD_TIME,
+    loaded_since: datetime = datetime.min,
 ) -> DataFrame:
     """Correct the report table for rows that missed their nightly load; return the corrections.
 
     Dates that the table lacks are first stored as their load at ``load_time`` saw them. Only days
-    with late rows are computed again, and only dates whose figures moved are written.
+    that got late rows from ``loaded_since`` on are computed again, so a regular run should pass
+    the time of the run before. Only dates whose figures moved are written.
     """
     table = _report_table(spark, table_dir)
     feed, messages = read_logs(spark, data_dir)
     is_late = rollups.missed_nightly_load(load_time)
-    _load_missing_days(table, feed.where(~is_late), messages.where(~is_late), DAYS_PER_COMMIT)
+    last_late_row = F.max(F.when(is_late, F.col("loaded_at")))
+    logged = dict(with_day(both_logs(feed, messages)).groupBy("day").agg(last_late_row).collect())
+    _load_days(table, feed.where(~is_late), messages.where(~is_late), _unloaded(table, logged))
 
-    late_days = days_of(with_day(both_logs(feed, messages)).where(is_late))
+    late_days = [day for day, arrival in logged.items() if arrival and arrival >= loaded_since]
     restated = rollups.report_slices(on_days(feed, late_days), on_days(messages, late_days))
     stored = table.read([day + DAY for day in late_days])
     changes = materialize(rollups.changed_slices(stored, restated))
@@ -170,12 +182,10 @@ def _take_over_earlier_loads(table: SummaryTable, data_dir: str) -> None:
         table.append(earlier.where(~F.col("date").isin(sorted(table.days()))))
 
 
-def _load_missing_days(
-    table: SummaryTable, feed: DataFrame, messages: DataFrame, days_per_commit: int
-) -> None:
-    loaded = {load_date - DAY for load_date in table.days()}
-    missing = sorted(days_of(with_day(feed)) - loaded)
-    for start in range(0, len(missing), days_per_commit):
-        days = missing[start : start + days_per_commit]
-        slices = rollups.report_slices(on_days(feed, days), on_days(messages, days))
-        table.replace_days(slices, [day + DAY for day in days])
+def _unloaded(table: SummaryTable, days: Iterable[date]) -> list[date]:
+    return sorted(set(days) - {load_date - DAY for load_date in table.days()})
+
+
+def _load_days(table: SummaryTable, feed: DataFrame, messages: DataFrame, days: list[date]) -> None:
+    slices = rollups.report_slices(on_days(feed, days), on_days(messages, days))
+    table.replace_days(slices, [day + DAY for day in days])

@@ -79,8 +79,9 @@ def linearized_likes(
     control_group: int = CONTROL_GROUP,
 ) -> DataFrame:
     """Each user's likes beyond what the control group's rate predicts for their views."""
-    counts = user_ctr(spark, data_dir, period=period, groups=[test_group, control_group]).drop("ctr")
-    return units.with_linearized_likes(materialize(counts), F.col("exp_group") == control_group)
+    groups = [test_group, control_group]
+    counts = materialize(user_ctr(spark, data_dir, period=period, groups=groups).drop("ctr"))
+    return units.with_linearized_likes(counts, F.col("exp_group") == control_group)
 
 
 def bucket_ctr(
@@ -143,7 +144,7 @@ def metric_histogram_fixed(
     pairs: Sequence[tuple[int, int]] = TESTED_PAIRS,
     bins: Sequence[int] = BINS_PER_PAIR,
 ) -> DataFrame:
-    """Histograms of the rate and of linearized likes for both groups of each ``(test, control)`` pair.
+    """Histograms of rates and linearized likes for both groups of each ``(test, control)`` pair.
 
     ``bins`` has one number per pair. The result names only the group, so pairs may not share one.
     """
@@ -165,9 +166,10 @@ def ctr_histogram_auto(
     control_group: int = CONTROL_GROUP,
 ) -> DataFrame:
     """Histograms of control and test rates on shared bins, whose number is chosen from the data."""
-    rates = comparisons.on_sides(user_ctr(spark, data_dir, period=period), test_group, control_group)
+    rates = user_ctr(spark, data_dir, period=period)
+    samples = comparisons.rate_samples(rates, test_group, control_group)
     is_test = F.col("is_test")
-    values = materialize(rates.select(is_test, F.col("ctr").alias("value")))
+    values = materialize(samples.select(is_test, "value"))
     layout = summaries.automatic_bins(summaries.describe(values))
     return summaries.histogram(values, layout, series={"n_control": ~is_test, "n_test": is_test})
 

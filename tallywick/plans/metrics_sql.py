@@ -38,7 +38,8 @@ SMOOTHED_CTR = f"""
 LINEARIZED_LIKES = f"""
     WITH units AS ({UNITS})
     SELECT *, likes - control_ctr * views AS linearized_likes
-    FROM (SELECT * EXCLUDE (ctr), (SELECT {POOLED_CTR} FROM units WHERE exp_group = 1) AS control_ctr
+    FROM (SELECT * EXCLUDE (ctr),
+                 (SELECT {POOLED_CTR} FROM units WHERE exp_group = 1) AS control_ctr
           FROM units WHERE exp_group IN (1, 2))"""
 
 BUCKET_CTR = f"""
@@ -59,7 +60,8 @@ def _smoothed_statistics(group: int, name: str) -> str:
         SELECT unnest(['count', 'mean', 'std', 'min', '25%', '50%', '75%', 'max']) AS statistic,
                unnest([n, mean, std, min, q25, q50, q75, max]) AS {name}
         FROM (SELECT {_DESCRIPTION}
-              FROM (SELECT smoothed_ctr AS value FROM ({SMOOTHED_CTR}) WHERE exp_group = {group}))"""
+              FROM (SELECT smoothed_ctr AS value FROM ({SMOOTHED_CTR})
+                    WHERE exp_group = {group}))"""
 
 
 SMOOTHED_CTR_SUMMARY = f"""
@@ -87,7 +89,8 @@ METRIC_HISTOGRAM_FIXED = f"""
 
 CTR_HISTOGRAM_AUTO = f"""
     WITH samples AS (
-        SELECT exp_group, ctr AS value FROM ({UNITS}) WHERE exp_group IN (1, 2) AND ctr IS NOT NULL),
+        SELECT exp_group, ctr AS value FROM ({UNITS})
+        WHERE exp_group IN (1, 2) AND ctr IS NOT NULL),
     sized AS (
         SELECT min, max,
                if(q75 = q25, 'infinity', (max - min) * cbrt(n) / (2 * (q75 - q25))) AS by_spread,
@@ -115,7 +118,8 @@ COHORT_CROSSTAB = f"""
     SELECT variable, coalesce(label, 'unknown') AS value, is_total,
            count(*) FILTER (NOT is_high) AS low_ctr, count(*) FILTER (is_high) AS high_ctr,
            count(*) AS total
-    FROM (SELECT is_high, unnest(['os', 'source', 'country', 'os', 'source', 'country']) AS variable,
+    FROM (SELECT is_high,
+                 unnest(['os', 'source', 'country', 'os', 'source', 'country']) AS variable,
                  unnest([os, source, country, 'All', 'All', 'All']) AS label,
                  unnest([false, false, false, true, true, true]) AS is_total
           FROM ({_COHORTS}))

@@ -99,7 +99,7 @@ def uplift_holdout_check(
     control_group: int = CONTROL_GROUP,
     folds: int = FOLDS,
 ) -> DataFrame:
-    """Whether the change really helped the held-out users for whom the uplift model recommends it."""
+    """Whether the change really helped the held-out users whom the uplift model picks."""
     scored = treatment_uplift_model(
         spark,
         data_dir,

@@ -6,7 +6,8 @@ from tallywick.plans.shared_sql import UNITS
 
 _SIDES = """
     count(*) FILTER (ctr <= threshold) AS n_low, count(*) FILTER (ctr > threshold) AS n_high,
-    avg(ctr) FILTER (ctr <= threshold) AS mean_low, avg(ctr) FILTER (ctr > threshold) AS mean_high"""
+    avg(ctr) FILTER (ctr <= threshold) AS mean_low,
+    avg(ctr) FILTER (ctr > threshold) AS mean_high"""
 
 COHORT_THRESHOLD_FIT = f"""
     WITH RECURSIVE rated AS (SELECT exp_group, ctr FROM ({UNITS}) WHERE ctr IS NOT NULL),

@@ -79,13 +79,17 @@ def feed_report(
 def top_posts_report(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """Write a message that names yesterday's three most viewed posts, with the top twenty attached."""
+    """Write a message naming yesterday's three most viewed posts, with the top twenty attached."""
     stats = materialize(posts.post_stats(FEED.read(spark, data_dir, Period.before(run_date))))
     ranking = posts.most_viewed(stats, TOP_POSTS)
     message = reports.top_posts_message(ranking)
-    attachment = reports.top_posts_attachment(ranking)
-    folder = output_folder(spark, out_dir, "top_posts_report")
-    publish(folder, {"top_posts_report.html": message, _attachment_name(run_date - DAY): attachment})
+    publish(
+        output_folder(spark, out_dir, "top_posts_report"),
+        {
+            "top_posts_report.html": message,
+            _attachment_name(run_date - DAY): reports.top_posts_attachment(ranking),
+        },
+    )
     return stats.groupBy("day").agg(F.count("*").alias("n_posts")).join(message, "day")
 
 

@@ -67,7 +67,8 @@ def aa_split_check(
     def write_distributions() -> None:
         by = ["variant", "exp_group"]
         layout = summaries.automatic_bins(summaries.describe(samples, by))
-        summary, histograms = summaries.describe_ctr(rates), summaries.histogram(samples, layout, by)
+        histograms = summaries.histogram(samples, layout, by)
+        summary = summaries.describe_ctr(rates)
         publish(folder, {"ctr_summary.parquet": summary, "ctr_histograms.parquet": histograms})
 
     steps = [write_distributions, *(partial(p_values_of, variant) for variant in variants)]
@@ -110,7 +111,7 @@ def salted_split_aa_check(
     salts: int = 100,
     alpha: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """Split untreated users by many salts; about ``alpha`` of the splits should look significant."""
+    """Split untreated users by many salts; about ``alpha`` of them should look significant."""
     users = units.user_rates(FEED.read(spark, data_dir, period))
     return experiments.salted_splits(users, [f"aa_{n}" for n in range(1, salts + 1)], alpha)
 
@@ -180,5 +181,5 @@ def superiority_probability(
 def _populations(
     spark: SparkSession, data_dir: str, period: Period, test_group: int, control_group: int
 ) -> resampling.Populations:
-    rates = user_ctr(spark, data_dir, period=period).withColumnRenamed("ctr", "value")
-    return resampling.Populations(comparisons.on_sides(rates, test_group, control_group))
+    rates = user_ctr(spark, data_dir, period=period)
+    return resampling.Populations(comparisons.rate_samples(rates, test_group, control_group))

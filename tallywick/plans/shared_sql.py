@@ -69,9 +69,9 @@ def welch(samples: str, keys: str = "") -> str:
         SELECT *, {_two_tails("abs(t)", log_density)} AS p_value
         FROM (
             SELECT *, (mean_test - mean_control) / nullif(sqrt(error_test + error_control), 0) AS t,
-                   pow(error_test + error_control, 2) / nullif(
-                       pow(error_test, 2) / (n_test - 1) + pow(error_control, 2) / (n_control - 1), 0
-                   ) AS df
+                   pow(error_test + error_control, 2)
+                   / nullif(pow(error_test, 2) / (n_test - 1)
+                            + pow(error_control, 2) / (n_control - 1), 0) AS df
             FROM (SELECT {keys and keys + ","} {sides} FROM {samples} GROUP BY {keys or "()"}))"""
 
 
@@ -90,7 +90,8 @@ def mann_whitney(samples: str, keys: str) -> str:
             WHERE a.is_test AND NOT b.is_test GROUP BY {keys}),
         ties AS (
             SELECT {keys}, sum(c * c * c - c) AS tie_term
-            FROM (SELECT {keys}, value, count(value) AS c FROM {samples} GROUP BY ALL) GROUP BY ALL),
+            FROM (SELECT {keys}, value, count(value) AS c FROM {samples} GROUP BY ALL)
+            GROUP BY ALL),
         scored AS (
             SELECT {keys}, n_test, n_control, wins / nullif(n_test * n_control, 0) AS superiority,
                    coalesce(u, 0) AS u,
@@ -105,4 +106,5 @@ def _two_tails(start: str, log_density: str) -> str:
     """Twice a density's integral from ``start`` up, by double-exponential quadrature."""
     offset = "exp(pi() / 2 * sinh(node / 32))"
     height = f"exp({log_density.format(x=f'({start} + {offset})')})"
-    return f"list_sum([pi() / 32 * cosh(node / 32) * {offset} * {height} FOR node IN range(-128, 129)])"
+    width = f"pi() / 64 * cosh(node / 32) * {offset}"
+    return f"2 * list_sum([{width} * {height} FOR node IN range(-128, 129)])"

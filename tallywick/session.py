@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default a task that builds more than 128 sketches falls back on sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets Spark drop a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column takes longer than running a small job.

@@ -32,11 +32,17 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def is_same(self, other: Folder) -> bool:
+        """Whether both are one folder, however their paths are spelt."""
+        mine, theirs = (each._files.makeQualified(each._location) for each in (self, other))
+        return mine.equals(theirs)
+
     def names(self) -> list[str]:
-        """The names of all entries; none if the folder is absent."""
+        """The names of the entries that Spark's readers see; none if the folder is absent."""
         if not self._files.exists(self._location):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""

@@ -42,11 +42,13 @@ class Input:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Read the table's files as a stream, oldest first, with the declared schema."""
+        """Read the table's files as a stream, oldest first, checking those already there."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         folder = Folder(spark, data_dir)
+        if (folder / self.file_name).names():
+            self.read(spark, data_dir)
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         entry = f"{{{self.file_name}}}" if folder.has_file(self.file_name) else self.file_name
         return reader.parquet(folder.path_of(entry)).select(*self.schema.names)

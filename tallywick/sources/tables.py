@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywick.execution import materialize
+from tallywick.execution import materialize, parallelism
 from tallywick.periods import days_of
 from tallywick.sources.folders import Folder
 from tallywick.sources.schemas import BIGINT, columns, require_schema
@@ -32,10 +32,12 @@ class _TypedTable:
         self.folder = folder
         self.schema = schema
         recorded = folder.read_text(_SCHEMA_FILE)
-        if recorded is None:
-            folder.write_text(_SCHEMA_FILE, schema.json())
-        else:
+        if recorded is not None:
             require_schema(T.StructType.fromJson(json.loads(recorded)), schema, folder.path)
+        elif folder.names():
+            raise FileExistsError(f"{folder.path} holds other data, so no table is created there.")
+        else:
+            folder.write_text(_SCHEMA_FILE, schema.json())
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         require_schema(rows.schema, self.schema, f"Data for {self.folder.path}")
@@ -141,11 +143,13 @@ class SummaryTable(DayTable):
 class Ledger(DayTable):
     """A day table of what each micro-batch of a stream contributed.
 
-    Every batch has its own folder within a day, so a replayed batch overwrites itself.
+    Every batch has its own folder within a day, so a replayed batch overwrites itself. The folder
+    is one file, unless ``split_by`` names columns along which many tasks should share it.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType) -> None:
+    def __init__(self, folder: Folder, schema: T.StructType, split_by: Sequence[str] = ()) -> None:
         super().__init__(folder, columns(*schema, batch_id=BIGINT))
+        self._split_by = split_by
 
     def record(self, batch_id: int, rows: DataFrame) -> set[date | None]:
         """Store one batch's rows, evaluating them once, and return the days they belong to."""
@@ -154,7 +158,9 @@ class Ledger(DayTable):
         return days_of(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._fitted(rows).hint("rebalance", "day").write.partitionBy("day", "batch_id")
+        tasks = parallelism(self.folder.spark)
+        in_order = self._fitted(rows).repartitionByRange(tasks, "day", *self._split_by)
+        return in_order.write.partitionBy("day", "batch_id")
 
 
 class UpsertTable(_TypedTable):

@@ -138,12 +138,12 @@ def _watermarked(log: DataFrame, grace: timedelta) -> DataFrame:
     runs ahead proves nothing and would close slots too soon, so it goes around the watermark.
     """
     has_begun = F.col("loaded_at") > F.col("slot")
-    rows = staged(_on_time(log, grace)).withColumns(
+    rows = _on_time(log, grace).withColumns(
         {"slot_instant": utc_instant(F.col("slot")), "has_begun": has_begun}
     )
     delay = f"{int((SLOT + grace).total_seconds())} seconds"
     proving = rows.where("has_begun").withWatermark("slot_instant", delay)
-    return proving.unionByName(rows.where("NOT has_begun"))
+    return staged(proving.unionByName(rows.where("NOT has_begun")))
 
 
 def _slot_gains(sightings: DataFrame) -> DataFrame:
@@ -182,13 +182,13 @@ class _Scorer:
     def score_through(self, last_slot: datetime) -> None:
         """Score the slots of the open days, up to and including ``last_slot``."""
         days = self._open_days()
-        gains = self._ledger.read(days).where(F.col("slot") <= clock_time(last_slot))
-        values = add_up(gains.where(F.col("metric").isin(*METRICS)), [*_SLOT_KEY, "metric"], ["gain"])
+        is_due = F.col("metric").isin(*METRICS) & (F.col("slot") <= clock_time(last_slot))
+        values = add_up(self._ledger.read(days).where(is_due), [*_SLOT_KEY, "metric"], ["gain"])
         self.history.replace_days(values.withColumnRenamed("gain", "value"), days)
 
         covered = {earlier for day in days for earlier in Period.ending(day, self._days).days()}
         scored = alerts.with_trailing_baseline(self.history.read(covered), self._days)
-        raised = alerts.grade(scored, self._bands).where(F.col("is_alarm") & F.col("day").isin(days))
+        raised = alerts.grade(scored.where(F.col("day").isin(days)), self._bands).where("is_alarm")
         self.alarms.replace_days(raised.select(*ALARMS.names), days)
 
     def _finished_through(self) -> datetime:

@@ -13,12 +13,12 @@ from tallywick.operators import posts, rollups
 from tallywick.operators.audience import both_logs, identified, overlap_from_sizes
 from tallywick.operators.kpis import with_ctr
 from tallywick.operators.slots import FEED_METRICS
-from tallywick.operators.tallies import feed_tally, metric_totals, tally
+from tallywick.operators.tallies import feed_tally, metric_totals
 from tallywick.periods import with_day
 from tallywick.plans.defaults import TOP_POSTS
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED, stream_logs
-from tallywick.streaming.runner import keep_current, new_sightings, staged
+from tallywick.streaming.runner import current_stage, keep_current, new_sightings, staged
 
 
 def stream_feed_daily_kpis(
@@ -52,20 +52,25 @@ def stream_audience_overlap(
     A user can move from one part to another, but the users of each service and of the app only
     ever grow. Those three are what is counted; the split follows from them.
     """
-    feed, messages = stream_logs(spark, data_dir, files_per_batch)
+    rows = staged(with_day(identified(both_logs(*stream_logs(spark, data_dir, files_per_batch)))))
+    in_feed = F.col("service") == "feed"
+    scopes = {"feed": in_feed, "messenger": ~in_feed, "app": F.lit(True)}
+    stages = {scope: F.when(applies, F.col("stage")) for scope, applies in scopes.items()}
+    only_stages = [
+        F.when(F.min(stage) == F.max(stage), F.min(stage)).alias(scope)
+        for scope, stage in stages.items()
+    ]
+    is_new = {scope: F.col(scope) == current_stage() for scope in scopes}
+    user_days = rows.groupBy("day", "user_id").agg(*only_stages).withColumns(is_new)
 
-    def entries_of(log: DataFrame, service: str) -> DataFrame:
-        users = dict.fromkeys([service, "app"], F.col("user_id"))
-        return tally(staged(with_day(identified(log))), ["day"], distinct=users, counted={})
+    def contribute(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("day").agg(*(F.count_if(scope).alias(scope) for scope in scopes))
 
     def combine(gains: DataFrame) -> DataFrame:
-        scopes = ("feed", "messenger", "app")
-        sizes = metric_totals(gains, ["day"], scopes)
-        return sizes.select("day", *overlap_from_sizes(*map(F.zeroifnull, scopes)))
+        return gains.groupBy("day").agg(*overlap_from_sizes(*map(F.sum, scopes)))
 
-    entries = entries_of(feed, "feed").unionByName(entries_of(messages, "messenger"))
     folder = output_folder(spark, out_dir, "audience_stream")
-    return keep_current(new_sightings(entries, ["day"]), folder, _daily_gains, combine, every)
+    return keep_current(user_days, folder, contribute, combine, every)
 
 
 def stream_top_posts(
@@ -110,7 +115,8 @@ def stream_daily_report(
     A user's first message brings all their earlier feed rows of the day into the report. The
     ledger therefore keeps counts per user, and a date that changes is rolled up anew from them.
     """
-    rows = both_logs(*stream_logs(spark, data_dir, files_per_batch))
+    needed = "service", "ts", "user_id", "receiver_id", "action", *rollups.PROFILE_LABELS
+    rows = both_logs(*stream_logs(spark, data_dir, files_per_batch)).select(*needed)
     in_feed = F.col("service") == "feed"
 
     def contribute(batch: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def stream_daily_report(
         return rollups.slice_activity(rollups.join_activity(feed, messages))
 
     folder = output_folder(spark, out_dir, "daily_report_stream")
-    return keep_current(rows, folder, contribute, combine, every)
+    return keep_current(rows, folder, contribute, combine, every, split_by=["user_id"])
 
 
 def _daily_gains(sightings: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_feed_dedup(
     """
     folder = output_folder(spark, out_dir, "feed_dedup_stream")
     events = DayTable(folder / FEED.file_name, STORED_FEED)
-    quarantine = Ledger(folder / f"{FEED.name}_quarantine", STORED_FEED)
+    quarantine = Ledger(folder / f"{FEED.name}_quarantine", STORED_FEED, FEED_LOG.names)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timeless = batch.where(F.isnull("ts")).withColumn("day", F.to_date("ts"))

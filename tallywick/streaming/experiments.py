@@ -86,8 +86,12 @@ def _moves(counts: DataFrame) -> DataFrame:
     after = [F.sum(F.when(is_total, F.col(name))) for name in FEED_COUNTS]
     before = [F.sum(F.when(is_total, F.col(name)).otherwise(-F.col(name))) for name in FEED_COUNTS]
     moves = F.array(F.struct(*after, F.lit(1)), F.struct(*before, F.lit(-1))).alias("moves")
-    per_unit = counts.groupBy(*_SIDE, "user_id").agg(moves)
-    return per_unit.select(*_SIDE, F.inline("moves").alias(*FEED_COUNTS, "users")).where("views > 0")
+    return (
+        counts.groupBy(*_SIDE, "user_id")
+        .agg(moves)
+        .select(*_SIDE, F.inline("moves").alias(*FEED_COUNTS, "users"))
+        .where("views > 0")
+    )
 
 
 def _add_up_users(histogram: DataFrame) -> DataFrame:

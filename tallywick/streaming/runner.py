@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.operators.tallies import first_sightings
@@ -25,6 +26,8 @@ STREAM_SETTINGS = {
 
 Step = Callable[[DataFrame], DataFrame]
 
+_starting = Lock()
+
 
 def run_stream(
     rows: DataFrame, folder: Folder, on_batch: Callable[[DataFrame, int], None], every: str | None
@@ -45,16 +48,21 @@ def run_stream(
 
 
 def keep_current(
-    rows: DataFrame, folder: Folder, contribute: Step, combine: Step, every: str | None
+    rows: DataFrame,
+    folder: Folder,
+    contribute: Step,
+    combine: Step,
+    every: str | None,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Maintain the day table ``results`` in ``folder`` from a stream, and return its rows.
 
     ``contribute`` reduces a micro-batch to what it adds to each day, which goes into a ledger.
     ``combine`` turns the ledger's rows of some days into those days' results, whose first column
     is the date by which they are divided. Only days that a batch touches are read and written,
-    and doing either twice changes nothing.
+    and doing either twice changes nothing. A ledger with rows per user needs ``split_by``.
     """
-    ledger = Ledger(folder / "ledger", contribute(rows).schema)
+    ledger = Ledger(folder / "ledger", contribute(rows).schema, split_by)
     schema = combine(ledger.read([])).schema
     results = SummaryTable(folder / "results", schema, day_column=schema.names[0])
 
@@ -66,30 +74,35 @@ def keep_current(
     return results.read()
 
 
+def current_stage() -> Column:
+    """A number for the running micro-batch: its start time, which Spark keeps on a replay."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Add as ``stage`` the micro-batch's start time, which Spark keeps the same on a replay."""
-    return rows.withColumn("stage", F.unix_micros(F.current_timestamp()))
+    """Mark each row with the ``stage`` of the micro-batch that brings it."""
+    return rows.withColumn("stage", current_stage())
 
 
 def new_sightings(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Of a stream of tally entries, the members that each micro-batch is the first to show.
 
     Spark's state remembers the members, so a batch costs what its own rows cost, however many
-    came before it.
+    came before it. Only members in the batch are emitted; those seen in no other batch are new.
     """
-    is_new = F.col("stage") == F.unix_micros(F.current_timestamp())
-    return first_sightings(entries, by).where(is_new)
+    return first_sightings(entries, by).where(F.col("stage") == F.col("last_stage"))
 
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
-    chosen = spark.conf.getAll
-    unset = {key: value for key, value in STREAM_SETTINGS.items() if key not in chosen}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _starting:
+        chosen = spark.conf.getAll
+        unset = {key: value for key, value in STREAM_SETTINGS.items() if key not in chosen}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -24,6 +24,9 @@ INPUTS = (
     inputs.EXPERIMENTS,
 )
 
+USUAL = dict(post_id=1, gender=0, age=30, os="north", source="ads", country="Aland", exp_group=1)
+DAMAGE = ["", " 1", "+1", "1.0", "007", "-0", "9" * 19, "2024-02-30 10:00:00", "a\tb", "1\r"]
+
 
 def at(moment: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(moment) if isinstance(moment, str) else moment
@@ -31,8 +34,7 @@ def at(moment: str | datetime | None) -> datetime | None:
 
 def event(ts="2024-01-29 10:00", user_id=1, action="view", loaded_at=None, **fields) -> dict:
     """A feed row that was loaded on time, unless it is told otherwise."""
-    usual = dict(post_id=1, gender=0, age=30, os="north", source="ads", country="Aland", exp_group=1)
-    return dict(usual, user_id=user_id, action=action, **_times(ts, loaded_at), **fields)
+    return dict(USUAL, user_id=user_id, action=action, **_times(ts, loaded_at), **fields)
 
 
 def message(ts="2024-01-29 10:00", user_id=1, receiver_id=2, loaded_at=None) -> dict:
@@ -113,8 +115,7 @@ def awkward_tables(seed: int, size: int = 3000) -> dict[str, list[dict]]:
     def line_of(row: dict, schema: T.StructType) -> str | None:
         fields = [r"\N" if row[name] is None else str(row[name])[:19] for name in schema.names]
         if chance.random() < 0.3:
-            damage = ["", " 1", "+1", "1.0", "007", "-0", "9" * 19, "2024-02-30 10:00:00", "a\tb", "1\r"]
-            fields[chance.randrange(len(fields))] = pick(damage)
+            fields[chance.randrange(len(fields))] = pick(DAMAGE)
         return pick(["\t".join(fields)] * 20 + ["", None])
 
     feed = with_repeats([feed_row() for _ in range(size)])

@@ -1,12 +1,17 @@
-"""Comparing results, in any order, with expected rows or with a job's DuckDB statement."""
+"""Helpers for checking results, plans and written files, and for crashing a job on purpose."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -46,6 +51,19 @@ def assert_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance: flo
         assert same, f"{row} is not {other}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan joins only on keys and never leaves the JVM."""
+    unwanted = re.findall(r"Cartesian\w+|\w+NestedLoop\w+|\w+Python|\w+InPandas", plan_of(rows))
+    assert not unwanted, unwanted
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The result has the statement's columns, types and rows."""
     expected = run_sql(sql, data_dir)
@@ -55,6 +73,29 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(result, expected.fetchall())
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark gives every file it writes a new name."""
+    return {path.relative_to(folder) for path in folder.rglob("part-*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, on_call: int = 1) -> Iterator[None]:
+    """Let a method work until its ``on_call``-th call, which crashes before it does anything."""
+    original, calls = getattr(owner, method), count(1)
+
+    def unreliable(*arguments):
+        if next(calls) == on_call:
+            raise Stopped
+        return original(*arguments)
+
+    with patch.object(owner, method, unreliable):
+        yield
+
+
 def _in_order(rows: Iterable) -> list[tuple]:
     """Sorted by the exact fields first, so that rounding cannot change which rows are compared."""
 

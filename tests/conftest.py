@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallywick.session import build_session
 from tests.builders import awkward_tables, write_tables
+from tests.checking import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def scalable_checkpoints(monkeypatch):
+    """A checkpoint hides the plan behind it, so check each of those plans as it is cut off."""
+    checkpoint = DataFrame.checkpoint
+
+    def checked(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checked)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small data spread over all partitions and joined by shuffles, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of logs from some five hundred users."""

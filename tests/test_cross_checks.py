@@ -1,12 +1,26 @@
 """Every job whose result can be stated in SQL gives what DuckDB gives for that statement."""
 
+from functools import partial
+
 import pytest
 
-from tests.checking import JOBS, assert_matches_sql, sql_of
+from tallywick.execution import concurrently
+from tests.checking import JOBS, assert_matches_sql, assert_scalable, sql_of
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, sql_of(name), data_dir)
+
+    concurrently(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["arm_ctr_summary", "experiment_scorecard", "cohort_threshold_fit", "ctr_histogram_auto"],
+)
+def test_ranks_hold_across_partitions(spark, many_partitions, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), sql_of(name), sample_dir)
