@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallywick-")
     if context.getCheckpointDir() is None:
@@ -55,7 +55,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of its group's ``summary`` row.
 
-    Without keys, ``summary`` is at most one row and is read as a scalar subquery.
+    Keys must not be null. Without keys, ``summary`` is at most one row, read as a scalar subquery.
     """
     if by:
         return rows.join(broadcast_if_small(summary), list(by))
@@ -64,13 +64,19 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost Spark cannot tell from the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """The number of tasks for a stage whose cost Spark cannot tell from the size of its input.
+
+    On one machine that is its cores. A cluster may still be growing, so there the shuffle setting
+    is a lower bound.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal ``rows`` out to all cores ahead of a step that multiplies them.
+    """Deal ``rows`` out to all cores ahead of a step that costs far more than their size.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few.
     """
@@ -82,3 +88,7 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

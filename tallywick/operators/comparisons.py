@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywick.execution import attach, broadcast_if_small
-from tallywick.operators.rollups import FEED_COUNTS, add_up
-from tallywick.operators.shaping import for_each
+from tallywick.operators.rollups import FEED_COUNTS
+from tallywick.operators.shaping import add_up, for_each
 from tallywick.operators.units import experiment_units, in_groups
 from tallywick.periods import Period, with_day, within
 

@@ -13,9 +13,10 @@ from tallywick.functions.distributions import normal_p_value
 from tallywick.functions.hashing import salted_bucket
 from tallywick.operators.audience import identified
 from tallywick.operators.comparisons import PAIR_KEY, for_each_pair, in_pairs
-from tallywick.operators.rollups import FEED_COUNTS, MESSAGE_COUNTS, add_up, message_counts
+from tallywick.operators.rollups import FEED_COUNTS, MESSAGE_COUNTS, message_counts
 from tallywick.operators.shaping import (
     SEGMENT_COLUMNS,
+    add_up,
     by_segment,
     for_each,
     single_row,
@@ -70,6 +71,8 @@ def scorecard(
 
     Linearized likes exist to be averaged, so they get no rank test.
     """
+    if unknown := set(variants).difference(VARIANTS):
+        raise ValueError(f"Unknown variants {sorted(unknown)}; choose from {VARIANTS}.")
     key = [*comparisons.columns, "variant"]
     blanks = for_each(comparisons, variant=variants)
     chosen = samples.where(F.col("variant").isin(*variants))

@@ -11,6 +11,9 @@ from tallywick.periods import SLOT_MINUTES, SLOTS_PER_DAY
 
 _NEIGHBOURS = 2
 
+# Predictions are rounded well above the noise that the order of floating-point sums leaves.
+_DIGITS = 6
+
 
 def forecast(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``predicted`` to each ``wanted`` slot and metric, learning only from ``training``.
@@ -20,7 +23,7 @@ def forecast(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     observed = _with_rhythm(training.where(F.isnotnull("value")))
     usual = _daily_profile(observed)
-    predicted = F.zeroifnull("usual") * F.coalesce("factor", F.lit(1.0))
+    predicted = F.round(F.zeroifnull("usual") * F.coalesce("factor", F.lit(1.0)), _DIGITS)
     return (
         _with_rhythm(wanted)
         .join(usual, ["metric", "minute"], "left")

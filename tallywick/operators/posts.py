@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywick.execution import broadcast_if_small, materialize
@@ -13,16 +13,20 @@ from tallywick.functions.labels import or_unknown
 from tallywick.periods import with_day
 
 
-def post_stats(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Views and likes for each day, value of the text columns ``by``, and post that has a row."""
+def post_counts(feed: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """Views and likes of each post that has a row, per group."""
     return (
-        with_day(feed)
-        .where(F.col("post_id").isNotNull())
-        .groupBy("day", *map(or_unknown, by), "post_id")
+        feed.where(F.col("post_id").isNotNull())
+        .groupBy(*by, "post_id")
         .agg(count_views().alias("n_views"), count_likes().alias("n_likes"))
     )
 
 
+def post_stats(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Views and likes of each post, per day and value of the text columns ``by``."""
+    return post_counts(with_day(feed), ["day", *map(or_unknown, by)])
+
+
 def most_viewed(stats: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``size`` posts of each day and group, with their ``position`` from 1.
 

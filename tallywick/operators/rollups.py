@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywick.functions.actions import count_likes, count_views
 from tallywick.functions.labels import UNKNOWN, age_band, gender_label, or_unknown
 from tallywick.operators.audience import identified
+from tallywick.operators.shaping import add_up
 from tallywick.periods import with_day
 
 PROFILE_LABELS = ("gender", "age", "os")
@@ -20,11 +21,6 @@ COUNTS = (*FEED_COUNTS, *MESSAGE_COUNTS)
 SLICE_KEY = ("date", "variable", "value")
 
 
-def add_up(rows: DataFrame, by: Sequence[Column | str], counts: Sequence[str]) -> DataFrame:
-    """The sums of ``counts`` per group, under their own names."""
-    return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts))
-
-
 def feed_activity(feed: DataFrame) -> DataFrame:
     """Views and likes per day, user and profile. A user on two systems has two rows."""
     profile = [
@@ -69,13 +65,10 @@ def join_activity(in_feed: DataFrame, in_messenger: DataFrame, how: str = "inner
     return joined.fillna(0, list(COUNTS)).fillna(UNKNOWN, list(PROFILE_LABELS))
 
 
-def slice_activity(activity: DataFrame, days_until_load: int = 1) -> DataFrame:
-    """Sum joined activity by gender, by age and by system, in one shuffle.
-
-    ``date`` is that of the nightly load, the day after; ``days_until_load=0`` gives the day itself.
-    """
+def slice_activity(activity: DataFrame) -> DataFrame:
+    """Sum joined activity by gender, by age and by system, under the ``date`` of the day after."""
     labelled = activity.unpivot(["day", *COUNTS], list(PROFILE_LABELS), "variable", "value")
-    date = F.date_add("day", days_until_load).alias("date")
+    date = F.date_add("day", 1).alias("date")
     return add_up(labelled, [date, "variable", "value"], COUNTS)
 
 

@@ -14,28 +14,22 @@ from pyspark.sql import functions as F
 
 from tallywick.functions.times import clock_time, hour_minute
 from tallywick.operators.kpis import feed_counts
-from tallywick.operators.shaping import by_segment
-from tallywick.periods import (
-    SLOT,
-    SLOTS_PER_DAY,
-    Period,
-    at_same_time,
-    last_complete_slot,
-    with_slot,
-)
+from tallywick.operators.shaping import by_segment, for_each, single_row
+from tallywick.periods import DAY, SLOT, SLOTS_PER_DAY, Period, last_complete_slot, with_slot
 
 FEED_METRICS = ("n_users", "n_views", "n_likes")
 MESSAGE_METRICS = ("n_senders", "n_receivers", "n_messages")
 METRICS = (*FEED_METRICS, *MESSAGE_METRICS)
 
 
-def comparable_rows(log: DataFrame, now: datetime, days: int) -> DataFrame:
-    """Rows of the last complete slot, and of the same time on the last ``days`` days up to ``now``.
+def comparable_slots(now: datetime, days: int) -> list[datetime]:
+    """The last complete slot, followed by the same time on the last ``days`` days up to ``now``.
 
     Just after midnight that slot is yesterday's last, which leaves one day fewer.
     """
     slot = last_complete_slot(now)
-    return at_same_time(log, slot, max(days - (now.date() - slot.date()).days, 1))
+    count = max(days - (now.date() - slot.date()).days, 1)
+    return [slot - age * DAY for age in range(count)]
 
 
 def feed_metrics(feed: DataFrame) -> DataFrame:
@@ -87,6 +81,12 @@ def every_slot(wide: DataFrame, period: Period) -> DataFrame:
     return slots.join(wide, "slot", "left")
 
 
+def zero_filled(wide: DataFrame, starts: Sequence[datetime]) -> DataFrame:
+    """Exactly one row for each of a few slots, with zeros where ``wide`` has nothing."""
+    slots = for_each(single_row(wide.sparkSession), slot=[start.isoformat() for start in starts])
+    return slots.select(F.col("slot").cast("timestamp_ntz")).join(wide, "slot", "left").fillna(0)
+
+
 def by_recency(wide: DataFrame, now: datetime) -> DataFrame:
     """Date and number a series with one slot per day, the most recent first."""
     day = F.to_date("slot")

@@ -73,12 +73,10 @@ def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
     return within(log, Period(min(days), max(days))).where(day.isin(*days))
 
 
-def at_same_time(log: DataFrame, slot: datetime, days: int) -> DataFrame:
-    """Rows in ``slot``, and in the same quarter hour of the ``days - 1`` days before."""
-    period = Period.ending(slot.date(), days)
-    starts = [datetime.combine(day, slot.time()) for day in period.days()]
+def in_slots(log: DataFrame, starts: Collection[datetime]) -> DataFrame:
+    """Rows whose ``ts`` lies in one of the quarter hours that begin at ``starts``."""
     ranges = [_time_range(start, start + SLOT - timedelta.resolution) for start in starts]
-    return within(log, period).where(" OR ".join(ranges))
+    return within(log, Period(min(starts).date(), max(starts).date())).where(" OR ".join(ranges))
 
 
 def with_day(log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallywick.functions.bands import Bands
 from tallywick.functions.times import clock_time
 from tallywick.operators import alerts, lateness, slots
 from tallywick.operators.shaping import with_blank_rows
-from tallywick.periods import Period, last_complete_slot
+from tallywick.periods import Period, in_slots, last_complete_slot
 from tallywick.plans.defaults import BASELINE_DAYS, DASHBOARD_LINK, MAJOR_SIGMAS, MINOR_SIGMAS, NOW
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED, read_logs
@@ -39,16 +39,21 @@ def anomaly_alert_run(
     minor: float = MINOR_SIGMAS,
     major: float = MAJOR_SIGMAS,
     include_scored: bool = True,
+    fill_missing: bool = False,
     link: str = DASHBOARD_LINK,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score the six metrics of the last complete quarter hour, and write what should be sent.
 
     Every alarming metric gets a message, and every surge or drop the series for a chart. The
-    scored value is part of its own baseline unless ``include_scored`` is false.
+    scored value is part of its own baseline unless ``include_scored`` is false. A log without rows
+    in the quarter hour raises nothing, unless ``fill_missing`` counts that as zero.
     """
-    history, graded = _check(spark, data_dir, now, days, Bands(minor, major), include_scored)
-    graded = materialize(graded)
+    wide = _comparable_metrics(spark, data_dir, now, days)
+    if fill_missing:
+        wide = slots.zero_filled(wide, slots.comparable_slots(now, days))
+    history = materialize(slots.to_history(wide))
+    graded = materialize(_grades(history, now, Bands(minor, major), include_scored))
     publish(
         output_folder(spark, out_dir, "anomaly_alerts"),
         {
@@ -70,8 +75,8 @@ def alert_messages(
     link: str = DASHBOARD_LINK,
 ) -> DataFrame:
     """A message for each metric whose last complete quarter hour is outside its usual range."""
-    _, graded = _check(spark, data_dir, now, days, Bands(minor, major))
-    return alerts.messages_for(graded, link)
+    history = slots.to_history(_comparable_metrics(spark, data_dir, now, days))
+    return alerts.messages_for(_grades(history, now, Bands(minor, major)), link)
 
 
 def alert_chart_series(
@@ -83,14 +88,15 @@ def alert_chart_series(
     major: float = MAJOR_SIGMAS,
 ) -> DataFrame:
     """The values, day by day, of each metric whose last complete quarter hour surged or dropped."""
-    return alerts.chart_series(*_check(spark, data_dir, now, days, Bands(major, major)))
+    history = materialize(slots.to_history(_comparable_metrics(spark, data_dir, now, days)))
+    return alerts.chart_series(history, _grades(history, now, Bands(major, major)))
 
 
 def same_slot_metrics(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, days: int = BASELINE_DAYS
 ) -> DataFrame:
     """The six metrics of the last complete quarter hour, and of that time on the days before."""
-    return slots.by_recency(slots.slot_metrics(*_comparable_logs(spark, data_dir, now, days)), now)
+    return slots.by_recency(_comparable_metrics(spark, data_dir, now, days), now)
 
 
 def segment_alerts(
@@ -103,7 +109,8 @@ def segment_alerts(
     major: float = MAJOR_SIGMAS,
 ) -> DataFrame:
     """Score the feed within each system, source and country, to see where an anomaly comes from."""
-    history = slots.segment_history(slots.comparable_rows(FEED.read(spark, data_dir), now, days))
+    feed = in_slots(FEED.read(spark, data_dir), slots.comparable_slots(now, days))
+    history = slots.segment_history(feed)
     segment = ["variable", "segment"]
     graded = alerts.score_slot(history, last_complete_slot(now), Bands(minor, major), segment)
     n_days = F.col("n").cast("int").alias("n_days")
@@ -194,22 +201,15 @@ def clipped_alert_baseline(
     return alerts.clipped_baselines(slots.slot_history(*logs), sigmas)
 
 
-def _comparable_logs(
-    spark: SparkSession, data_dir: str, now: datetime, days: int
-) -> list[DataFrame]:
-    return [slots.comparable_rows(log, now, days) for log in read_logs(spark, data_dir)]
+def _comparable_metrics(spark: SparkSession, data_dir: str, now: datetime, days: int) -> DataFrame:
+    starts = slots.comparable_slots(now, days)
+    return slots.slot_metrics(*(in_slots(log, starts) for log in read_logs(spark, data_dir)))
 
 
-def _check(
-    spark: SparkSession,
-    data_dir: str,
-    now: datetime,
-    days: int,
-    bands: Bands,
-    include_scored: bool = True,
-) -> tuple[DataFrame, DataFrame]:
-    """The history behind the check at ``now``, and the grades of all six metrics."""
-    history = materialize(slots.slot_history(*_comparable_logs(spark, data_dir, now, days)))
+def _grades(
+    history: DataFrame, now: datetime, bands: Bands, include_scored: bool = True
+) -> DataFrame:
+    """The grades of all six metrics, even of those that ``history`` has nothing on."""
     complete = with_blank_rows(history, metric=slots.METRICS)
     slot = last_complete_slot(now)
-    return history, alerts.score_slot(complete, slot, bands, include_scored=include_scored)
+    return alerts.score_slot(complete, slot, bands, include_scored=include_scored)

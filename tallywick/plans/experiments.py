@@ -42,6 +42,7 @@ def ab_test_analysis(
     period: Period = EXPERIMENT_WEEK,
     test_group: int = TEST_GROUP,
     control_group: int = CONTROL_GROUP,
+    variants: Sequence[str] = ("raw", "smoothed", "bucketed"),
     salt: str = BUCKET_SALT,
     buckets: int = BUCKETS,
     strength: float = SMOOTHING_STRENGTH,
@@ -55,6 +56,7 @@ def ab_test_analysis(
     A change that helps some users and hurts others can leave the mean where it was, so no one
     test is enough. The evidence behind them is written to ``out_dir``: each group's summary and
     histogram, the bootstrap of its overall rate, and the outcome of random pairs of users.
+    ``variants`` may also name ``linearized``.
     """
     rates = user_ctr(spark, data_dir, period=period)
     units = materialize(comparisons.on_sides(rates, test_group, control_group))
@@ -62,7 +64,7 @@ def ab_test_analysis(
 
     def run_tests() -> DataFrame:
         samples = experiments.metric_variants(units, [], F.lit(salt), buckets, strength)
-        return experiments.scorecard(samples, single_row(spark), ["raw", "smoothed", "bucketed"])
+        return experiments.scorecard(samples, single_row(spark), variants)
 
     def write_distributions() -> None:
         samples, by = experiments.raw_and_smoothed(units, strength), ["variant", "exp_group"]

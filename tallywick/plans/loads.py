@@ -47,9 +47,12 @@ def user_activity(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DA
     return joined.drop("day")
 
 
-def dimension_slices(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The rows that tonight's load would store, without storing them."""
-    return rollups.report_slices(*read_logs(spark, data_dir, Period.before(run_date)))
+def dimension_slices(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, stamp_event_day: bool = False
+) -> DataFrame:
+    """The rows that tonight's load would store; ``stamp_event_day`` dates them yesterday."""
+    slices = rollups.report_slices(*read_logs(spark, data_dir, Period.before(run_date)))
+    return slices.withColumn("date", F.date_sub("date", 1)) if stamp_event_day else slices
 
 
 def dimension_slices_all_users(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywick.execution import materialize, parallelism
+from tallywick.execution import materialize, parallelism, spread
 from tallywick.periods import days_of
 from tallywick.sources.folders import Folder
 from tallywick.sources.schemas import BIGINT, columns, require_schema
@@ -135,8 +135,7 @@ class SummaryTable(DayTable):
     """A day table of aggregates that do not grow with the audience, kept as one file per day."""
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        by_day = self._fitted(rows).repartition(cores, self.day_column)
+        by_day = spread(self._fitted(rows), self.day_column)
         return by_day.write.partitionBy(self.day_column)
 
 

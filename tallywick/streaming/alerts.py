@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.functions.bands import Bands
-from tallywick.functions.times import clock_time, utc_instant
+from tallywick.functions.times import clock_time
 from tallywick.operators import alerts
 from tallywick.operators.audience import both_logs
-from tallywick.operators.rollups import add_up
+from tallywick.operators.shaping import add_up
 from tallywick.operators.sketches import user_sketch
 from tallywick.operators.slots import METRICS
 from tallywick.operators.tallies import feed_tally, message_tally, metric_totals
@@ -26,7 +26,8 @@ from tallywick.sources.folders import Folder, output_folder
 from tallywick.sources.inputs import stream_logs
 from tallywick.sources.schemas import DOUBLE, SLOT_HISTORY, TEXT, columns
 from tallywick.sources.tables import Ledger, SummaryTable
-from tallywick.streaming.runner import keep_current, new_sightings, run_stream, staged
+from tallywick.streaming.runner import keep_current, run_stream
+from tallywick.streaming.state import new_sightings, staged, while_open
 
 ALARMS = columns(*SLOT_HISTORY, mean=DOUBLE, std=DOUBLE, level=TEXT)
 
@@ -103,7 +104,8 @@ def stream_slot_users_approx(
 ) -> DataFrame:
     """Estimate each service's users per quarter hour by merging one small sketch per batch."""
     logs = both_logs(*stream_logs(spark, data_dir, files_per_batch))
-    rows = _on_time(logs, timedelta(minutes=grace_minutes)).select("slot", "service", "user_id")
+    is_timely = F.col("loaded_at") <= F.col("slot") + (SLOT + timedelta(minutes=grace_minutes))
+    rows = with_slot(logs).where(is_timely).select("slot", "service", "user_id")
 
     def contribute(batch: DataFrame) -> DataFrame:
         figures = F.count("*").alias("n_rows"), user_sketch().alias("sketch")
@@ -119,31 +121,14 @@ def stream_slot_users_approx(
 
 def slot_sightings(feed: DataFrame, messages: DataFrame, grace: timedelta) -> DataFrame:
     """What each micro-batch adds to the metrics of each slot. State is kept for open slots only."""
-    slot = ["slot", "slot_instant"]
-    feed_progress, message_progress = ({name: F.col("has_begun")} for name in _PROGRESS)
-    entries = feed_tally(_watermarked(feed, grace), slot, **feed_progress).unionByName(
-        message_tally(_watermarked(messages, grace), slot, **message_progress)
+    feed, messages = (
+        staged(while_open(with_slot(log), F.col("slot"), SLOT + grace)) for log in (feed, messages)
     )
-    return new_sightings(entries, slot)
-
-
-def _on_time(log: DataFrame, grace: timedelta) -> DataFrame:
-    return with_slot(log).where(F.col("loaded_at") <= F.col("slot") + (SLOT + grace))
-
-
-def _watermarked(log: DataFrame, grace: timedelta) -> DataFrame:
-    """A log's timely rows, with a watermark that passes a slot only after its grace period.
-
-    A row loaded after its slot began proves that the log has come that far. One from a clock that
-    runs ahead proves nothing and would close slots too soon, so it goes around the watermark.
-    """
-    has_begun = F.col("loaded_at") > F.col("slot")
-    rows = _on_time(log, grace).withColumns(
-        {"slot_instant": utc_instant(F.col("slot")), "has_begun": has_begun}
+    slot = ["slot", "opened_at"]
+    entries = feed_tally(feed, slot, feed_progress=F.col("has_begun")).unionByName(
+        message_tally(messages, slot, message_progress=F.col("has_begun"))
     )
-    delay = f"{int((SLOT + grace).total_seconds())} seconds"
-    proving = rows.where("has_begun").withWatermark("slot_instant", delay)
-    return staged(proving.unionByName(rows.where("NOT has_begun")))
+    return new_sightings(entries, slot)
 
 
 def _slot_gains(sightings: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Daily figures, kept current from the streams.
 
-A row counts on its own day however late it comes, so no day is ever closed and none of these
-jobs has a watermark. Their results do not depend on the order of rows or on their batching.
+A row counts on its own day however late it comes, so the results do not depend on the order of
+rows or on their batching. The price is state that grows with every day. Where a log's delay is
+known to be bounded, ``close_after_days`` drops a day's state, and ignores its rows, that many days
+after it ends. Choose it when a stream is first started.
 """
 
 from __future__ import annotations
@@ -12,37 +14,47 @@ from pyspark.sql import functions as F
 from tallywick.operators import posts, rollups
 from tallywick.operators.audience import both_logs, identified, overlap_from_sizes
 from tallywick.operators.kpis import with_ctr
+from tallywick.operators.shaping import add_up
 from tallywick.operators.slots import FEED_METRICS
 from tallywick.operators.tallies import feed_tally, metric_totals
-from tallywick.periods import with_day
+from tallywick.periods import DAY, with_day
 from tallywick.plans.defaults import TOP_POSTS
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED, stream_logs
-from tallywick.streaming.runner import current_stage, keep_current, new_sightings, staged
+from tallywick.streaming.runner import keep_current
+from tallywick.streaming.state import first_matches, new_sightings, staged, while_open
+
+_OPEN_DAY = ("day", "opened_at")
 
 
 def stream_feed_daily_kpis(
     spark: SparkSession,
     data_dir: str,
     *,
+    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the feed's daily users, views, likes and click-through rate current."""
-    entries = feed_tally(staged(with_day(FEED.stream(spark, data_dir, files_per_batch))), ["day"])
+    feed = _on_open_days(FEED.stream(spark, data_dir, files_per_batch), close_after_days)
+    sightings = new_sightings(feed_tally(staged(feed), _OPEN_DAY), _OPEN_DAY)
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        return add_up(batch, ["day", "metric"], ["gain"])
 
     def combine(gains: DataFrame) -> DataFrame:
         return with_ctr(metric_totals(gains, ["day"], FEED_METRICS))
 
     folder = output_folder(spark, out_dir, "feed_kpis_stream")
-    return keep_current(new_sightings(entries, ["day"]), folder, _daily_gains, combine, every)
+    return keep_current(sightings, folder, contribute, combine, every)
 
 
 def stream_audience_overlap(
     spark: SparkSession,
     data_dir: str,
     *,
+    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -52,16 +64,11 @@ def stream_audience_overlap(
     A user can move from one part to another, but the users of each service and of the app only
     ever grow. Those three are what is counted; the split follows from them.
     """
-    rows = staged(with_day(identified(both_logs(*stream_logs(spark, data_dir, files_per_batch)))))
+    logs = stream_logs(spark, data_dir, files_per_batch)
+    rows = both_logs(*(_on_open_days(identified(log), close_after_days) for log in logs))
     in_feed = F.col("service") == "feed"
     scopes = {"feed": in_feed, "messenger": ~in_feed, "app": F.lit(True)}
-    stages = {scope: F.when(applies, F.col("stage")) for scope, applies in scopes.items()}
-    only_stages = [
-        F.when(F.min(stage) == F.max(stage), F.min(stage)).alias(scope)
-        for scope, stage in stages.items()
-    ]
-    is_new = {scope: F.col(scope) == current_stage() for scope in scopes}
-    user_days = rows.groupBy("day", "user_id").agg(*only_stages).withColumns(is_new)
+    newcomers = first_matches(rows, [*_OPEN_DAY, "user_id"], scopes)
 
     def contribute(batch: DataFrame) -> DataFrame:
         return batch.groupBy("day").agg(*(F.count_if(scope).alias(scope) for scope in scopes))
@@ -70,7 +77,7 @@ def stream_audience_overlap(
         return gains.groupBy("day").agg(*overlap_from_sizes(*map(F.sum, scopes)))
 
     folder = output_folder(spark, out_dir, "audience_stream")
-    return keep_current(user_days, folder, contribute, combine, every)
+    return keep_current(newcomers, folder, contribute, combine, every)
 
 
 def stream_top_posts(
@@ -78,6 +85,7 @@ def stream_top_posts(
     data_dir: str,
     *,
     size: int = TOP_POSTS,
+    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -88,7 +96,7 @@ def stream_top_posts(
     posts it changed. Counts never fall, so a post on the true board was such a leader when it
     last changed.
     """
-    counts = posts.post_stats(FEED.stream(spark, data_dir, files_per_batch))
+    feed = _on_open_days(FEED.stream(spark, data_dir, files_per_batch), close_after_days)
 
     def leaders(stats: DataFrame) -> DataFrame:
         ranked = posts.most_viewed(stats, size)
@@ -99,7 +107,7 @@ def stream_top_posts(
         return leaders(recorded.groupBy("day", "post_id").agg(*latest))
 
     folder = output_folder(spark, out_dir, "top_posts_stream")
-    return keep_current(counts, folder, leaders, combine, every)
+    return keep_current(posts.post_counts(feed, _OPEN_DAY), folder, leaders, combine, every)
 
 
 def stream_daily_report(
@@ -126,13 +134,14 @@ def stream_daily_report(
     def combine(parts: DataFrame) -> DataFrame:
         user = ["day", "user_id"]
         profile = [*user, *rollups.PROFILE_LABELS]
-        feed = rollups.add_up(parts.where(in_feed), profile, rollups.FEED_COUNTS)
-        messages = rollups.add_up(parts.where(~in_feed), user, rollups.MESSAGE_COUNTS)
+        feed = add_up(parts.where(in_feed), profile, rollups.FEED_COUNTS)
+        messages = add_up(parts.where(~in_feed), user, rollups.MESSAGE_COUNTS)
         return rollups.slice_activity(rollups.join_activity(feed, messages))
 
     folder = output_folder(spark, out_dir, "daily_report_stream")
     return keep_current(rows, folder, contribute, combine, every, split_by=["user_id"])
 
 
-def _daily_gains(sightings: DataFrame) -> DataFrame:
-    return rollups.add_up(sightings, ["day", "metric"], ["gain"])
+def _on_open_days(log: DataFrame, close_after_days: int | None) -> DataFrame:
+    lifetime = None if close_after_days is None else (1 + close_after_days) * DAY
+    return while_open(with_day(log), F.col("day"), lifetime)

@@ -11,7 +11,7 @@ from tallywick.periods import with_day
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED
 from tallywick.sources.schemas import DATE, FEED_EVENT, FEED_LOG, columns
-from tallywick.sources.tables import DayTable, Ledger
+from tallywick.sources.tables import DayTable
 from tallywick.streaming.runner import run_stream
 
 STORED_FEED = columns(*FEED_LOG, day=DATE)
@@ -34,11 +34,11 @@ def stream_feed_dedup(
     """
     folder = output_folder(spark, out_dir, "feed_dedup_stream")
     events = DayTable(folder / FEED.file_name, STORED_FEED)
-    quarantine = Ledger(folder / f"{FEED.name}_quarantine", STORED_FEED, FEED_LOG.names)
+    quarantine = folder / f"{FEED.name}_quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        timeless = batch.where(F.isnull("ts")).withColumn("day", F.to_date("ts"))
-        quarantine.record(batch_id, timeless)
+        timeless = batch.where(F.isnull("ts"))
+        timeless.write.mode("overwrite").parquet(quarantine.path_of(f"batch_id={batch_id}"))
         first_copies = batch.groupBy(*FEED_EVENT.names).agg(F.min("loaded_at").alias("loaded_at"))
         events.append_missing(materialize(with_day(first_copies)), FEED_EVENT.names)
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallywick.execution import materialize
 from tallywick.operators.comparisons import in_experiments
-from tallywick.operators.rollups import FEED_COUNTS, add_up
+from tallywick.operators.rollups import FEED_COUNTS
+from tallywick.operators.shaping import add_up
 from tallywick.operators.significance import MEANS, SIZES, WELCH_FIGURES, welch_test_of_counts
 from tallywick.operators.units import user_rates
 from tallywick.periods import with_day

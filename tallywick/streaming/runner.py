@@ -6,10 +6,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallywick.operators.tallies import first_sightings
+from tallywick.execution import parallelism
 from tallywick.sources.folders import Folder
 from tallywick.sources.tables import Ledger, SummaryTable
 
@@ -74,31 +73,14 @@ def keep_current(
     return results.read()
 
 
-def current_stage() -> Column:
-    """A number for the running micro-batch: its start time, which Spark keeps on a replay."""
-    return F.unix_micros(F.current_timestamp())
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Mark each row with the ``stage`` of the micro-batch that brings it."""
-    return rows.withColumn("stage", current_stage())
-
-
-def new_sightings(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Of a stream of tally entries, the members that each micro-batch is the first to show.
-
-    Spark's state remembers the members, so a batch costs what its own rows cost, however many
-    came before it. Only members in the batch are emitted; those seen in no other batch are new.
-    """
-    return first_sightings(entries, by).where(F.col("stage") == F.col("last_stage"))
-
-
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
+    # Adaptive execution does not merge a stream's partitions, and each costs a state store.
+    wanted = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     with _starting:
         chosen = spark.conf.getAll
-        unset = {key: value for key, value in STREAM_SETTINGS.items() if key not in chosen}
+        unset = {key: value for key, value in wanted.items() if key not in chosen}
         for key, value in unset.items():
             spark.conf.set(key, value)
         try:

@@ -95,6 +95,14 @@ def test_just_after_midnight_yesterdays_last_slot_is_scored(spark, tmp_path):
     assert_rows(rows.select("hm", "days_ago", "position"), expected)
 
 
+@pytest.mark.parametrize(("fill_missing", "verdict"), [(False, (None, "ok")), (True, (0, "drop"))])
+def test_silence_alarms_only_if_it_counts_as_zero(spark, tmp_path, fill_missing, verdict):
+    feed = [event(f"2024-01-{day} 12:00") for day in range(11, 30)]
+    data_dir = write_tables(tmp_path, feed_actions=feed)
+    graded = alerts.anomaly_alert_run(spark, data_dir, fill_missing=fill_missing)
+    assert_rows(graded.where("metric = 'n_views'").select("value", "level"), [verdict])
+
+
 def test_late_rows_explain_a_false_drop(spark, tmp_path):
     feed = [event(f"2024-01-{day} 12:00") for day in (28, 28, 29, 29, 30)]
     feed.append(event("2024-01-30 12:00", loaded_at="2024-01-30 12:20:00.000001"))

@@ -27,6 +27,11 @@ def test_each_profile_carries_its_users_full_message_counts(spark):
     assert_rows(rollups.report_slices(feed, messages), expected)
 
 
+def test_slices_can_carry_the_day_of_their_events(spark, awkward_dir):
+    slices = loads.dimension_slices(spark, awkward_dir, stamp_event_day=True)
+    assert_rows(slices.select("date").distinct(), [(date(2024, 1, 29),)])
+
+
 def test_loading_twice_leaves_one_copy(spark, awkward_dir, tmp_path):
     for _ in range(2):
         loads.daily_report_load(spark, awkward_dir, table_dir=str(tmp_path), catalog_name="nightly")

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallywick.periods import Period, at_same_time, last_complete_slot, on_days, with_slot, within
+from tallywick.periods import Period, in_slots, last_complete_slot, on_days, with_slot, within
 from tests.builders import at, frame
 
 
@@ -54,7 +54,7 @@ def test_days_need_not_be_adjacent(spark):
 def test_a_slot_holds_its_start_but_not_its_end(spark):
     inside = ["2024-01-29 12:00:00", "2024-01-30 12:14:59.999999"]
     log = log_of(spark, "2024-01-28 12:00", *inside, "2024-01-30 12:15", "2024-01-31 12:00")
-    assert times_in(at_same_time(log, at("2024-01-30 12:00"), days=2)) == inside
+    assert times_in(in_slots(log, [at("2024-01-30 12:00"), at("2024-01-29 12:00")])) == inside
 
 
 def test_slots_before_1970_round_down(spark):

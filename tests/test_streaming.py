@@ -101,6 +101,21 @@ def test_only_open_slots_are_kept_in_state(spark, tmp_path):
     assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_feed_daily_kpis", "stream_audience_overlap", "stream_top_posts"]
+)
+def test_closed_days_leave_the_state_but_stay_in_the_results(spark, tmp_path, name):
+    data, out = tmp_path / "in", tmp_path / "out"
+    arrivals = [("01", "01 10:00"), ("02", "02 10:00"), ("01", "03 00:00")]
+    for user, (day, loaded) in enumerate([*arrivals, *[("09", "09 10:00")] * 2]):
+        timing = dict(ts=f"2024-01-{day} 10:00", user_id=user % 2, loaded_at=f"2024-01-{loaded}")
+        deliver(data, FEED, [event(**timing)])
+        deliver(data, MESSAGES, [message(**timing)])
+    results = JOBS[name](spark, str(data), close_after_days=1, out_dir=str(out), files_per_batch=1)
+    assert_matches_sql(results, sql_of(name), data)
+    assert_rows(state_of(spark, out).selectExpr("day(day)").distinct(), [(9,)])
+
+
 def test_an_alarm_waits_until_both_logs_have_passed_its_slot(spark, tmp_path):
     data = tmp_path / "in"
 
@@ -156,4 +171,4 @@ def test_a_copy_is_removed_a_year_and_a_restart_later(spark, tmp_path):
         deliver(data, FEED, [event(os=None, loaded_at=loaded_at), event(None, loaded_at=loaded_at)])
         deduplication.stream_feed_dedup(spark, str(data), out_dir=str(out))
     assert_rows(FEED.read(spark, str(out)).select("loaded_at"), [(at("2024-01-29 10:00"),)])
-    assert len(data_files(out / "feed_actions_quarantine")) == 2
+    assert spark.read.parquet(str(out / "feed_actions_quarantine")).count() == 2
