@@ -12,11 +12,10 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.execution import materialize
-from tallywick.functions.actions import pooled_ctr
+from tallywick.execution import attach, materialize
 from tallywick.functions.distributions import log_gamma
 from tallywick.operators.ordering import running_totals
 from tallywick.operators.shaping import for_each, single_row, stack
@@ -116,31 +115,30 @@ def fit_smoothing_strength(units: DataFrame, lowest: float, highest: float) -> D
     worth ``alpha`` views. The log-likelihood of that model is a sum of three terms that each
     depend on one count alone, so a histogram of each count is all that the search reads.
     """
-    kept = materialize(_binomial(units).select("exp_group", "likes", "views"))
     misses = F.col("views") - F.col("likes")
-    terms = stack(kept, ["exp_group"], "term", likes="likes", misses=misses, views="views")
+    counts = {"likes": "likes", "misses": misses, "views": "views"}
+    terms = stack(_binomial(units), ["exp_group"], "term", **counts)
     histograms = materialize(terms.groupBy("exp_group", "term", "value").count())
 
-    rate, alpha, term = F.col("global_ctr"), F.col("alpha"), F.col("term")
-    prior = alpha * F.when(term == "likes", rate).when(term == "misses", 1 - rate).otherwise(1)
-    sign = F.when(term == "views", -1).otherwise(1)
-    part = sign * F.col("count") * (log_gamma(F.col("value") + prior) - log_gamma(prior))
+    def total(term: str, of: str) -> Column:
+        return F.sum(F.when(F.col("term") == term, F.expr(of)))
 
-    group = ["exp_group", "n_units", "global_ctr"]
+    rate = total("likes", "count * value") / total("views", "count * value")
     best = (
-        kept.groupBy("exp_group")
-        .agg(F.count("*").alias("n_units"), pooled_ctr().alias("global_ctr"))
-        .where((rate > 0) & (rate < 1))
+        histograms.groupBy("exp_group")
+        .agg(total("views", "count").alias("n_units"), rate.alias("global_ctr"))
+        .where("global_ctr > 0 AND global_ctr < 1")
         .withColumn("alpha", F.lit(math.sqrt(lowest * highest)))
     )
+    group = ["exp_group", "n_units", "global_ctr"]
+    candidate = F.least(F.greatest(F.expr("alpha * factor"), F.lit(lowest)), F.lit(highest))
     reach = math.log(highest / lowest) / 2
     for _ in range(_GRID_SEARCHES):
         factors = np.exp(np.linspace(-reach, reach, _GRID_STEPS + 1)).tolist()
-        candidate = F.least(F.greatest(alpha * F.col("factor"), F.lit(lowest)), F.lit(highest))
         best = (
-            for_each(histograms.join(best, "exp_group"), factor=factors)
+            for_each(attach(histograms, best, ["exp_group"]), factor=factors)
             .withColumn("alpha", candidate)
-            .withColumn("part", part)
+            .withColumn("part", _log_likelihood_part())
             .groupBy(*group, "alpha")
             .agg(F.sum("part").alias("log_likelihood"))
             .groupBy(*group)
@@ -151,6 +149,15 @@ def fit_smoothing_strength(units: DataFrame, lowest: float, highest: float) -> D
     return best
 
 
+def _log_likelihood_part() -> Column:
+    """What the ``count`` users with one ``value`` of one ``term`` add to the log-likelihood."""
+    rate, term = F.col("global_ctr"), F.col("term")
+    share = F.when(term == "likes", rate).when(term == "misses", 1 - rate).otherwise(1)
+    prior = F.col("alpha") * share
+    sign = F.when(term == "views", -1).otherwise(1)
+    return sign * F.col("count") * (log_gamma(F.col("value") + prior) - log_gamma(prior))
+
+
 def _binomial(units: DataFrame) -> DataFrame:
     """Lost views can leave a user more likes than views, which no binomial model allows."""
     return units.where("views > 0 AND likes <= views")

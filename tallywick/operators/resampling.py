@@ -90,8 +90,7 @@ class Populations:
         spark = self._numbered.sparkSession
         possible = iterations if self.n_test and self.n_control else 0
         draws = spark.range(0, possible, numPartitions=parallelism(spark)).select(
-            F.col("id").cast("int").alias("iteration"),
-            F.xxhash64(F.lit(seed), "id").alias("iteration_hash"),
+            F.col("id").alias("iteration"), F.xxhash64(F.lit(seed), "id").alias("iteration_hash")
         )
         draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(size))))
         for side, is_test, n in (("test", True, self.n_test), ("control", False, self.n_control)):
@@ -111,7 +110,7 @@ def resampled_welch_tests(
     figures = [*moments(F.col("test"), "test"), *moments(F.col("control"), "control")]
     sampled = populations.draw(iterations, size, seed).groupBy("iteration").agg(*figures)
     return with_welch_test(sampled).select(
-        "iteration",
+        F.col("iteration").cast("int"),
         F.col("mean_test").alias("mean_a"),
         F.col("mean_control").alias("mean_b"),
         F.col("var_test").alias("var_a"),

@@ -58,16 +58,20 @@ def with_welch_test(summary: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", student_p_value(F.col("t"), F.col("df")))
 
 
-def mann_whitney_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mann_whitney_test(
+    samples: DataFrame, by: Sequence[str] = (), count: str | None = None
+) -> DataFrame:
     """The Mann-Whitney test for each comparison, with tie and continuity corrections.
 
     ``superiority`` is the share of all test-control pairs that the test side wins, and ``u`` the
     wins plus half the ties. No pair is ever formed: each distinct value beats the control values
     before it. ``z`` and ``p_value`` are null if a side has under two values or all values tie.
+    A column named in ``count`` lets each row stand for that many equal values.
     """
-    test, control = _sides(F.col("value"))
+    copies = F.lit(1) if count is None else F.col(count)
+    test, control = _sides(F.when(F.isnotnull("value"), copies))
     counts = samples.groupBy(*by, "value").agg(
-        F.count(test).alias("tests"), F.count(control).alias("controls")
+        F.zeroifnull(F.sum(test)).alias("tests"), F.zeroifnull(F.sum(control)).alias("controls")
     )
     tests = _exact(F.col("tests"))
     tied = tests + F.col("controls")

@@ -88,7 +88,7 @@ def zero_filled(wide: DataFrame, starts: Sequence[datetime]) -> DataFrame:
 
 
 def by_recency(wide: DataFrame, now: datetime) -> DataFrame:
-    """Date and number a series with one slot per day, the most recent first."""
+    """Date and number a series with one row per day, the most recent first."""
     day = F.to_date("slot")
     return wide.select(
         day.alias("day"),

@@ -76,7 +76,7 @@ def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
 def in_slots(log: DataFrame, starts: Collection[datetime]) -> DataFrame:
     """Rows whose ``ts`` lies in one of the quarter hours that begin at ``starts``."""
     ranges = [_time_range(start, start + SLOT - timedelta.resolution) for start in starts]
-    return within(log, Period(min(starts).date(), max(starts).date())).where(" OR ".join(ranges))
+    return log.where(" OR ".join(ranges))
 
 
 def with_day(log: DataFrame) -> DataFrame:

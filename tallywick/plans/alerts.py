@@ -20,7 +20,7 @@ from tallywick.operators.shaping import with_blank_rows
 from tallywick.periods import Period, in_slots, last_complete_slot
 from tallywick.plans.defaults import BASELINE_DAYS, DASHBOARD_LINK, MAJOR_SIGMAS, MINOR_SIGMAS, NOW
 from tallywick.sources.folders import output_folder
-from tallywick.sources.inputs import FEED, read_logs
+from tallywick.sources.inputs import FEED, MESSAGES, Input, read_logs
 from tallywick.sources.outputs import publish
 from tallywick.sources.schemas import SLOT_HISTORY
 from tallywick.sources.tables import SummaryTable
@@ -109,8 +109,7 @@ def segment_alerts(
     major: float = MAJOR_SIGMAS,
 ) -> DataFrame:
     """Score the feed within each system, source and country, to see where an anomaly comes from."""
-    feed = in_slots(FEED.read(spark, data_dir), slots.comparable_slots(now, days))
-    history = slots.segment_history(feed)
+    history = slots.segment_history(_comparable_rows(FEED, spark, data_dir, now, days))
     segment = ["variable", "segment"]
     graded = alerts.score_slot(history, last_complete_slot(now), Bands(minor, major), segment)
     n_days = F.col("n").cast("int").alias("n_days")
@@ -201,9 +200,16 @@ def clipped_alert_baseline(
     return alerts.clipped_baselines(slots.slot_history(*logs), sigmas)
 
 
-def _comparable_metrics(spark: SparkSession, data_dir: str, now: datetime, days: int) -> DataFrame:
+def _comparable_rows(
+    log: Input, spark: SparkSession, data_dir: str, now: datetime, days: int
+) -> DataFrame:
     starts = slots.comparable_slots(now, days)
-    return slots.slot_metrics(*(in_slots(log, starts) for log in read_logs(spark, data_dir)))
+    return in_slots(log.read(spark, data_dir, Period.ending(starts[0].date(), len(starts))), starts)
+
+
+def _comparable_metrics(spark: SparkSession, data_dir: str, now: datetime, days: int) -> DataFrame:
+    logs = (_comparable_rows(log, spark, data_dir, now, days) for log in (FEED, MESSAGES))
+    return slots.slot_metrics(*logs)
 
 
 def _grades(

@@ -122,9 +122,9 @@ def mann_whitney_all_arms(
 ) -> DataFrame:
     """The rank test between every two groups, with the exact chance that a's user beats b's."""
     rates = user_ctr(spark, data_dir, period=period).where(F.isnotnull("ctr"))
-    values = materialize(rates.select("exp_group", F.col("ctr").alias("value")))
-    samples = comparisons.against_other_groups(values)
-    tests = significance.mann_whitney_test(samples, ["group_a", "group_b"])
+    counts = materialize(rates.groupBy("exp_group", F.col("ctr").alias("value")).count())
+    samples = comparisons.against_other_groups(counts)
+    tests = significance.mann_whitney_test(samples, ["group_a", "group_b"], "count")
     return tests.withColumnsRenamed({"n_test": "n_a", "n_control": "n_b"})
 
 

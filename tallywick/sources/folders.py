@@ -20,9 +20,10 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+        self._to_location = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._location = self._hadoop.Path(self.path)
+        self._location = self._to_location(self.path)
         self._files = self._location.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> Folder:
@@ -37,12 +38,15 @@ class Folder:
         mine, theirs = (each._files.makeQualified(each._location) for each in (self, other))
         return mine.equals(theirs)
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The names of the entries that Spark's readers see; none if the folder is absent."""
         if not self._files.exists(self._location):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return [name for name in names if not name.startswith(("_", "."))]
+            return
+        entries = self._files.listStatusIterator(self._location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
@@ -63,7 +67,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small file so that readers see the old content or the new, never a part."""
+        """Write a small file in such a way that no reader sees only a part of it."""
         with self.staging() as staged:
             stream = self._files.create(staged._entry(name))
             try:
@@ -73,7 +77,7 @@ class Folder:
             self.take(staged, name, name)
 
     def take(self, staged: Folder, staged_name: str, name: str) -> None:
-        """Move a staged file here in one step, in place of any earlier version."""
+        """Move a staged file here, in place of any earlier version."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -90,7 +94,7 @@ class Folder:
             self._files.delete(staged._location, True)
 
     def _entry(self, name: str):
-        return self._hadoop.Path(self.path_of(name))
+        return self._to_location(self.path_of(name))
 
 
 def output_folder(spark: SparkSession, path: str | None, job: str) -> Folder:

@@ -31,10 +31,15 @@ class Input:
     def read(self, spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
         """Read the table, refusing it if its columns or types are not the declared ones.
 
-        A log can be cut to a ``period``. It may be stored divided by ``day``; that column is kept,
-        so that time filters skip whole folders.
+        A log can be cut to a ``period``. If it is stored divided by ``day``, the files of other
+        days are not even listed. That column is kept, so that further time filters skip folders too.
         """
-        rows = spark.read.parquet(f"{data_dir}/{self.file_name}")
+        folder = Folder(spark, f"{data_dir}/{self.file_name}")
+        days = [f"day={day}" for day in period.days()] if period else []
+        if paths := [folder.path_of(day) for day in days if folder.has(day)]:
+            rows = spark.read.option("basePath", folder.path).parquet(*paths)
+        else:
+            rows = spark.read.parquet(folder.path)
         fields = [field for field in rows.schema if field.simpleString() != "day:date"]
         schemas.require_schema(T.StructType(fields), self.schema, self.name)
         return rows if period is None else within(rows, period)
@@ -47,7 +52,7 @@ class Input:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         folder = Folder(spark, data_dir)
-        if (folder / self.file_name).names():
+        if any((folder / self.file_name).names()):
             self.read(spark, data_dir)
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         entry = f"{{{self.file_name}}}" if folder.has_file(self.file_name) else self.file_name

@@ -34,7 +34,7 @@ class _TypedTable:
         recorded = folder.read_text(_SCHEMA_FILE)
         if recorded is not None:
             require_schema(T.StructType.fromJson(json.loads(recorded)), schema, folder.path)
-        elif folder.names():
+        elif any(folder.names()):
             raise FileExistsError(f"{folder.path} holds other data, so no table is created there.")
         else:
             folder.write_text(_SCHEMA_FILE, schema.json())
@@ -165,33 +165,40 @@ class Ledger(DayTable):
 class UpsertTable(_TypedTable):
     """A table into which each named batch is merged exactly once.
 
-    A merge writes to the spare one of two copies, and takes effect when the list of merged
-    batches is swapped for a longer one. A stop at any earlier point leaves the table as it was.
+    It has two copies, each with the list of the batches it holds; the longer list marks the present
+    one. A merge overwrites the other and writes its list last, so a stop changes nothing.
     """
 
     def batches(self) -> list[str]:
         """The names of the batches merged so far."""
-        return json.loads(self.folder.read_text(_BATCHES_FILE) or "[]")
+        present, _ = self._copies()
+        return _batches_in(present)
 
     def read(self) -> DataFrame:
         """The present rows. They stay readable until the second merge from now begins."""
-        merged = len(self.batches())
-        if not merged:
+        present, _ = self._copies()
+        if not present.has(_BATCHES_FILE):
             return self._no_rows()
-        return self.folder.spark.read.schema(self.schema).parquet(self._copy_after(merged))
+        return self.folder.spark.read.schema(self.schema).parquet(present.path)
 
     def upsert(self, batch: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
         """Store ``merge`` of the stored and the new rows; return whether the batch was new."""
-        merged = self.batches()
+        present, spare = self._copies()
+        merged = _batches_in(present)
         if batch in merged:
             return False
         result = self._fitted(merge(self.read().unionByName(self._fitted(rows))))
-        result.write.mode("overwrite").parquet(self._copy_after(len(merged) + 1))
-        self.folder.write_text(_BATCHES_FILE, json.dumps([*merged, batch]))
+        result.write.mode("overwrite").parquet(spare.path)
+        spare.write_text(_BATCHES_FILE, json.dumps([*merged, batch]))
         return True
 
-    def _copy_after(self, merges: int) -> str:
-        return self.folder.path_of(f"copy-{merges % 2}")
+    def _copies(self) -> list[Folder]:
+        copies = self.folder / "copy-a", self.folder / "copy-b"
+        return sorted(copies, key=lambda copy: len(_batches_in(copy)), reverse=True)
+
+
+def _batches_in(copy: Folder) -> list[str]:
+    return json.loads(copy.read_text(_BATCHES_FILE) or "[]")
 
 
 def _absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

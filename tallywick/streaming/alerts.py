@@ -166,7 +166,9 @@ class _Scorer:
 
     def score_through(self, last_slot: datetime) -> None:
         """Score the slots of the open days, up to and including ``last_slot``."""
-        days = self._open_days()
+        # A later day can be in the history if the logs were taken to have ended, and then went on.
+        written = self.history.days()
+        days = [day for day in self._open_days() if day <= last_slot.date() or day in written]
         is_due = F.col("metric").isin(*METRICS) & (F.col("slot") <= clock_time(last_slot))
         values = add_up(self._ledger.read(days).where(is_due), [*_SLOT_KEY, "metric"], ["gain"])
         self.history.replace_days(values.withColumnRenamed("gain", "value"), days)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallywick.execution import parallelism
 from tallywick.sources.folders import Folder
@@ -25,6 +27,9 @@ STREAM_SETTINGS = {
 
 Step = Callable[[DataFrame], DataFrame]
 
+_CHECK_SECONDS = 60
+
+logger = logging.getLogger(__name__)
 _starting = Lock()
 
 
@@ -41,7 +46,9 @@ def run_stream(
     with _stream_settings(rows.sparkSession):
         query = writer.option("checkpointLocation", folder.path_of("checkpoint")).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_CHECK_SECONDS):
+            _warn_of_dropped_rows(query)
+        _warn_of_dropped_rows(query)
     finally:
         query.stop()
 
@@ -73,6 +80,17 @@ def keep_current(
     return results.read()
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    """Watermarks here drop nothing while files come in order, so any drop is worth a warning."""
+    batches = [
+        progress.batchId
+        for progress in query.recentProgress
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    ]
+    if batches:
+        logger.warning("Files came out of order: batches %s lost rows of closed periods.", batches)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""

@@ -124,6 +124,7 @@ def test_an_upsert_takes_effect_once_or_not_at_all(folder, counts):
     with pytest.raises(Exception, match="stopped"):
         table.upsert("d", counts((MONDAY, 10)), lambda rows: failing(add_up(rows)))
     assert_rows(table.read(), [(MONDAY, 3)])
+    assert table.batches() == ["a", "b", "c"]
     assert UpsertTable(folder, COUNTS).upsert("d", counts((MONDAY, 10)), add_up)
     assert_rows(table.read(), [(MONDAY, 13)])
 

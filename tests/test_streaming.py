@@ -88,6 +88,13 @@ def test_neither_a_fast_clock_nor_a_lagging_log_loses_rows(spark, tmp_path):
     assert_rows(slots.select("slot", "n_users", "n_views", "n_senders", "n_receivers"), expected)
 
 
+def test_files_out_of_order_are_reported(spark, tmp_path, caplog):
+    for day in "20", "21", "01":
+        deliver(tmp_path, FEED, [event(f"2024-01-{day} 10:00")])
+    daily.stream_top_posts(spark, str(tmp_path), close_after_days=1, files_per_batch=1)
+    assert "out of order: batches [2]" in caplog.text
+
+
 def test_only_open_slots_are_kept_in_state(spark, tmp_path):
     data = tmp_path / "in"
     for time in "10:01", "12:01", "12:16", "12:17":
