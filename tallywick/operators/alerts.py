@@ -26,6 +26,7 @@ from tallywick.functions.text import fill_template, percent_text
 from tallywick.functions.times import clock_time, hour_minute, minute_of_day
 from tallywick.operators.shaping import with_blank_rows
 from tallywick.operators.slots import METRICS
+from tallywick.periods import SLOT_MINUTES
 
 # What the person on call is told, by level. Braces name columns.
 ALERT_TEXTS = {
@@ -106,6 +107,27 @@ def chart_series(history: DataFrame, graded: DataFrame) -> DataFrame:
     )
 
 
+def incidents(graded: DataFrame) -> DataFrame:
+    """Each unbroken run of slots in which a metric surged, or in which it dropped.
+
+    ``diff`` is the run's total over the total of its means, less 1.
+    """
+    run = F.session_window("slot", f"{SLOT_MINUTES} minutes").alias("run")
+    return (
+        graded.where("is_chart")
+        .groupBy("metric", "level", run)
+        .agg(F.count("*").alias("n_slots"), (F.sum("value") / F.sum("mean") - 1).alias("diff"))
+        .select(
+            "metric",
+            "level",
+            F.col("run.start").alias("started_at"),
+            F.col("run.end").alias("ended_at"),
+            "n_slots",
+            "diff",
+        )
+    )
+
+
 def outages(history: DataFrame, days: int, sigmas: float) -> DataFrame:
     """The rows of a gapless history that fall ``sigmas`` below the days before, with null as zero.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,27 @@ def scorecard(
     )
 
 
+def detectable_lifts(units: DataFrame, samples: DataFrame, alpha: float, power: float) -> DataFrame:
+    """The smallest relative rise in likes that Welch's test finds with probability ``power``.
+
+    ``samples`` are the ``metric_variants`` of untreated ``units``. A rise moves a rate in
+    proportion to the rate, and linearized likes in proportion to the likes. Smoothed rates are left
+    out: they share their group's total, so their spread understates their error.
+    """
+    variants = ("raw", "linearized", "bucketed")
+    chosen = with_blank_rows(samples.where(F.col("variant").isin(*variants)), variant=variants)
+    likes = units.where("is_test").agg(F.avg("likes").alias("mean_likes"))
+    scale = F.expr("if(variant = 'linearized', mean_likes, mean_test)")
+    error = F.sqrt(F.try_divide("var_test", "n_test") + F.try_divide("var_control", "n_control"))
+    errors_needed = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    return attach(welch_test(chosen, ["variant"]), likes).select(
+        "variant",
+        *SIZES,
+        error.alias("standard_error"),
+        F.try_divide(errors_needed * error, scale).alias("detectable_lift"),
+    )
+
+
 def raw_and_smoothed(units: DataFrame, strength: float) -> DataFrame:
     """Samples of the ``raw`` and the ``smoothed`` variant, for materialized units on sides."""
     unit = ["user_id", "exp_group", "is_test"]

@@ -66,6 +66,16 @@ def replicate_differences(
     return attach(attach(differences, observed), differences.agg(share))
 
 
+def percentile_interval(differences: DataFrame, alpha: float) -> DataFrame:
+    """One row: the range of ``replicate_differences``, less ``alpha / 2`` at either end."""
+    return differences.agg(
+        F.count("diff").alias("n_replicates"),
+        F.max("observed_diff").alias("observed_diff"),
+        F.percentile("diff", alpha / 2).alias("lower"),
+        F.percentile("diff", 1 - alpha / 2).alias("upper"),
+    ).withColumn("significant", (F.col("lower") > 0) | (F.col("upper") < 0))
+
+
 class Populations:
     """The non-null values of a test and a control side, numbered so that they can be drawn from.
 

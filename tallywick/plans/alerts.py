@@ -144,6 +144,15 @@ def alert_backtest(
     return graded.select("slot", *_SCORE)
 
 
+def alert_incidents(
+    spark: SparkSession, data_dir: str, *, days: int = BASELINE_DAYS, major: float = MAJOR_SIGMAS
+) -> DataFrame:
+    """Major alerts in adjacent quarter hours joined into incidents, to tell outages from blips."""
+    history = slots.slot_history(*read_logs(spark, data_dir))
+    scored = alerts.with_trailing_baseline(history, days)
+    return alerts.incidents(alerts.grade(scored, Bands(major, major)))
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

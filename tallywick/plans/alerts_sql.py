@@ -108,6 +108,13 @@ SLOT_METRIC_HISTORY = f"""
 
 ALERT_BACKTEST = backtest("ts IS NOT NULL")
 
+ALERT_INCIDENTS = f"""
+    SELECT metric, level, min(slot) AS started_at, max(slot) + INTERVAL 15 MINUTE AS ended_at,
+           count(*) AS n_slots, sum(value) / sum(mean) - 1 AS diff
+    FROM (SELECT *, row_number() OVER (PARTITION BY metric, level ORDER BY slot) AS place
+          FROM ({ALERT_BACKTEST}) WHERE level IN ('surge', 'drop'))
+    GROUP BY metric, level, slot - to_minutes(15 * place)"""
+
 ALERT_THRESHOLD_SWEEP = f"""
     WITH history AS ({SLOT_METRIC_HISTORY}),
     covered AS (

@@ -24,6 +24,7 @@ from tallywick.plans.defaults import (
     EXPERIMENT_WEEK,
     RANDOM_PAIRS,
     SEED,
+    SIGNIFICANCE,
     SMOOTHING_STRENGTH,
     TEST_GROUP,
     TESTED_PAIRS,
@@ -204,6 +205,23 @@ def messenger_guardrail_test(
     return experiments.messenger_effect(enrolled, messages)
 
 
+def minimum_detectable_effect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = UNTREATED_WEEK,
+    test_group: int = TEST_GROUP,
+    control_group: int = CONTROL_GROUP,
+    alpha: float = SIGNIFICANCE,
+    power: float = 0.8,
+) -> DataFrame:
+    """Before launch: how large a change two groups can reveal, judged on an untreated period."""
+    rates = user_ctr(spark, data_dir, period=period)
+    units = materialize(comparisons.on_sides(rates, test_group, control_group))
+    samples = experiments.metric_variants(units, [], F.lit(BUCKET_SALT), BUCKETS, strength=0)
+    return experiments.detectable_lifts(units, samples, alpha, power)
+
+
 def experiment_scorecard(
     spark: SparkSession,
     data_dir: str,

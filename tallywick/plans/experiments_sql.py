@@ -155,3 +155,26 @@ EXPERIMENT_SPLIT_AUDIT = f"""
                  (n_test - n_control) / nullif(sqrt(n_test + n_control - 2 * n_both), 0) AS z
           FROM experiments LEFT JOIN ({LISTED_UNITS}) USING (experiment_id)
           GROUP BY experiment_id)"""
+
+# The normal quantiles at 97.5% and 80%.
+_ERRORS_NEEDED = 1.959963984540054 + 0.8416212335729143
+
+MINIMUM_DETECTABLE_EFFECT = f"""
+    WITH units AS (
+        SELECT user_id, exp_group = 2 AS is_test, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr
+        FROM feed_actions WHERE {UNTREATED_WEEK} AND exp_group IN (1, 2) AND user_id IS NOT NULL
+        GROUP BY ALL),
+    samples AS (
+        SELECT 'raw' AS variant, is_test, ctr AS value, ctr AS scale FROM units
+        UNION ALL
+        SELECT 'linearized', is_test,
+               likes - views * (SELECT {POOLED_CTR} FROM units WHERE NOT is_test), likes FROM units
+        UNION ALL
+        SELECT 'bucketed', is_test, {POOLED_CTR}, {POOLED_CTR}
+        FROM units GROUP BY is_test, {bucket("'exp_mess_1'", 100)}
+        UNION ALL SELECT unnest(['raw', 'linearized', 'bucketed']), NULL, NULL, NULL)
+    SELECT variant, n_test, n_control, sqrt(error_test + error_control) AS standard_error,
+           {_ERRORS_NEEDED} * standard_error / nullif(scale, 0) AS detectable_lift
+    FROM ({welch("samples", "variant")})
+    JOIN (SELECT variant, avg(scale) FILTER (is_test) AS scale FROM samples GROUP BY variant)
+    USING (variant)"""

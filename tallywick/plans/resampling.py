@@ -148,6 +148,30 @@ def bootstrap_difference(
     return resampling.replicate_differences(counts, resampled, *groups, replicates)
 
 
+def bootstrap_interval(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    test_group: int = TEST_GROUP,
+    control_group: int = CONTROL_GROUP,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    alpha: float = SIGNIFICANCE,
+    seed: int = SEED,
+) -> DataFrame:
+    """A confidence interval for the change in overall rate: how large the effect may really be."""
+    differences = bootstrap_difference(
+        spark,
+        data_dir,
+        period=period,
+        test_group=test_group,
+        control_group=control_group,
+        replicates=replicates,
+        seed=seed,
+    )
+    return resampling.percentile_interval(differences, alpha)
+
+
 def bootstrap_weight_totals(
     spark: SparkSession,
     data_dir: str,

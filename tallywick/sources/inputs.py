@@ -32,7 +32,7 @@ class Input:
         """Read the table, refusing it if its columns or types are not the declared ones.
 
         A log can be cut to a ``period``. If it is stored divided by ``day``, the files of other
-        days are not even listed. That column is kept, so that further time filters skip folders too.
+        days are not even listed. That column is kept, so that later time filters skip folders too.
         """
         folder = Folder(spark, f"{data_dir}/{self.file_name}")
         days = [f"day={day}" for day in period.days()] if period else []

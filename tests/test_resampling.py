@@ -44,6 +44,11 @@ def test_the_bootstrap_matches_a_dense_weight_matrix(spark, awkward_dir):
     assert largest_gap(differences["diff"], rates[2] - rates[1]) < 0.03
     assert set(differences.share_at_most_zero) == {(differences["diff"] <= 0).mean()}
 
+    interval = resampling.bootstrap_interval(spark, awkward_dir, alpha=0.1).first()
+    lower, upper = np.quantile(differences["diff"], [0.05, 0.95])
+    assert (interval.lower, interval.upper) == pytest.approx((lower, upper))
+    assert interval.significant == (lower * upper > 0)
+
 
 def test_weight_totals_are_those_of_the_bootstrap(spark, sample_dir):
     totals = resampling.bootstrap_weight_totals(spark, sample_dir)
@@ -133,6 +138,7 @@ def test_resampling_without_users(spark, empty_dir):
     assert resampling.aa_resample_pvalues(spark, empty_dir).count() == 0
     assert resampling.poisson_bootstrap(spark, empty_dir).count() == 0
     assert_rows(resampling.superiority_probability(spark, empty_dir), [(0, 0, 0, 0, None)])
+    assert_rows(resampling.bootstrap_interval(spark, empty_dir), [(0, None, None, None, None)])
     blanks = [(replicate, *[None] * 5) for replicate in range(3)]
     assert_rows(resampling.bootstrap_difference(spark, empty_dir, replicates=3), blanks)
     untested = [(variant, 0, 0, None, None, 0, 0, None) for variant in ("raw", "smoothed")]
