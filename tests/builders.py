@@ -58,12 +58,16 @@ def frame(spark: SparkSession, schema: T.StructType | str, rows: list) -> DataFr
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write every input table as a single file, empty unless rows are given."""
+def write_tables(folder: Path, by_day: bool = False, **tables: list[dict]) -> str:
+    """Write every input table, empty unless rows are given. Logs can be divided ``by_day``."""
     folder.mkdir(exist_ok=True)
     for table in INPUTS:
         rows = _arrow_table(table.schema, tables.get(table.name, []))
-        pq.write_table(rows, folder / table.file_name)
+        if by_day and "ts" in rows.column_names:
+            dated = rows.append_column("day", rows["ts"].cast(pa.date32()))
+            pq.write_to_dataset(dated, folder / table.file_name, ["day"])
+        else:
+            pq.write_table(rows, folder / table.file_name)
     return str(folder)
 
 

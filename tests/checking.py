@@ -36,8 +36,8 @@ def run_sql(sql: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
     for table in INPUTS:
         path = Path(data_dir, table.file_name)
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table.name)
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files), hive_partitioning=False).create_view(table.name)
     return connection.sql(sql)
 
 

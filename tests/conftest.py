@@ -74,6 +74,13 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory) -> str:
+    """Awkward tables with so few rows that many groups are empty, and with logs divided by day."""
+    tables = awkward_tables(seed=3, size=60)
+    return write_tables(tmp_path_factory.mktemp("sparse"), by_day=True, **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Logs without a row, beside a list of experiments."""

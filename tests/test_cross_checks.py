@@ -9,13 +9,14 @@ from tests.checking import JOBS, assert_matches_sql, assert_scalable, sql_of
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, sparse_dir, empty_dir, name):
     def check(data_dir):
         result = JOBS[name](spark, data_dir)
         assert_scalable(result)
         assert_matches_sql(result, sql_of(name), data_dir)
 
-    concurrently(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
+    folders = sample_dir, awkward_dir, sparse_dir, empty_dir
+    concurrently(spark, [partial(check, folder) for folder in folders])
 
 
 @pytest.mark.parametrize(
