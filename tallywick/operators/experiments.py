@@ -38,7 +38,7 @@ from tallywick.operators.units import (
     with_linearized_likes,
     with_smoothed_ctr,
 )
-from tallywick.periods import Period, on_days, with_day
+from tallywick.periods import Period, before_and_during, with_day
 
 VARIANTS = ("raw", "smoothed", "linearized", "bucketed")
 
@@ -254,7 +254,7 @@ def _with_earlier_ctr(
 
     group = F.col("exp_group")
     return (
-        with_day(identified(on_days(feed, [*pre_period.days(), *period.days()])))
+        identified(before_and_during(feed, pre_period, period))
         .groupBy("user_id")
         .agg(
             rate(pre_period, F.lit(True)).alias("earlier"),

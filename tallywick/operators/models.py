@@ -21,7 +21,7 @@ from tallywick.functions.actions import pooled_ctr, smoothed_ctr
 from tallywick.functions.labels import age_band, ctr_cohort
 from tallywick.operators.significance import MEANS, SIZES, WELCH_FIGURES, welch_test
 from tallywick.operators.units import PROFILE_COLUMNS, user_rates
-from tallywick.periods import Period, on_days, with_day
+from tallywick.periods import Period, before_and_during
 
 # Hashing keeps a model's size fixed however many spellings of an attribute the log holds.
 HASHED_FEATURES = 512
@@ -72,9 +72,7 @@ def experiment_histories(
     they viewed most with later. ``is_test`` and ``ctr`` are null unless the user was in exactly
     one of the two groups during ``period``.
     """
-    if pre_period.last >= period.first:
-        raise ValueError(f"The earlier period {pre_period} must end before {period} starts.")
-    rows = with_day(on_days(feed, [*pre_period.days(), *period.days()]))
+    rows = before_and_during(feed, pre_period, period)
     earlier, group = F.col("earlier"), F.col("exp_group")
     is_earlier = (F.col("day") < period.first).alias("earlier")
     took_part = ~earlier & group.isin(test_group, control_group)

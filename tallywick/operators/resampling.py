@@ -102,7 +102,7 @@ class Populations:
         draws = spark.range(0, possible, numPartitions=parallelism(spark)).select(
             F.col("id").alias("iteration"), F.xxhash64(F.lit(seed), "id").alias("iteration_hash")
         )
-        draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(size), F.lit(1))))
         for side, is_test, n in (("test", True, self.n_test), ("control", False, self.n_control)):
             values = self._numbered.where(F.col("is_test") == is_test)
             values = values.select(F.col("units_before").alias("place"), F.col("value").alias(side))

@@ -73,6 +73,13 @@ def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
     return within(log, Period(min(days), max(days))).where(day.isin(*days))
 
 
+def before_and_during(log: DataFrame, pre_period: Period, period: Period) -> DataFrame:
+    """The rows of an experiment's ``period`` and of one before it, with their ``day``."""
+    if pre_period.last >= period.first:
+        raise ValueError(f"The earlier period {pre_period} must end before {period} starts.")
+    return with_day(on_days(log, [*pre_period.days(), *period.days()]))
+
+
 def in_slots(log: DataFrame, starts: Collection[datetime]) -> DataFrame:
     """Rows whose ``ts`` lies in one of the quarter hours that begin at ``starts``."""
     ranges = [_time_range(start, start + SLOT - timedelta.resolution) for start in starts]

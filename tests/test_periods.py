@@ -4,7 +4,15 @@ from datetime import date
 
 import pytest
 
-from tallywick.periods import Period, in_slots, last_complete_slot, on_days, with_slot, within
+from tallywick.periods import (
+    Period,
+    before_and_during,
+    in_slots,
+    last_complete_slot,
+    on_days,
+    with_slot,
+    within,
+)
 from tests.builders import at, frame
 
 
@@ -51,6 +59,12 @@ def test_days_need_not_be_adjacent(spark):
     assert on_days(log, set()).count() == 0
 
 
+def test_an_earlier_period_cannot_reach_into_the_experiment(spark):
+    weeks = Period.parse("2024-01-08..2024-01-15"), Period.parse("2024-01-15..2024-01-21")
+    with pytest.raises(ValueError, match="must end before"):
+        before_and_during(log_of(spark), *weeks)
+
+
 def test_a_slot_holds_its_start_but_not_its_end(spark):
     inside = ["2024-01-29 12:00:00", "2024-01-30 12:14:59.999999"]
     log = log_of(spark, "2024-01-28 12:00", *inside, "2024-01-30 12:15", "2024-01-31 12:00")
