@@ -18,7 +18,7 @@ from tallywick.operators import alerts
 from tallywick.operators.audience import both_logs
 from tallywick.operators.shaping import add_up
 from tallywick.operators.sketches import user_sketch
-from tallywick.operators.slots import METRICS
+from tallywick.operators.slots import FEED_METRICS, MESSAGE_METRICS, METRICS
 from tallywick.operators.tallies import feed_tally, message_tally, metric_totals
 from tallywick.periods import SLOT, Period, with_slot
 from tallywick.plans.defaults import BASELINE_DAYS, GRACE_MINUTES, MAJOR_SIGMAS, MINOR_SIGMAS
@@ -33,10 +33,10 @@ ALARMS = columns(*SLOT_HISTORY, mean=DOUBLE, std=DOUBLE, level=TEXT)
 
 _SLOT_KEY = ("day", "slot")
 
-# Two more metrics, which count the rows that show how far each log has come.
-_PROGRESS = ("feed_progress", "message_progress")
+# Each log has one more metric, which counts the rows that show how far it has come.
+_METRICS_BY_PROGRESS = {"feed_progress": FEED_METRICS, "message_progress": MESSAGE_METRICS}
 
-_FINISHED_FILE = "_finished_through"
+_FINISHED_FILE = "_finished_slots"
 
 
 def stream_slot_metrics(
@@ -72,8 +72,9 @@ def stream_sigma_alerts(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score each quarter hour as soon as both logs are past its grace period; return the alarms.
+    """Score each quarter hour once its grace period is over, and return the recorded alarms.
 
+    A log's metrics wait for that log alone, so a stalled messenger does not hold up feed alerts.
     When the job has caught up and ``logs_ended`` is true, it scores the open slots as well. Pass
     false when running it in instalments, so that no alarm is recorded before its slot is complete.
     """
@@ -89,7 +90,7 @@ def stream_sigma_alerts(
 
     run_stream(sightings, folder, on_batch, every)
     if logs_ended and every is None:
-        scorer.score_through(datetime.max)
+        scorer.score_all_slots()
     return scorer.alarms.read().drop("day")
 
 
@@ -154,22 +155,28 @@ class _Scorer:
         self._bands = bands
 
     def score_finished_slots(self) -> None:
-        """Score the slots whose grace period both logs have passed."""
+        """Score each log's metrics in the slots whose grace period that log has passed."""
         proofs = self._ledger.read(self._open_days()).where("gain > 0")
-        latest = [F.max(F.when(F.col("metric") == name, F.col("slot"))) for name in _PROGRESS]
-        reached = proofs.agg(*latest).first()
-        if all(reached):
-            finished = min(reached) - SLOT - self._grace
-            if finished > self._finished_through():
-                self.score_through(finished)
-                self._folder.write_text(_FINISHED_FILE, finished.isoformat())
-
-    def score_through(self, last_slot: datetime) -> None:
-        """Score the slots of the open days, up to and including ``last_slot``."""
+        latest = dict(proofs.groupBy("metric").agg(F.max("slot")).collect())
+        finished = [
+            latest[progress] - SLOT - self._grace if progress in latest else datetime.min
+            for progress in _METRICS_BY_PROGRESS
+        ]
+        if finished != self._finished_slots():
+            self._score_through(finished)
+            self._folder.write_text(_FINISHED_FILE, " ".join(map(datetime.isoformat, finished)))
+
+    def score_all_slots(self) -> None:
+        """Score the open slots too, without taking them for finished."""
+        self._score_through([datetime.max] * len(_METRICS_BY_PROGRESS))
+
+    def _score_through(self, last_slots: list[datetime]) -> None:
         # A later day can be in the history if the logs were taken to have ended, and then went on.
-        written = self.history.days()
-        days = [day for day in self._open_days() if day <= last_slot.date() or day in written]
-        is_due = F.col("metric").isin(*METRICS) & (F.col("slot") <= clock_time(last_slot))
+        last_day, written = max(last_slots).date(), self.history.days()
+        days = [day for day in self._open_days() if day <= last_day or day in written]
+        is_due = F.lit(False)
+        for metrics, last_slot in zip(_METRICS_BY_PROGRESS.values(), last_slots):
+            is_due |= F.col("metric").isin(*metrics) & (F.col("slot") <= clock_time(last_slot))
         values = add_up(self._ledger.read(days).where(is_due), [*_SLOT_KEY, "metric"], ["gain"])
         self.history.replace_days(values.withColumnRenamed("gain", "value"), days)
 
@@ -178,10 +185,11 @@ class _Scorer:
         raised = alerts.grade(scored.where(F.col("day").isin(days)), self._bands).where("is_alarm")
         self.alarms.replace_days(raised.select(*ALARMS.names), days)
 
-    def _finished_through(self) -> datetime:
-        noted = self._folder.read_text(_FINISHED_FILE)
-        return datetime.fromisoformat(noted) if noted else datetime.min
+    def _finished_slots(self) -> list[datetime]:
+        """The last slot of each log that has been scored as finished."""
+        noted = self._folder.read_text(_FINISHED_FILE) or ""
+        return list(map(datetime.fromisoformat, noted.split()))
 
     def _open_days(self) -> list[date]:
-        first = self._finished_through().date()
+        first = min(self._finished_slots(), default=datetime.min).date()
         return sorted(day for day in self._ledger.days() if day >= first)

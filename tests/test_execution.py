@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallywick.execution import attach, broadcast_if_small, concurrently, shared_folder
+from tallywick.execution import attach, broadcast_if_small, concurrently, materialize, shared_folder
 from tallywick.plans import alerts, ingest, kpis, metrics
 from tallywick.sources.folders import output_folder
 from tests.builders import frame
@@ -24,6 +24,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_materialized_rows_need_neither_their_source_nor_a_cache(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path), mode="append")
+    kept = materialize(spark.read.parquet(str(tmp_path)))
+    for path in tmp_path.glob("*.parquet"):
+        path.unlink()
+    assert not kept.is_cached
+    assert kept.agg(F.sum("id")).first()[0] == 4950
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
 def test_only_what_measures_small_is_broadcast(spark, many_partitions, length, is_broadcast):
     side = frame(spark, "id bigint, text string", [(1, "x" * length), (2, None)])

@@ -123,7 +123,8 @@ def test_closed_days_leave_the_state_but_stay_in_the_results(spark, tmp_path, na
     assert_rows(state_of(spark, out).selectExpr("day(day)").distinct(), [(9,)])
 
 
-def test_an_alarm_waits_until_both_logs_have_passed_its_slot(spark, tmp_path):
+@pytest.mark.parametrize("last_message", ["2024-01-01 09:00", "2024-01-03 13:01"])
+def test_an_alarm_waits_for_its_own_log_and_no_other(spark, tmp_path, last_message):
     data = tmp_path / "in"
 
     def alarms_after(feed, messages):
@@ -134,7 +135,7 @@ def test_an_alarm_waits_until_both_logs_have_passed_its_slot(spark, tmp_path):
 
     usual = [event("2024-01-01 12:01"), event("2024-01-02 12:01")] * 2
     begun = [*usual, event("2024-01-03 12:01")]
-    assert_rows(alarms_after(begun, [message("2024-01-03 13:01")]), [])
+    assert_rows(alarms_after(begun, [message(last_message)]), [])
     finished = [event("2024-01-03 12:14", loaded_at="2024-01-03 12:30")] * 8
     assert_rows(alarms_after([*finished, event("2024-01-03 12:31")], []), [(9, "surge")])
     assert_rows(alarms_after([event("2024-01-03 14:01")], []), [(9, "surge")])
