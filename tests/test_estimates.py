@@ -7,19 +7,8 @@ from pyspark.sql import functions as F
 
 from tallywick.operators import audience, sketches, summaries
 from tallywick.periods import Period
-from tallywick.plans import estimates, kpis_sql, metrics
-from tests.checking import assert_matches_sql, assert_rows, run_sql
-
-EXACT_ACTIVE_USERS = """
-    WITH active AS (
-        SELECT ts::DATE AS day, coalesce(country, 'unknown') AS country, user_id
-        FROM feed_actions WHERE ts IS NOT NULL AND user_id IS NOT NULL)
-    SELECT d.day, d.country, count(*) FILTER (a.day = d.day) AS n_rows,
-           count(DISTINCT user_id) FILTER (a.day = d.day) AS users_1d,
-           count(DISTINCT user_id) AS users_7d
-    FROM (SELECT DISTINCT day, country FROM active) d
-    JOIN active a ON a.country = d.country AND a.day BETWEEN d.day - 6 AND d.day
-    GROUP BY d.day, d.country"""
+from tallywick.plans import estimates, estimates_sql, metrics
+from tests.checking import assert_matches_sql
 
 
 def crowd(spark, first_user, last_user):
@@ -30,9 +19,9 @@ def crowd(spark, first_user, last_user):
 
 def test_small_audiences_are_counted_exactly(spark, awkward_dir):
     users = estimates.approx_active_users(spark, awkward_dir)
-    assert_matches_sql(users, EXACT_ACTIVE_USERS, awkward_dir)
+    assert_matches_sql(users, estimates_sql.EXACT_ACTIVE_USERS, awkward_dir)
     overlap = estimates.approx_audience_overlap(spark, awkward_dir)
-    assert_matches_sql(overlap, kpis_sql.overlap("true"), awkward_dir)
+    assert_matches_sql(overlap, estimates_sql.EXACT_AUDIENCE_OVERLAP, awkward_dir)
 
 
 def test_weeks_are_answered_from_the_sketches_of_earlier_runs(spark, awkward_dir, tmp_path):
@@ -40,7 +29,7 @@ def test_weeks_are_answered_from_the_sketches_of_earlier_runs(spark, awkward_dir
         users = estimates.approx_active_users(
             spark, awkward_dir, period=Period.parse(days), out_dir=str(tmp_path)
         )
-    assert_matches_sql(users, EXACT_ACTIVE_USERS, awkward_dir)
+    assert_matches_sql(users, estimates_sql.EXACT_ACTIVE_USERS, awkward_dir)
 
 
 def test_large_audiences_fit_small_sketches(spark):
@@ -92,9 +81,5 @@ def test_heavy_posts_stand_out_from_a_long_tail(spark):
 
 
 def test_few_posts_are_counted_exactly(spark, awkward_dir):
-    exact = """
-        SELECT ts::DATE AS day, post_id, count(*), sum(count(*)) OVER (PARTITION BY day)
-        FROM feed_actions WHERE action = 'view' AND post_id IS NOT NULL AND ts IS NOT NULL
-        GROUP BY day, post_id"""
     found = estimates.approx_top_posts(spark, awkward_dir)
-    assert_rows(found, run_sql(exact, awkward_dir).fetchall())
+    assert_matches_sql(found, estimates_sql.EXACT_POST_VIEWS, awkward_dir)

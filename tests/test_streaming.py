@@ -7,22 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from tallywick.operators.comparisons import in_experiments
 from tallywick.periods import with_day
-from tallywick.plans.shared_sql import SLOT
 from tallywick.sources.folders import Folder
 from tallywick.sources.inputs import EXPERIMENTS, FEED, MESSAGES, stream_logs
 from tallywick.sources.tables import DayTable, SummaryTable, UpsertTable
 from tallywick.streaming import alerts, daily, deduplication, experiments
+from tallywick.streaming.alerts_sql import EXACT_SLOT_USERS
 from tallywick.streaming.runner import STREAM_SETTINGS, run_stream
 from tests.builders import at, awkward_tables, deliver, event, message
 from tests.checking import JOBS, assert_matches_sql, assert_rows, data_files, sql_of, stopping
 
-# So few users share a slot in these tests that their sketches are exact.
-EXACT_SLOT_USERS = f"""
-    SELECT {SLOT} AS slot, service, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
-    FROM (SELECT *, 'feed' AS service FROM feed_actions
-          UNION ALL BY NAME SELECT *, 'messenger' AS service FROM message_actions)
-    WHERE loaded_at <= slot + INTERVAL 30 MINUTE GROUP BY ALL"""
-
 # Where each job is crashed: after a batch has written something, but before it is committed.
 CRASHES = {
     "stream_experiment_monitor": (UpsertTable, "read", 2),
@@ -62,6 +55,7 @@ def test_a_stream_survives_a_crash_and_restarts(spark, tmp_path, name):
     with stopping(*CRASHES.get(name, USUAL_CRASH)):
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run()
+    # So few users share a slot here that even the job which estimates them must be exact.
     assert_matches_sql(run(), sql_of(name) or EXACT_SLOT_USERS, data)
 
 
