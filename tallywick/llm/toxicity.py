@@ -17,15 +17,18 @@ from tallywick.llm.corpus import texts_of, whole_text
 from tallywick.llm.fingerprints import shingle_sets
 from tallywick.llm.lexicon import SEED_LEXICON, Folding, Lexicon, Matcher
 from tallywick.llm.lineage import settle
+from tallywick.operators.shaping import add_up
 
 THRESHOLD = 0.7
 TRAINING_ROWS = 50_000
 LEARNED_TERMS = 20_000
 
-_STEM_LENGTHS = (4, 5, 6)
-_MIN_PRECISION = 0.9
-# Before seeing data: about so many terms are abusive, and this share of texts with one is toxic.
-_EXPECTED_TERMS, _EXPECTED_PRECISION = 100, 0.98
+_SHORTEST_STEM, _LONGEST_STEM = 4, 10
+_MIN_PRECISION = 0.6
+# Before seeing data: about so many terms are abusive, and this share of their uses is toxic.
+_EXPECTED_TERMS, _EXPECTED_PRECISION = 100, 0.9
+# A stem is needless if one longer term accounts for this share of its uses in toxic texts.
+_ACCOUNTED_FOR = 0.8
 _STEPS_PER_DOUBLING = 4
 
 
@@ -53,8 +56,8 @@ def learn_lexicon(
     """Extend ``seed`` with the words and stems that mark toxic documents, and set its density.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are skipped, and of repeated ones
-    the highest counts. At most ``training_rows`` of them, chosen by hash, are used. Without
-    examples of both classes, ``seed`` is returned as it is.
+    the highest counts. At most ``training_rows`` of them, chosen by hash, are used. If they single
+    out no term, as when one class is missing, ``seed`` is returned as it is.
 
     Near copies are thinned to one example first. Otherwise a toxic document with many copies would
     make all its ordinary words look abusive.
@@ -70,9 +73,10 @@ def learn_lexicon(
     labelled = texts_of(docs).join(broadcast_if_small(chosen), "doc_id").select("toxic", "text")
     families = labelled.mapInArrow(_with_family, "toxic int, text string, family long")
     examples = settle(families.groupBy("family", "toxic").agg(F.min("text").alias("text")))
-    if examples.select("toxic").distinct().count() < 2:
+    learned = _telling_terms(examples)
+    if not learned:
         return seed
-    lexicon = replace(seed, weights={**seed.weights, **_telling_terms(examples)})
+    lexicon = replace(seed, weights={**seed.weights, **learned})
     return replace(lexicon, toxic_density=_best_density(examples, lexicon))
 
 
@@ -100,23 +104,22 @@ def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(worded).append_column("family", pa.array(least))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class every word and every stem occurs."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, and in how many toxic ones."""
     folding = Folding()
     for batch in batches:
-        counts = (Counter(), Counter())
+        uses, hits = Counter(), Counter()
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"]):
             words = set(folding.words(text.as_py()))
-            stems = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-            counts[toxic > 0].update(words | stems)
-        for toxic, own in enumerate(counts):
-            yield pa.record_batch(
-                {
-                    "term": pa.array(own.keys(), pa.string()),
-                    "toxic": pa.repeat(toxic, len(own)),
-                    "n": pa.array(own.values(), pa.int64()),
-                }
-            )
+            uses.update(words)
+            hits.update(words if toxic else ())
+        yield pa.record_batch(
+            {
+                "word": pa.array(uses.keys(), pa.string()),
+                "uses": pa.array(uses.values(), pa.int64()),
+                "hits": pa.array((hits[word] for word in uses), pa.int64()),
+            }
+        )
 
 
 def _telling_terms(examples: DataFrame) -> dict[str, float]:
@@ -125,26 +128,51 @@ def _telling_terms(examples: DataFrame) -> dict[str, float]:
     A neutral term falls in toxic texts at the rate of all terms. The more terms there are, the more
     evidence one needs, which keeps out rare words that were in toxic texts by accident.
     """
-    counts = settle(
-        examples.mapInArrow(_count_terms, "term string, toxic long, n long")
-        .groupBy("term")
-        .agg(F.sum(F.col("toxic") * F.col("n")).alias("hits"), F.sum("n").alias("n"))
+    word, uses, hits = F.col("word"), F.col("uses"), F.col("hits")
+    stems = [
+        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
+        for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    ]
+    words = examples.mapInArrow(_count_words, "word string, uses long, hits long")
+    terms = add_up(words, ["word"], ["uses", "hits"]).withColumn(
+        "term", F.explode(F.array_compact(F.array(word, *stems)))
     )
-    n_terms, all_hits, all_uses = counts.agg(F.count("*"), F.sum("hits"), F.sum("n")).first()
-    usual, hits, misses = all_hits / all_uses, F.col("hits"), F.col("n") - F.col("hits")
+    counts = settle(add_up(terms, ["term"], ["uses", "hits"]))
+    n_terms, usual = counts.agg(F.count("*"), F.sum(hits) / F.sum(uses)).first()
+    if usual in (None, 0, 1):
+        return {}
     evidence = (
         hits * math.log(_EXPECTED_PRECISION / usual)
-        + misses * math.log((1 - _EXPECTED_PRECISION) / (1 - usual))
+        + (uses - hits) * math.log((1 - _EXPECTED_PRECISION) / (1 - usual))
         - math.log(max(n_terms / _EXPECTED_TERMS, 100))
     )
-    precision = hits / F.col("n")
-    telling = counts.where((evidence > 0) & (precision >= _MIN_PRECISION))
+    weight = (hits / (uses + 1)) ** 2 / (1 + F.exp(-evidence))
+    telling = counts.where((evidence > 0) & (hits >= _MIN_PRECISION * uses))
     strongest = telling.orderBy(evidence.desc(), "term").limit(LEARNED_TERMS)
-    return dict(strongest.select("term", precision / (1 + F.exp(-evidence))).collect())
+    return _without_overlaps(strongest.select("term", "hits", weight).collect())
+
+
+def _without_overlaps(terms: list[tuple[str, int, float]]) -> dict[str, float]:
+    """Drop the stems that stand for one longer term, then the terms that a stem outweighs."""
+
+    def stems_of(term: str) -> set[str]:
+        return {f"{term[:length]}*" for length in range(_LONGEST_STEM + 1)} - {term}
+
+    hits_of = {term: hits for term, hits, _ in terms}
+    weights = {term: weight for term, _, weight in terms}
+    for term, hits, _ in terms:
+        for stem in stems_of(term) & weights.keys():
+            if hits >= _ACCOUNTED_FOR * hits_of[stem]:
+                del weights[stem]
+    return {
+        term: weight
+        for term, weight in weights.items()
+        if all(weights.get(stem, 0) < weight for stem in stems_of(term))
+    }
 
 
 def _best_density(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The density that misjudges the fewest examples; of equals, the nearest to the lexicon's."""
+    """The density that misjudges the fewest examples. A step from the seed's must save one."""
     step = F.floor(_STEPS_PER_DOUBLING * F.log2(_density(lexicon) / lexicon.toxic_density))
     stepped = examples.select(step.alias("step"), "toxic")
     histogram = stepped.groupBy("step", "toxic").count().collect()
@@ -154,5 +182,5 @@ def _best_density(examples: DataFrame, lexicon: Lexicon) -> float:
         return sum(count for step, toxic, count in matched if (step >= cut) != (toxic > 0))
 
     cuts = range(-8 * _STEPS_PER_DOUBLING, 8 * _STEPS_PER_DOUBLING)
-    best = min(cuts, key=lambda cut: (errors(cut), abs(cut)))
+    best = min(cuts, key=lambda cut: (errors(cut) + abs(cut), errors(cut)))
     return lexicon.toxic_density * 2 ** (best / _STEPS_PER_DOUBLING)
