@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,6 @@ from tallywick.functions.distributions import log_gamma
 from tallywick.operators.ordering import running_totals
 from tallywick.operators.shaping import for_each, single_row, stack
 
-# Up to this many cells (2 MB), a pass over them takes less time than scheduling a job for it.
-LOCAL_CELLS = 100_000
-
 # Closer than this, a rate and a threshold differ only by rounding.
 _TIE = 1e-12
 
@@ -43,25 +40,23 @@ def fit_mixture(
     start_rates: tuple[float, float] = (0.1, 0.3),
     tolerance: float = 1e-8,
     max_steps: int = 1000,
-    local_cells: int = LOCAL_CELLS,
 ) -> DataFrame:
     """A ``low`` and a ``high`` binomial component, fitted by expectation-maximization.
 
     There are no rows if nobody likes anything or everybody likes everything.
     """
     cells = materialize(_binomial(units).groupBy("likes", "views").count())
-    totals = "count(*)", "sum(count)", "sum(count * likes)", "sum(count * views)"
-    n_cells, n_units, likes, views = cells.selectExpr(*totals).first()
+    totals = "sum(count)", "sum(count * likes)", "sum(count * views)"
+    n_units, likes, views = cells.selectExpr(*totals).first()
     components = [Component(0.5, rate) for rate in start_rates]
     if not likes or likes == views:
         return _component_rows(cells, components, 0).limit(0)
 
-    expect = _in_memory(cells) if n_cells <= local_cells else _on_cluster(cells)
     for _ in range(max_steps):
         previous = components
         components = [
             Component(members / n_units, liked / viewed if viewed else old.rate)
-            for old, (members, liked, viewed) in zip(previous, expect(previous))
+            for old, (members, liked, viewed) in zip(previous, _expectations(cells, previous))
         ]
         if np.abs(np.subtract(components, previous)).max() <= tolerance:
             break
@@ -163,37 +158,19 @@ def _binomial(units: DataFrame) -> DataFrame:
     return units.where("views > 0 AND likes <= views")
 
 
-def _shares(cells, components: Sequence[Component], exp: Callable) -> list[tuple]:
-    """Each component's expected users, likes and views per cell, on columns or on arrays."""
-
-    def log(x: float) -> float:
-        return math.log(max(x, sys.float_info.min))
-
-    count, likes, views = cells["count"], cells["likes"], cells["views"]
-    low, high = (
-        likes * log(rate) + (views - likes) * log(1 - rate) + log(weight)
-        for weight, rate in components
-    )
-    members = count / (1 + exp(high - low)), count / (1 + exp(low - high))
-    return [(users, users * likes, users * views) for users in members]
-
-
-def _on_cluster(cells: DataFrame) -> Callable:
-    def expect(components: Sequence[Component]) -> Sequence:
-        shares = _shares(cells, components, F.exp)
-        return cells.agg(*(F.array(*map(F.sum, share)) for share in shares)).first()
-
-    return expect
-
-
-def _in_memory(cells: DataFrame) -> Callable:
-    arrays = dict(zip(cells.columns, np.array(cells.collect()).T))
+def _expectations(cells: DataFrame, components: Sequence[Component]) -> Sequence:
+    """Each component's expected users, likes and views, from one aggregation of the cells."""
 
-    def expect(components: Sequence[Component]) -> Sequence:
-        with np.errstate(over="ignore"):
-            return np.sum(_shares(arrays, components, np.exp), axis=-1).tolist()
+    def logs(component: Component) -> np.ndarray:
+        shares = component.rate, 1 - component.rate, component.weight
+        return np.log(np.maximum(shares, sys.float_info.min))
 
-    return expect
+    low, high = components
+    per_like, per_miss, base = (logs(high) - logs(low)).tolist()
+    log_odds = f"likes * {per_like}D + (views - likes) * {per_miss}D + {base}D"
+    members = (f"count / (1 + exp({sign}({log_odds})))" for sign in "+-")
+    sums = (f"array(sum({part}), sum({part} * likes), sum({part} * views))" for part in members)
+    return cells.selectExpr(*sums).collect()[0]
 
 
 def _component_rows(cells: DataFrame, components: Sequence[Component], n_units: int) -> DataFrame:

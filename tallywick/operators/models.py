@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,9 @@ from tallywick.operators.significance import MEANS, SIZES, WELCH_FIGURES, welch_
 from tallywick.operators.units import PROFILE_COLUMNS, user_rates
 from tallywick.periods import Period, before_and_during
 
-# Hashing keeps a model's size fixed however many spellings of an attribute the log holds.
-HASHED_FEATURES = 512
+# Every value of an attribute that this share of rows has gets a coefficient of its own. That bounds
+# a model's size, however many spellings the log holds, and never merges two effects.
+RAREST_SHARE = 0.001
 
 # Ridge penalties. Both let a category earn half of its apparent effect with some 400 users.
 _LOGISTIC_PENALTY = 100.0
@@ -45,6 +46,7 @@ def predict_cohort(profiles: DataFrame, threshold: float, folds: int) -> DataFra
     rows = materialize(profiles.select("user_id", *PROFILE_COLUMNS, _fold(folds), label))
     # Equal examples are merged, so the optimizer's passes do not grow with the audience.
     examples = materialize(rows.groupBy(*PROFILE_COLUMNS, "fold", "label").count())
+    with_features = _encoder(rows)
 
     def fit(training: DataFrame) -> Scorer:
         size = training.agg(F.sum("count")).first()[0]
@@ -55,8 +57,8 @@ def predict_cohort(profiles: DataFrame, threshold: float, folds: int) -> DataFra
             weightCol="count",
             regParam=_LOGISTIC_PENALTY / size,
             standardization=False,
-        ).fit(_with_features(training))
-        return lambda unseen: model.transform(_with_features(unseen)).withColumn(
+        ).fit(with_features(training))
+        return lambda unseen: model.transform(with_features(unseen)).withColumn(
             "score", vector_to_array(F.col("probability"))[1]
         )
 
@@ -107,15 +109,20 @@ def predict_uplift(histories: DataFrame, strength: float, folds: int) -> DataFra
     2015), so a ridge regression can learn it. Taking the earlier rate off the outcome first
     removes much of its noise.
     """
-    rows = materialize(_with_signed_outcome(materialize(histories), strength, folds))
+    rows = materialize(_model_inputs(materialize(histories), strength, folds))
     # Both are scaled to vary by about 1, so that one penalty suits them.
     behaviour = {"rate": 10 * F.col("earlier_ctr"), "activity": F.log1p("earlier_views")}
+    with_features = _encoder(rows, behaviour)
+    change = F.col("ctr") - F.col("earlier_ctr")
 
     def fit(training: DataFrame) -> Scorer:
-        figures = F.count("*"), F.count_if("is_test"), F.avg("label"), F.stddev_pop("label")
-        size, n_test, mean, spread = training.agg(*figures).first()
+        figures = F.count("*"), F.count_if("is_test"), F.avg(change)
+        size, n_test, usual_change = training.agg(*figures).first()
         if n_test in (0, size):
             return _constant(0.0)
+        signed_share = F.when(F.col("is_test"), n_test / size).otherwise(n_test / size - 1)
+        training = training.withColumn("label", (change - usual_change) / signed_share)
+        mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
         if not spread:
             return _constant(mean)
         # Spark divides the loss by the number of rows, and the penalty by the label's spread.
@@ -124,10 +131,10 @@ def predict_uplift(histories: DataFrame, strength: float, folds: int) -> DataFra
             regParam=_LINEAR_PENALTY * spread / size,
             standardization=False,
             predictionCol="score",
-        ).fit(_with_features(training, behaviour))
-        return lambda unseen: model.transform(_with_features(unseen, behaviour))
+        ).fit(with_features(training))
+        return lambda unseen: model.transform(with_features(unseen))
 
-    scored = _cross_fit(rows.drop("label"), rows.where(F.isnotnull("label")), fit, folds, "uplift")
+    scored = _cross_fit(rows, rows.where(F.isnotnull("ctr")), fit, folds, "uplift")
     return scored.withColumn("recommended", F.col("uplift") > 0)
 
 
@@ -147,10 +154,9 @@ def _fold(folds: int) -> Column:
     return F.pmod("user_id", F.lit(folds)).cast("int").alias("fold")
 
 
-def _with_signed_outcome(histories: DataFrame, strength: float, folds: int) -> DataFrame:
-    """The model's inputs, and as ``label`` the outcome whose expectation is the uplift."""
+def _model_inputs(histories: DataFrame, strength: float, folds: int) -> DataFrame:
     overall = histories.agg(F.zeroifnull(pooled_ctr()).alias("overall_ctr"))
-    users = attach(histories, overall).select(
+    return attach(histories, overall).select(
         "user_id",
         *PROFILE_COLUMNS,
         F.col("views").alias("earlier_views"),
@@ -159,16 +165,10 @@ def _with_signed_outcome(histories: DataFrame, strength: float, folds: int) -> D
         "ctr",
         _fold(folds),
     )
-    is_test, change = F.col("is_test"), F.col("ctr") - F.col("earlier_ctr")
-    tested = users.where(F.isnotnull("ctr")).agg(
-        F.avg(change).alias("usual_change"), F.avg(is_test.cast("int")).alias("test_share")
-    )
-    signed_share = F.when(is_test, F.col("test_share")).otherwise(F.col("test_share") - 1)
-    label = F.try_divide(change - F.col("usual_change"), signed_share)
-    return attach(users, tested).select(*users.columns, label.alias("label"))
 
 
-def _with_features(rows: DataFrame, numbers: Mapping[str, Column] | None = None) -> DataFrame:
+def _encoder(rows: DataFrame, numbers: Mapping[str, Column] | None = None) -> Scorer:
+    """A step that adds ``features``: the age band, ``numbers``, and the values common in ``rows``."""
     band = age_band(F.col("age"))
     derived = {
         "below_25": (band == "25-").cast("int") * _AGE_SCALE,
@@ -176,13 +176,14 @@ def _with_features(rows: DataFrame, numbers: Mapping[str, Column] | None = None)
         **(numbers or {}),
     }
     categories = [name for name in PROFILE_COLUMNS if name != "age"]
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES,
-        inputCols=[*categories, *derived],
-        categoricalCols=categories,
-        outputCol="features",
-    )
-    return hasher.transform(rows.withColumns(derived))
+    values = F.array(*(F.concat_ws("=", F.lit(name), name) for name in categories))
+    counts = rows.select(F.explode(values).alias("value")).groupBy("value").count()
+    common = counts.where(F.col("count") >= RAREST_SHARE * rows.count()).collect()
+    vocabulary = sorted(row.value for row in common) or categories
+    indicators = CountVectorizerModel.from_vocabulary(vocabulary, "values", "indicators")
+    assembler = VectorAssembler(inputCols=["indicators", *derived], outputCol="features")
+    inputs = {"values": values, **derived}
+    return lambda some: assembler.transform(indicators.transform(some.withColumns(inputs)))
 
 
 def _cross_fit(

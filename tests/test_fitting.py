@@ -62,17 +62,16 @@ def test_the_mixture_matches_a_fit_user_by_user(spark, request, tables):
     assert_rows(models.ctr_mixture_fit(spark, data_dir), mixture_by_user(counts, 1000))
 
 
-def test_too_many_cells_are_fitted_on_the_cluster(spark):
+def test_each_step_matches_a_step_user_by_user(spark):
     counts = [(0, 9), (1, 12), (1, 12), (7, 20), (9, 15), (3, 1), (0, 0)]
-    fitted = fitting.fit_mixture(units_of(spark, [counts]), max_steps=6, local_cells=0)
+    fitted = fitting.fit_mixture(units_of(spark, [counts]), max_steps=6)
     assert_rows(fitted, mixture_by_user(counts, 6))
 
 
-@pytest.mark.parametrize("local_cells", [0, fitting.LOCAL_CELLS])
-def test_the_mixture_survives_extreme_users(spark, local_cells):
+def test_the_mixture_survives_extreme_users(spark):
     units = units_of(spark, [[(0, 10**9), (0, 10**9), (0, 10**9), (10**9, 10**9)]])
     expected = [("low", 4, 0.75, 0.0), ("high", 4, 0.25, 1.0)]
-    assert_rows(fitting.fit_mixture(units, local_cells=local_cells), expected)
+    assert_rows(fitting.fit_mixture(units), expected)
 
 
 @pytest.mark.parametrize("counts", [[], [(0, 5), (3, 1)], [(2, 2), (1, 1)]])

@@ -1,5 +1,7 @@
 """Predictions are judged on data that their model has not seen."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from tests.builders import activity, event, frame, write_tables
 from tests.checking import assert_rows, assert_scalable, run_sql
 
 PROFILES = "user_id bigint, country string, os string, source string, age int, gender int"
+HISTORIES = f"{PROFILES}, likes bigint, views bigint, is_test boolean, ctr double"
 
 
 def test_the_cohort_model_is_no_worse_than_age_bands(spark, large_sample_dir):
@@ -66,8 +69,7 @@ def test_the_uplift_model_recovers_a_planted_effect(spark):
         is_test.tolist(),
         (chance.binomial(100, usual + is_test * effect) / 100).tolist(),
     ]
-    schema = f"{PROFILES}, likes bigint, views bigint, is_test boolean, ctr double"
-    scored = predict_uplift(frame(spark, schema, list(zip(*columns))), strength=5, folds=3)
+    scored = predict_uplift(frame(spark, HISTORIES, list(zip(*columns))), strength=5, folds=3)
 
     assert np.abs(scored.toPandas().sort_values("user_id").uplift - effect).mean() < 0.006
     others, recommended = sorted(check_uplift(scored).collect())
@@ -75,6 +77,30 @@ def test_the_uplift_model_recovers_a_planted_effect(spark):
     assert others.observed_uplift == pytest.approx(-0.04, abs=0.01)
 
 
+def test_an_effect_on_one_attribute_moves_no_other(spark):
+    choices = ["Veldoria", "Aland"], ["ads", "organic"], [0, 1], [10, 30], [True, False]
+    rows = []
+    for user, (country, source, gender, likes, is_test) in enumerate([*product(*choices)] * 300):
+        rate = likes / 100 + is_test * (0.1 * (gender == 0) + 0.05 * (source == "ads"))
+        rows.append((user, country, "north", source, 30, gender, likes, 100, is_test, rate))
+    scored = predict_uplift(frame(spark, HISTORIES, rows), strength=0, folds=3).toPandas()
+    names = "gender", "source", "country", "earlier_ctr"
+    contrasts = [np.ptp(scored.groupby(name).uplift.mean()) for name in names]
+    assert contrasts[:2] == pytest.approx([0.1, 0.05], rel=0.25)
+    assert contrasts[2:] == pytest.approx([0, 0], abs=1e-5)
+
+
+def test_a_folds_outcomes_do_not_reach_its_own_uplift(spark):
+    rows = [
+        (user, "Aland", f"os{user % 3}", None, 30, 0, 2, 10, user % 5 < 2, user % 7 / 10)
+        for user in range(200)
+    ]
+    histories = frame(spark, HISTORIES, rows)
+    altered = histories.withColumn("ctr", F.expr("if(user_id % 2 = 0, ctr + 5, ctr)"))
+    first, second = (predict_uplift(some, 5, 2).drop("ctr") for some in (histories, altered))
+    assert_rows(first.where("fold = 0"), second.where("fold = 0").collect())
+
+
 def test_uplift_recommendations_hold_on_the_sample(spark, large_sample_dir):
     others, recommended = sorted(models.uplift_holdout_check(spark, large_sample_dir).collect())
     assert others.observed_uplift < 0 < recommended.observed_uplift
