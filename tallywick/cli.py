@@ -87,13 +87,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="DIR", help="a new Parquet folder for the result")
         kinds = get_type_hints(job)
+        resumes = "every" in kinds or job.__module__ == ingest.__name__
         for option, default in (job.__kwdefaults__ or {}).items():
+            # A table or a stream in a new scratch folder could never be resumed.
+            is_kept = option == "table_dir" or (option == "out_dir" and resumes)
             shown = json.dumps(default) if isinstance(default, tuple | bool) else default
             command.add_argument(
                 f"--{option.replace('_', '-')}",
                 type=_reader_for(kinds[option]),
                 default=argparse.SUPPRESS,
-                help=f"default: {shown}",
+                required=is_kept,
+                help="the same folder on every run" if is_kept else f"default: {shown}",
             )
     return parser
 

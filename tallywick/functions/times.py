@@ -11,8 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = date(1970, 1, 1)
-
 
 def clock_time(moment: date) -> Column:
     """A ``timestamp_ntz`` literal for a datetime, or for the midnight that starts a date."""
@@ -32,8 +30,3 @@ def minute_of_day(time: Column) -> Column:
 def seconds_in(interval: Column) -> Column:
     """The exact length of a difference of two times, in seconds with their fraction."""
     return interval.cast("decimal(18,6)")
-
-
-def utc_instant(time: Column) -> Column:
-    """A clock time in whole seconds, read as UTC. Watermarks accept only such instants."""
-    return F.timestamp_seconds((time - clock_time(EPOCH)).cast("long"))

@@ -15,8 +15,9 @@ from tallywick.execution import concurrently, materialize
 from tallywick.functions.times import clock_time
 from tallywick.operators import exports, quality
 from tallywick.operators.audience import both_logs
-from tallywick.periods import days_of, on_days
+from tallywick.periods import days_of
 from tallywick.plans.defaults import GRACE_MINUTES, NOW
+from tallywick.sources.deliveries import take_new_files
 from tallywick.sources.folders import Folder, output_folder
 from tallywick.sources.inputs import FEED, FEED_LINES, MESSAGE_LINES, MESSAGES, Input, read_logs
 from tallywick.sources.schemas import (
@@ -28,7 +29,7 @@ from tallywick.sources.schemas import (
     TEXT,
     columns,
 )
-from tallywick.sources.tables import DayTable, FlatTable
+from tallywick.sources.tables import DayTable, FlatTable, LogTable
 
 INGESTED_FEED = columns(*FEED_EVENT, line_id=BIGINT, day=DATE)
 QUARANTINED_LINES = columns(*EXPORT_LINES, status=TEXT)
@@ -37,15 +38,16 @@ QUARANTINED_LINES = columns(*EXPORT_LINES, status=TEXT)
 def event_logs_store(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the sound rows of both logs by day and quarantine the rest; count what was written.
+    """Store the sound rows of both logs by day and quarantine the rest; count what is stored.
 
-    ``out_dir`` then serves as the ``data_dir`` of other jobs, which read only the days they need.
+    Every input file is added once, beside all that earlier runs stored. ``out_dir`` then serves as
+    the ``data_dir`` of other jobs, which read only the days they need.
     """
-    feed, messages = read_logs(spark, data_dir)
+    read_logs(spark, data_dir)  # Refuses a log with other columns before anything is written.
     folder = output_folder(spark, out_dir, "event_logs")
     stores = [
-        partial(_store_log, folder, FEED, feed, quality.feed_defect()),
-        partial(_store_log, folder, MESSAGES, messages, quality.message_defect()),
+        partial(_store_log, folder, FEED, data_dir, quality.feed_defect()),
+        partial(_store_log, folder, MESSAGES, data_dir, quality.message_defect()),
     ]
     written = both_logs(*concurrently(spark, stores))
     return written.groupBy("service", "day", "outcome").agg(F.count("*").alias("n_rows"))
@@ -71,26 +73,27 @@ def message_lines_merge(
 ) -> DataFrame:
     """Write the message log with the exported messages it lacks; return the counts per message.
 
-    Added rows are stamped as loaded at ``now``, and ``n_after`` is counted in the written log.
-    With a stored log's own folder as ``out_dir``, they are appended to it and nothing is copied.
+    The export is counted against the log in ``out_dir``, which keeps what earlier merges added and
+    first takes any input log files that it lacks. With a stored log's own folder as ``out_dir``,
+    nothing is copied. Added rows are stamped as loaded at ``now``.
     """
     folder = output_folder(spark, out_dir, "message_lines")
-    log = MESSAGES.read(spark, data_dir)
+    merged = _log_table(folder, MESSAGES)
+
+    def copy(delivery: str, rows: DataFrame) -> None:
+        merged.deliver(delivery, _dated(rows))
+
+    if not folder.is_same(Folder(spark, data_dir)):
+        take_new_files(MESSAGES, data_dir, folder, copy)
     lines = MESSAGE_LINES.read(spark, data_dir)
     parsed = materialize(exports.parse_lines(lines, MESSAGE_EVENT, allow_nulls=False))
     _quarantine_lines(folder, MESSAGE_LINES, parsed)
 
     usable = parsed.where("status = 'ok'")
     days = days_of(_dated(usable))
-    counts = materialize(exports.missing_messages(usable, on_days(log, days)))
+    counts = materialize(exports.missing_messages(usable, merged.read(days)))
     added = exports.repeat_rows(counts.select(*MESSAGE_EVENT.names, "n_added"), "n_added")
-    added = _dated(added.withColumn("loaded_at", clock_time(now)))
-
-    merged = _log_table(folder, MESSAGES)
-    if folder.is_same(Folder(spark, data_dir)):
-        merged.append(added)
-    else:
-        merged.overwrite_days(_dated(log).unionByName(added))
+    merged.append(_dated(added.withColumn("loaded_at", clock_time(now))))
     return exports.count_in_log(counts, merged.read(days), "n_after")
 
 
@@ -108,21 +111,25 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.to_date("ts"))
 
 
-def _log_table(folder: Folder, log: Input) -> DayTable:
-    return DayTable(folder / log.file_name, columns(*log.schema, day=DATE))
+def _log_table(folder: Folder, log: Input) -> LogTable:
+    return LogTable(folder / log.file_name, columns(*log.schema, day=DATE))
 
 
-def _store_log(folder: Folder, log: Input, rows: DataFrame, defect: Column) -> DataFrame:
-    """Write one log's two tables, and read back the ``day`` and ``outcome`` of every row.
+def _store_log(folder: Folder, log: Input, data_dir: str, defect: Column) -> DataFrame:
+    """Add to one log's two tables, and read back the ``day`` and ``outcome`` of every row.
 
     Logs lie in order of arrival, so a task holds few days and the sound rows need no shuffle.
     The rare defective ones are gathered, or every task would leave a tiny file of them.
     """
     stored = _log_table(folder, log)
-    quarantine = DayTable(folder / f"{log.name}_quarantine", columns(*stored.schema, reason=TEXT))
-    checked = _dated(rows).withColumn("reason", defect)
-    stored.overwrite_days(checked.where(F.isnull("reason")).drop("reason"))
-    quarantine.overwrite_days(checked.where(F.isnotnull("reason")).hint("rebalance", "day"))
+    quarantine = LogTable(folder / f"{log.name}_quarantine", columns(*stored.schema, reason=TEXT))
+
+    def store(delivery: str, rows: DataFrame) -> None:
+        checked = _dated(rows).withColumn("reason", defect)
+        stored.deliver(delivery, checked.where(F.isnull("reason")).drop("reason"))
+        quarantine.deliver(delivery, checked.where(F.isnotnull("reason")).hint("rebalance", "day"))
+
+    take_new_files(log, data_dir, folder, store)
     sound = stored.read().select("day", F.lit("stored").alias("outcome"))
     return sound.unionByName(quarantine.read().select("day", F.col("reason").alias("outcome")))
 

@@ -6,24 +6,25 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywick.operators import audience, kpis, posts
+from tallywick.operators import audience, kpis, posts, retention
 from tallywick.periods import Period
 from tallywick.plans.defaults import EXPERIMENT_WEEK, REPORT_DAYS, RUN_DATE, TOP_POSTS
 from tallywick.sources.inputs import FEED, MESSAGES, read_logs
 from tallywick.sources.queries import run_query
 
 TWO_COUNTRIES_QUERY = """
-    SELECT to_date(ts) AS day,
+    SELECT day,
            country,
            count(DISTINCT user_id) AS n_users,
            count_if(action = 'view') AS n_views,
            count_if(action = 'like') AS n_likes,
            try_divide(n_likes, n_views) AS ctr
-    FROM {feed}
-    WHERE to_date(ts) BETWEEN :first_day AND :last_day
+    FROM feed
+    WHERE day BETWEEN :first_day AND :last_day
       AND country IN (:country, :other_country)
-    GROUP BY to_date(ts), country
+    GROUP BY day, country
 """
 TWO_COUNTRIES = {
     "first_day": date(2024, 1, 16),
@@ -65,13 +66,17 @@ def parameterised_feed_query(
     query: str | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """An analyst's own SQL over the table ``{feed}``, with values for its ``:name`` parameters.
+    """An analyst's own SQL over the table ``feed``, with values for its ``:name`` parameters.
 
-    Without a query it gives the daily figures of two countries. A missing value is an error.
+    Beside the log's columns the table has ``day``, and a filter on it skips the other days of a
+    log that is stored by day. Without a query the job gives the daily figures of two countries. A
+    missing value is an error.
     """
     if parameters is None:
         parameters = TWO_COUNTRIES if query is None else {}
     feed = FEED.read(spark, data_dir)
+    if "day" not in feed.columns:
+        feed = feed.withColumn("day", F.to_date("ts"))
     return run_query(spark, query or TWO_COUNTRIES_QUERY, parameters, feed=feed)
 
 
@@ -128,3 +133,8 @@ def distinct_users(
 ) -> DataFrame:
     """The users who did anything in the feed during a period."""
     return audience.active_users(FEED.read(spark, data_dir, period))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's new users who return on each later day, by service and source."""
+    return retention.retention(*read_logs(spark, data_dir))

@@ -117,3 +117,21 @@ ROLLING_ACTIVE_USERS = f"""
 
 DISTINCT_USERS = f"""
     SELECT DISTINCT user_id FROM feed_actions WHERE {EXPERIMENT_WEEK} AND user_id IS NOT NULL"""
+
+RETENTION_COHORTS = """
+    WITH active AS (
+        SELECT DISTINCT unnest([log, 'app']) AS service, user_id, ts::DATE AS day
+        FROM (SELECT 'feed' AS log, user_id, ts FROM feed_actions
+              UNION ALL SELECT 'messenger', user_id, ts FROM message_actions)
+        WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+    origins AS (
+        SELECT user_id, first(source ORDER BY ts, source) AS origin FROM feed_actions
+        WHERE ts IS NOT NULL AND source IS NOT NULL GROUP BY user_id),
+    members AS (
+        SELECT service, user_id, coalesce(origin, 'unknown') AS source, min(day) AS cohort_day
+        FROM active LEFT JOIN origins USING (user_id) GROUP BY ALL),
+    sizes AS (SELECT service, source, cohort_day, count(*) AS cohort_size FROM members GROUP BY ALL)
+    SELECT service, source, cohort_day, (day - cohort_day)::INT AS days_since, cohort_size,
+           count(*) AS n_active, count(*) / cohort_size AS retention
+    FROM active JOIN members USING (service, user_id) JOIN sizes USING (service, source, cohort_day)
+    GROUP BY 1, 2, 3, 4, 5"""

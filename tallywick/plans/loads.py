@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.execution import materialize
-from tallywick.functions.times import clock_time
 from tallywick.operators import rollups, units
 from tallywick.operators.audience import both_logs
 from tallywick.periods import DAY, Period, days_of, on_days, with_day
 from tallywick.plans.defaults import LOAD_TIME, RUN_DATE
 from tallywick.sources import schemas
-from tallywick.sources.folders import output_folder
+from tallywick.sources.deliveries import content_name
+from tallywick.sources.folders import Folder, output_folder
 from tallywick.sources.inputs import DAILY_REPORT, FEED, MESSAGES, read_logs
-from tallywick.sources.tables import SummaryTable, UpsertTable
+from tallywick.sources.ledgers import UpsertTable
+from tallywick.sources.tables import SummaryTable
 
 DAYS_PER_COMMIT = 15
 
@@ -147,28 +148,21 @@ def daily_report_late_restate(
 
 
 def user_totals_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    loaded_from: datetime = datetime.min,
-    loaded_before: datetime = datetime.max,
-    table_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, batch: str | None = None, table_dir: str | None = None
 ) -> DataFrame:
     """Merge one batch of the feed into the running totals per user and group; return the totals.
 
-    A batch is the rows that reached the log in a span of time. Batches may come in any order and
-    any number of times, but one that partly overlaps another is refused.
+    The batch is the whole feed table in ``data_dir``. It is known by the name ``batch``, or without
+    one by its content. Batches may come in any order and any number of times.
     """
-    table = UpsertTable(output_folder(spark, table_dir, "user_totals"), schemas.USER_TOTALS)
-    name = f"{loaded_from.isoformat()}/{loaded_before.isoformat()}"
-    for other in set(table.batches()) - {name}:
-        start, end = map(datetime.fromisoformat, other.split("/"))
-        if start < loaded_before and loaded_from < end:
-            raise ValueError(f"The batch {name} overlaps {other}, which is merged already.")
-    loaded_at = F.col("loaded_at")
-    in_batch = (loaded_at >= clock_time(loaded_from)) & (loaded_at < clock_time(loaded_before))
-    batch = FEED.read(spark, data_dir).where(in_batch)
-    table.upsert(name, units.batch_totals(batch), units.merge_totals)
+    folder = output_folder(spark, table_dir, "user_totals")
+    return merge_into_totals(FEED.read(spark, data_dir), folder, batch)
+
+
+def merge_into_totals(feed: DataFrame, folder: Folder, batch: str | None = None) -> DataFrame:
+    """Add the totals of some feed rows to the table in ``folder``, once, and return its rows."""
+    table = UpsertTable(folder, schemas.USER_TOTALS, units.merge_totals)
+    table.upsert(batch or content_name(feed.drop("day")), units.batch_totals(feed))
     return table.read()
 
 

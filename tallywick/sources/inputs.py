@@ -40,6 +40,7 @@ class Input:
             rows = spark.read.option("basePath", folder.path).parquet(*paths)
         else:
             rows = spark.read.parquet(folder.path)
+        rows = rows.drop("delivery")
         fields = [field for field in rows.schema if field.simpleString() != "day:date"]
         schemas.require_schema(T.StructType(fields), self.schema, self.name)
         return rows if period is None else within(rows, period)
@@ -47,7 +48,7 @@ class Input:
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Read the table's files as a stream, oldest first, checking those already there."""
+        """Read the table's files as a stream, in any order, checking those already there."""
         reader = spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,22 @@ class MissingParameterError(ValueError):
 def run_query(
     spark: SparkSession, query: str, parameters: Mapping[str, object], **tables: DataFrame
 ) -> DataFrame:
-    """Run Spark SQL in which ``{name}`` stands for a table and ``:name`` for a parameter.
+    """Run a Spark SQL query over the named ``tables``, in which ``:name`` stands for a parameter.
 
-    Parameters are bound as values, so no quote in them can change what the query means.
+    The text reaches Spark as it is. Parameters are bound as values, so no quote in them can change
+    what the query means. The table names hold for this query alone, not for the session.
     """
+    views = {name: f"{name}_{uuid4().hex}" for name in tables}
+    scope = ", ".join(f"{name} AS (TABLE {view})" for name, view in views.items())
     try:
-        return spark.sql(query, args=dict(parameters), **tables)
+        for name, view in views.items():
+            tables[name].createTempView(view)
+        return spark.sql(f"WITH {scope} ({query.rstrip().removesuffix(';')}\n)", dict(parameters))
     except AnalysisException as error:
         if error.getCondition() != "UNBOUND_SQL_PARAMETER":
             raise
         name = error.getMessageParameters()["name"]
         raise MissingParameterError(f"The query needs a value for :{name}.") from error
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

@@ -6,26 +6,25 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywick.execution import materialize, parallelism, spread
+from tallywick.execution import materialize, spread
 from tallywick.periods import days_of
 from tallywick.sources.folders import Folder
-from tallywick.sources.schemas import BIGINT, columns, require_schema
+from tallywick.sources.schemas import require_schema
 
 _SCHEMA_FILE = "_schema.json"
-_BATCHES_FILE = "_batches.json"
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _TypedTable:
+class TypedTable:
     """A folder with a recorded schema. Opening it creates it if it is absent."""
 
     def __init__(self, folder: Folder, schema: T.StructType) -> None:
@@ -48,7 +47,7 @@ class _TypedTable:
         return self.folder.spark.range(1).select(*nulls).limit(0)
 
 
-class FlatTable(_TypedTable):
+class FlatTable(TypedTable):
     """An undivided table that only grows, for rows that belong to no day."""
 
     def read(self) -> DataFrame:
@@ -60,7 +59,7 @@ class FlatTable(_TypedTable):
         _absent(self._fitted(rows), self.read(), keys).write.parquet(self.folder.path, "append")
 
 
-class DayTable(_TypedTable):
+class DayTable(TypedTable):
     """A table divided by day. It may be of any size: many tasks write each day."""
 
     def __init__(self, folder: Folder, schema: T.StructType, day_column: str = "day") -> None:
@@ -134,71 +133,33 @@ class DayTable(_TypedTable):
 class SummaryTable(DayTable):
     """A day table of aggregates that do not grow with the audience, kept as one file per day."""
 
+    def update_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make ``rows`` the content of ``days``, but write only those whose rows differ."""
+        if self.days().isdisjoint(days):
+            self.overwrite_days(rows)
+            return
+        rows = materialize(self._fitted(rows))
+        signed = rows.selectExpr("*", "1 AS sign").union(self.read(days).selectExpr("*", "-1"))
+        balances = signed.groupBy(*self.schema.names).agg(F.sum("sign").alias("balance"))
+        if changed := days_of(balances.where("balance != 0"), self.day_column):
+            self.replace_days(rows.where(F.col(self.day_column).isin(*changed)), changed)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         by_day = spread(self._fitted(rows), self.day_column)
         return by_day.write.partitionBy(self.day_column)
 
 
-class Ledger(DayTable):
-    """A day table of what each micro-batch of a stream contributed.
-
-    Every batch has its own folder within a day, so a replayed batch overwrites itself. The folder
-    is one file, unless ``split_by`` names columns along which many tasks should share it.
-    """
-
-    def __init__(self, folder: Folder, schema: T.StructType, split_by: Sequence[str] = ()) -> None:
-        super().__init__(folder, columns(*schema, batch_id=BIGINT))
-        self._split_by = split_by
-
-    def record(self, batch_id: int, rows: DataFrame) -> set[date | None]:
-        """Store one batch's rows, evaluating them once, and return the days they belong to."""
-        rows = materialize(rows)
-        self.overwrite_days(rows.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
-        return days_of(rows)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        tasks = parallelism(self.folder.spark)
-        in_order = self._fitted(rows).repartitionByRange(tasks, "day", *self._split_by)
-        return in_order.write.partitionBy("day", "batch_id")
-
-
-class UpsertTable(_TypedTable):
-    """A table into which each named batch is merged exactly once.
+class LogTable(DayTable):
+    """A day table that only grows, in which every delivery has its own folder within a day."""
 
-    It has two copies, each with the list of the batches it holds; the longer list marks the present
-    one. A merge overwrites the other and writes its list last, so a stop changes nothing.
-    """
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Store ``rows`` in place of an earlier attempt at the same delivery, and of nothing else."""
+        writer = self._writer(rows, name).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, "overwrite")
 
-    def batches(self) -> list[str]:
-        """The names of the batches merged so far."""
-        present, _ = self._copies()
-        return _batches_in(present)
-
-    def read(self) -> DataFrame:
-        """The present rows. They stay readable until the second merge from now begins."""
-        present, _ = self._copies()
-        if not present.has(_BATCHES_FILE):
-            return self._no_rows()
-        return self.folder.spark.read.schema(self.schema).parquet(present.path)
-
-    def upsert(self, batch: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store ``merge`` of the stored and the new rows; return whether the batch was new."""
-        present, spare = self._copies()
-        merged = _batches_in(present)
-        if batch in merged:
-            return False
-        result = self._fitted(merge(self.read().unionByName(self._fitted(rows))))
-        result.write.mode("overwrite").parquet(spare.path)
-        spare.write_text(_BATCHES_FILE, json.dumps([*merged, batch]))
-        return True
-
-    def _copies(self) -> list[Folder]:
-        copies = self.folder / "copy-a", self.folder / "copy-b"
-        return sorted(copies, key=lambda copy: len(_batches_in(copy)), reverse=True)
-
-
-def _batches_in(copy: Folder) -> list[str]:
-    return json.loads(copy.read_text(_BATCHES_FILE) or "[]")
+    def _writer(self, rows: DataFrame, delivery: str = "appended") -> DataFrameWriter:
+        named = self._fitted(rows).withColumn("delivery", F.lit(delivery))
+        return named.write.partitionBy(self.day_column, "delivery")
 
 
 def _absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,36 +1,50 @@
 """Quarter-hour metrics and their alerts, computed as the logs arrive.
 
 A slot takes rows until a grace period after its end, judged by each row's own ``loaded_at``.
-The results are thus the same however the rows are batched, and a replay gives what the live
-run gave. Each log's files must come in order of arrival.
+Nothing else ever discards a row, so the final results are the same however the rows are batched
+and in whatever order the files come.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.execution import materialize
 from tallywick.functions.bands import Bands
-from tallywick.functions.times import clock_time
+from tallywick.functions.times import clock_time, minute_of_day
 from tallywick.operators import alerts
 from tallywick.operators.audience import both_logs
 from tallywick.operators.shaping import add_up
 from tallywick.operators.sketches import user_sketch
 from tallywick.operators.slots import FEED_METRICS, MESSAGE_METRICS, METRICS
-from tallywick.operators.tallies import feed_tally, message_tally, metric_totals
+from tallywick.operators.tallies import feed_tally, first_sightings, message_tally, metric_totals
 from tallywick.periods import SLOT, Period, with_slot
 from tallywick.plans.defaults import BASELINE_DAYS, GRACE_MINUTES, MAJOR_SIGMAS, MINOR_SIGMAS
 from tallywick.sources.folders import Folder, output_folder
 from tallywick.sources.inputs import stream_logs
-from tallywick.sources.schemas import DOUBLE, SLOT_HISTORY, TEXT, columns
-from tallywick.sources.tables import Ledger, SummaryTable
-from tallywick.streaming.runner import keep_current, run_stream
-from tallywick.streaming.state import new_sightings, staged, while_open
+from tallywick.sources.ledgers import Ledger
+from tallywick.sources.schemas import (
+    BIGINT,
+    CLOCK_TIME,
+    DATE,
+    DOUBLE,
+    INT,
+    SLOT_HISTORY,
+    TEXT,
+    columns,
+)
+from tallywick.sources.tables import SummaryTable
+from tallywick.streaming.runner import DailyResults, keep_current, run_stream
 
 ALARMS = columns(*SLOT_HISTORY, mean=DOUBLE, std=DOUBLE, level=TEXT)
 
+_GAINS = columns(day=DATE, slot=CLOCK_TIME, metric=TEXT, gain=BIGINT)
+_MEMBERS = columns(day=DATE, cell=INT, metric=TEXT, member=BIGINT)
+_DISTINCT_METRICS = ("n_users", "n_senders", "n_receivers")
 _SLOT_KEY = ("day", "slot")
 
 # Each log has one more metric, which counts the rows that show how far it has come.
@@ -50,13 +64,10 @@ def stream_slot_metrics(
 ) -> DataFrame:
     """Keep the six alert metrics of each quarter hour current, the open ones included."""
     logs = stream_logs(spark, data_dir, files_per_batch)
-    sightings = slot_sightings(*logs, timedelta(minutes=grace_minutes))
-
-    def combine(gains: DataFrame) -> DataFrame:
-        return metric_totals(gains, _SLOT_KEY, METRICS)
-
     folder = output_folder(spark, out_dir, "slot_metrics_stream")
-    return keep_current(sightings, folder, _slot_gains, combine, every).drop("day")
+    results = DailyResults(folder, _GAINS, lambda gains: metric_totals(gains, _SLOT_KEY, METRICS))
+    _tally_slots(*logs, timedelta(minutes=grace_minutes), folder, results.add, every)
+    return results.table.read().drop("day")
 
 
 def stream_sigma_alerts(
@@ -67,31 +78,23 @@ def stream_sigma_alerts(
     minor: float = MINOR_SIGMAS,
     major: float = MAJOR_SIGMAS,
     grace_minutes: int = GRACE_MINUTES,
-    logs_ended: bool = True,
+    include_open: bool = True,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Score each quarter hour once its grace period is over, and return the recorded alarms.
+    """Score each quarter hour once its grace period is over, and return the alarms.
 
     A log's metrics wait for that log alone, so a stalled messenger does not hold up feed alerts.
-    When the job has caught up and ``logs_ended`` is true, it scores the open slots as well. Pass
-    false when running it in instalments, so that no alarm is recorded before its slot is complete.
+    Only the alarms of finished slots are stored. With ``include_open``, the result also has those
+    that the open slots would raise if the logs ended here.
     """
-    grace = timedelta(minutes=grace_minutes)
-    sightings = slot_sightings(*stream_logs(spark, data_dir, files_per_batch), grace)
+    logs, grace = stream_logs(spark, data_dir, files_per_batch), timedelta(minutes=grace_minutes)
     folder = output_folder(spark, out_dir, "sigma_alerts_stream")
-    ledger = Ledger(folder / "ledger", _slot_gains(sightings).schema)
-    scorer = _Scorer(folder, ledger, grace, days, Bands(minor, major))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.record(batch_id, _slot_gains(batch))
-        scorer.score_finished_slots()
-
-    run_stream(sightings, folder, on_batch, every)
-    if logs_ended and every is None:
-        scorer.score_all_slots()
-    return scorer.alarms.read().drop("day")
+    scorer = _Scorer(folder, grace, days, Bands(minor, major))
+    _tally_slots(*logs, grace, folder, scorer.add, every)
+    stored = scorer.alarms.read()
+    return (stored.unionByName(scorer.open_alarms()) if include_open else stored).drop("day")
 
 
 def stream_slot_users_approx(
@@ -105,8 +108,7 @@ def stream_slot_users_approx(
 ) -> DataFrame:
     """Estimate each service's users per quarter hour by merging one small sketch per batch."""
     logs = both_logs(*stream_logs(spark, data_dir, files_per_batch))
-    is_timely = F.col("loaded_at") <= F.col("slot") + (SLOT + timedelta(minutes=grace_minutes))
-    rows = with_slot(logs).where(is_timely).select("slot", "service", "user_id")
+    rows = _timely(logs, timedelta(minutes=grace_minutes)).select("slot", "service", "user_id")
 
     def contribute(batch: DataFrame) -> DataFrame:
         figures = F.count("*").alias("n_rows"), user_sketch().alias("sketch")
@@ -120,76 +122,106 @@ def stream_slot_users_approx(
     return keep_current(rows, folder, contribute, combine, every).drop("day")
 
 
-def slot_sightings(feed: DataFrame, messages: DataFrame, grace: timedelta) -> DataFrame:
-    """What each micro-batch adds to the metrics of each slot. State is kept for open slots only."""
-    feed, messages = (
-        staged(while_open(with_slot(log), F.col("slot"), SLOT + grace)) for log in (feed, messages)
-    )
-    slot = ["slot", "opened_at"]
-    entries = feed_tally(feed, slot, feed_progress=F.col("has_begun")).unionByName(
-        message_tally(messages, slot, message_progress=F.col("has_begun"))
+def _timely(log: DataFrame, grace: timedelta) -> DataFrame:
+    return with_slot(log).where(F.col("loaded_at") <= F.col("slot") + (SLOT + grace))
+
+
+def _tally_slots(
+    feed: DataFrame,
+    messages: DataFrame,
+    grace: timedelta,
+    folder: Folder,
+    add: Callable[[int, DataFrame], None],
+    every: str | None,
+) -> None:
+    """Run the streams, and hand ``add`` what each micro-batch adds to each slot and metric.
+
+    The ids seen in a slot are kept in a table, of which a batch reads only its own slots. So there
+    is no state to evict, and a file that comes after later ones still counts in full.
+    """
+    feed, messages = (_timely(log, grace).withColumn("stage", F.lit(0)) for log in (feed, messages))
+    # A row from a clock that runs ahead does not prove that its log has come as far as its slot.
+    has_begun = F.col("loaded_at") > F.col("slot")
+    entries = feed_tally(feed, ["slot"], feed_progress=has_begun).unionByName(
+        message_tally(messages, ["slot"], message_progress=has_begun)
     )
-    return new_sightings(entries, slot)
+    members = Ledger(folder / "members", _MEMBERS)
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        place = {"day": F.to_date("slot"), "cell": minute_of_day(F.col("slot"))}
+        seen = materialize(first_sightings(batch, ["slot"]).withColumns(place))
+        new = seen.join(members.read_near(seen), _MEMBERS.names, "left_anti")
+        # In this order, a replay that finds its own ids recorded finds its gains recorded too.
+        add(batch_id, add_up(new, [*_SLOT_KEY, "metric"], ["gain"]))
+        ids = new.where(F.col("metric").isin(*_DISTINCT_METRICS) & F.isnotnull("member"))
+        members.record(batch_id, ids.select(*_MEMBERS.names))
 
-def _slot_gains(sightings: DataFrame) -> DataFrame:
-    return add_up(sightings, ["slot", "metric"], ["gain"]).withColumn("day", F.to_date("slot"))
+    run_stream(entries, folder, on_batch, every)
 
 
 class _Scorer:
-    """Moves slots from the ledger into the history table, and their alarms into the alerts table.
+    """Moves finished slots into the history table, and their alarms into the alerts table.
 
-    It rewrites the days from the last finished slot on. A finished slot and its baseline never
-    change, so each alarm is stored once, whichever steps are repeated after a stop.
+    While files come in order of arrival, a finished slot and its baseline never change, so each
+    alarm is stored once and for good. If a file comes out of order, the days from the earliest that
+    it touches are scored again.
     """
 
-    def __init__(
-        self, folder: Folder, ledger: Ledger, grace: timedelta, days: int, bands: Bands
-    ) -> None:
+    def __init__(self, folder: Folder, grace: timedelta, days: int, bands: Bands) -> None:
         self.history = SummaryTable(folder / "history", SLOT_HISTORY)
         self.alarms = SummaryTable(folder / "alerts", ALARMS)
+        self._ledger = Ledger(folder / "ledger", _GAINS)
         self._folder = folder
-        self._ledger = ledger
         self._grace = grace
         self._days = days
         self._bands = bands
 
-    def score_finished_slots(self) -> None:
-        """Score each log's metrics in the slots whose grace period that log has passed."""
-        proofs = self._ledger.read(self._open_days()).where("gain > 0")
+    def add(self, batch_id: int, gains: DataFrame) -> None:
+        """Record what one micro-batch adds, and score the slots that it finishes or changes."""
+        touched = self._ledger.record(batch_id, gains)
+        proofs = self._ledger.read(touched).where("gain > 0")
         latest = dict(proofs.groupBy("metric").agg(F.max("slot")).collect())
-        finished = [
-            latest[progress] - SLOT - self._grace if progress in latest else datetime.min
-            for progress in _METRICS_BY_PROGRESS
-        ]
-        if finished != self._finished_slots():
-            self._score_through(finished)
-            self._folder.write_text(_FINISHED_FILE, " ".join(map(datetime.isoformat, finished)))
-
-    def score_all_slots(self) -> None:
-        """Score the open slots too, without taking them for finished."""
-        self._score_through([datetime.max] * len(_METRICS_BY_PROGRESS))
-
-    def _score_through(self, last_slots: list[datetime]) -> None:
-        # A later day can be in the history if the logs were taken to have ended, and then went on.
-        last_day, written = max(last_slots).date(), self.history.days()
-        days = [day for day in self._open_days() if day <= last_day or day in written]
-        is_due = F.lit(False)
-        for metrics, last_slot in zip(_METRICS_BY_PROGRESS.values(), last_slots):
-            is_due |= F.col("metric").isin(*metrics) & (F.col("slot") <= clock_time(last_slot))
-        values = add_up(self._ledger.read(days).where(is_due), [*_SLOT_KEY, "metric"], ["gain"])
-        self.history.replace_days(values.withColumnRenamed("gain", "value"), days)
-
-        covered = {earlier for day in days for earlier in Period.ending(day, self._days).days()}
-        scored = alerts.with_trailing_baseline(self.history.read(covered), self._days)
-        raised = alerts.grade(scored.where(F.col("day").isin(days)), self._bands).where("is_alarm")
-        self.alarms.replace_days(raised.select(*ALARMS.names), days)
-
-    def _finished_slots(self) -> list[datetime]:
-        """The last slot of each log that has been scored as finished."""
-        noted = self._folder.read_text(_FINISHED_FILE) or ""
-        return list(map(datetime.fromisoformat, noted.split()))
-
-    def _open_days(self) -> list[date]:
-        first = min(self._finished_slots(), default=datetime.min).date()
-        return sorted(day for day in self._ledger.days() if day >= first)
+        finished = self._finished_slots()
+        for progress in finished.keys() & latest.keys():
+            start, end = finished[progress], latest[progress] - SLOT - self._grace
+            touched |= {day for day in self._ledger.days() if start.date() <= day <= end.date()}
+            finished[progress] = max(start, end)
+        if not touched:
+            return
+
+        self.history.update_days(self._values(touched).where(_is_finished(finished)), touched)
+        affected = [day for day in self.history.days() if touched & self._baseline_days([day])]
+        baselines = self.history.read(self._baseline_days(affected))
+        self.alarms.update_days(self._raised(baselines, affected), affected)
+        marks = " ".join(map(datetime.isoformat, finished.values()))
+        self._folder.write_text(_FINISHED_FILE, marks)
+
+    def open_alarms(self) -> DataFrame:
+        """The alarms of the slots that are not finished, as they stand."""
+        finished = self._finished_slots()
+        days = [day for day in self._ledger.days() if day >= min(finished.values()).date()]
+        raised = self._raised(self._values(self._baseline_days(days)), days)
+        return materialize(raised.where(~_is_finished(finished)))
+
+    def _values(self, days: Collection[date]) -> DataFrame:
+        gains = self._ledger.read(days).where(F.col("metric").isin(*METRICS))
+        return add_up(gains, [*_SLOT_KEY, "metric"], ["gain"]).withColumnRenamed("gain", "value")
+
+    def _raised(self, values: DataFrame, days: list[date]) -> DataFrame:
+        scored = alerts.with_trailing_baseline(values, self._days).where(F.col("day").isin(days))
+        return alerts.grade(scored, self._bands).where("is_alarm").select(*ALARMS.names)
+
+    def _baseline_days(self, days: Collection[date]) -> set[date]:
+        return {earlier for day in days for earlier in Period.ending(day, self._days).days()}
+
+    def _finished_slots(self) -> dict[str, datetime]:
+        """The last finished slot of each log, under the name of its progress metric."""
+        noted = map(datetime.fromisoformat, (self._folder.read_text(_FINISHED_FILE) or "").split())
+        return {progress: next(noted, datetime.min) for progress in _METRICS_BY_PROGRESS}
+
+
+def _is_finished(finished: dict[str, datetime]) -> Column:
+    is_due = F.lit(False)
+    for progress, metrics in _METRICS_BY_PROGRESS.items():
+        is_due |= F.col("metric").isin(*metrics) & (F.col("slot") <= clock_time(finished[progress]))
+    return is_due

@@ -1,9 +1,7 @@
 """Daily figures, kept current from the streams.
 
 A row counts on its own day however late it comes, so the results do not depend on the order of
-rows or on their batching. The price is state that grows with every day. Where a log's delay is
-known to be bounded, ``close_after_days`` drops a day's state, and ignores its rows, that many days
-after it ends. Choose it when a stream is first started.
+rows or on their batching. The price is state, on disk, that grows with every day.
 """
 
 from __future__ import annotations
@@ -11,34 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywick.execution import materialize
 from tallywick.operators import posts, rollups
 from tallywick.operators.audience import both_logs, identified, overlap_from_sizes
 from tallywick.operators.kpis import with_ctr
 from tallywick.operators.shaping import add_up
 from tallywick.operators.slots import FEED_METRICS
 from tallywick.operators.tallies import feed_tally, metric_totals
-from tallywick.periods import DAY, with_day
+from tallywick.periods import with_day
 from tallywick.plans.defaults import TOP_POSTS
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED, stream_logs
-from tallywick.streaming.runner import keep_current
-from tallywick.streaming.state import first_matches, new_sightings, staged, while_open
+from tallywick.sources.ledgers import Ledger
+from tallywick.sources.schemas import DAILY_REPORT, DATE, columns
+from tallywick.streaming.runner import DailyResults, keep_current, run_stream
+from tallywick.streaming.state import first_matches, new_sightings, staged
 
-_OPEN_DAY = ("day", "opened_at")
+# A batch reads only those of a day's shards of users in which it has a user.
+USER_SHARDS = 1024
 
 
 def stream_feed_daily_kpis(
     spark: SparkSession,
     data_dir: str,
     *,
-    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the feed's daily users, views, likes and click-through rate current."""
-    feed = _on_open_days(FEED.stream(spark, data_dir, files_per_batch), close_after_days)
-    sightings = new_sightings(feed_tally(staged(feed), _OPEN_DAY), _OPEN_DAY)
+    feed = with_day(FEED.stream(spark, data_dir, files_per_batch))
+    sightings = new_sightings(feed_tally(staged(feed), ["day"]), ["day"])
 
     def contribute(batch: DataFrame) -> DataFrame:
         return add_up(batch, ["day", "metric"], ["gain"])
@@ -54,7 +55,6 @@ def stream_audience_overlap(
     spark: SparkSession,
     data_dir: str,
     *,
-    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -65,10 +65,10 @@ def stream_audience_overlap(
     ever grow. Those three are what is counted; the split follows from them.
     """
     logs = stream_logs(spark, data_dir, files_per_batch)
-    rows = both_logs(*(_on_open_days(identified(log), close_after_days) for log in logs))
+    rows = both_logs(*(with_day(identified(log)) for log in logs))
     in_feed = F.col("service") == "feed"
     scopes = {"feed": in_feed, "messenger": ~in_feed, "app": F.lit(True)}
-    newcomers = first_matches(rows, [*_OPEN_DAY, "user_id"], scopes)
+    newcomers = first_matches(rows, ["day", "user_id"], scopes)
 
     def contribute(batch: DataFrame) -> DataFrame:
         return batch.groupBy("day").agg(*(F.count_if(scope).alias(scope) for scope in scopes))
@@ -85,7 +85,6 @@ def stream_top_posts(
     data_dir: str,
     *,
     size: int = TOP_POSTS,
-    close_after_days: int | None = None,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -96,7 +95,7 @@ def stream_top_posts(
     posts it changed. Counts never fall, so a post on the true board was such a leader when it
     last changed.
     """
-    feed = _on_open_days(FEED.stream(spark, data_dir, files_per_batch), close_after_days)
+    feed = with_day(FEED.stream(spark, data_dir, files_per_batch))
 
     def leaders(stats: DataFrame) -> DataFrame:
         ranked = posts.most_viewed(stats, size)
@@ -107,7 +106,7 @@ def stream_top_posts(
         return leaders(recorded.groupBy("day", "post_id").agg(*latest))
 
     folder = output_folder(spark, out_dir, "top_posts_stream")
-    return keep_current(posts.post_counts(feed, _OPEN_DAY), folder, leaders, combine, every)
+    return keep_current(posts.post_counts(feed, ["day"]), folder, leaders, combine, every)
 
 
 def stream_daily_report(
@@ -120,28 +119,46 @@ def stream_daily_report(
 ) -> DataFrame:
     """Keep the report table by gender, age and system current, instead of loading it nightly.
 
-    A user's first message brings all their earlier feed rows of the day into the report. The
-    ledger therefore keeps counts per user, and a date that changes is rolled up anew from them.
+    A user's first message brings all their earlier feed rows of the day into the report, so the
+    counts of each user are kept. A batch looks up its own users, and adds to the slices the
+    difference between what they contributed before and what they contribute now.
     """
     needed = "service", "ts", "user_id", "receiver_id", "action", *rollups.PROFILE_LABELS
     rows = both_logs(*stream_logs(spark, data_dir, files_per_batch)).select(*needed)
-    in_feed = F.col("service") == "feed"
-
-    def contribute(batch: DataFrame) -> DataFrame:
-        feed, messages = batch.where(in_feed), batch.where(~in_feed)
-        return both_logs(rollups.feed_activity(feed), rollups.message_activity(messages))
 
-    def combine(parts: DataFrame) -> DataFrame:
-        user = ["day", "user_id"]
-        profile = [*user, *rollups.PROFILE_LABELS]
-        feed = add_up(parts.where(in_feed), profile, rollups.FEED_COUNTS)
-        messages = add_up(parts.where(~in_feed), user, rollups.MESSAGE_COUNTS)
-        return rollups.slice_activity(rollups.join_activity(feed, messages))
+    def combine(gains: DataFrame) -> DataFrame:
+        return add_up(gains, rollups.SLICE_KEY, rollups.COUNTS)
 
     folder = output_folder(spark, out_dir, "daily_report_stream")
-    return keep_current(rows, folder, contribute, combine, every, split_by=["user_id"])
+    users = Ledger(folder / "users", _user_counts(rows).schema, _add_up_users)
+    results = DailyResults(folder, columns(*DAILY_REPORT, day=DATE), combine, days_later=1)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(_user_counts(batch))
+        known = materialize(users.read_near(new).join(new, ["day", "user_id"], "left_semi"))
+        before = _slices(known).withColumns({name: -F.col(name) for name in rollups.COUNTS})
+        gains = combine(_slices(known.unionByName(new)).unionByName(before))
+        # In this order, a replay that finds its own users recorded finds its gains recorded too.
+        results.add(batch_id, gains.withColumn("day", F.date_sub("date", 1)))
+        users.record(batch_id, new)
+
+    run_stream(rows, folder, on_batch, every)
+    return results.table.read()
+
+
+def _user_counts(rows: DataFrame) -> DataFrame:
+    """The counts of each day, user and profile in either service, with the user's shard."""
+    feed, messages = rows.where("service = 'feed'"), rows.where("service != 'feed'")
+    counts = both_logs(rollups.feed_activity(feed), rollups.message_activity(messages))
+    return counts.withColumn("cell", F.pmod(F.hash("user_id"), F.lit(USER_SHARDS)))
+
+
+def _add_up_users(counts: DataFrame) -> DataFrame:
+    return add_up(counts, counts.drop(*rollups.COUNTS).columns, rollups.COUNTS)
 
 
-def _on_open_days(log: DataFrame, close_after_days: int | None) -> DataFrame:
-    lifetime = None if close_after_days is None else (1 + close_after_days) * DAY
-    return while_open(with_day(log), F.col("day"), lifetime)
+def _slices(counts: DataFrame) -> DataFrame:
+    user, in_feed = ["day", "user_id"], F.col("service") == "feed"
+    feed = add_up(counts.where(in_feed), [*user, *rollups.PROFILE_LABELS], rollups.FEED_COUNTS)
+    messages = add_up(counts.where(~in_feed), user, rollups.MESSAGE_COUNTS)
+    return rollups.slice_activity(rollups.join_activity(feed, messages))

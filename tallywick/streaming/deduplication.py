@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.execution import materialize
 from tallywick.functions.actions import count_likes, count_views
+from tallywick.functions.times import minute_of_day
 from tallywick.periods import with_day
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED
-from tallywick.sources.schemas import DATE, FEED_EVENT, FEED_LOG, columns
-from tallywick.sources.tables import DayTable
+from tallywick.sources.ledgers import Ledger
+from tallywick.sources.schemas import BINARY, DATE, FEED_EVENT, FEED_LOG, INT, columns
+from tallywick.sources.tables import LogTable
 from tallywick.streaming.runner import run_stream
 
 STORED_FEED = columns(*FEED_LOG, day=DATE)
+EVENT_INDEX = columns(day=DATE, cell=INT, digest=BINARY)
 
 
 def stream_feed_dedup(
@@ -27,20 +30,25 @@ def stream_feed_dedup(
 ) -> DataFrame:
     """Append each feed event to a day table once, and count the stored events per day.
 
-    Copies may be any time apart, so streaming state would have to hold the whole log. The table
-    holds it anyway, and all copies of an event share a day, so each batch is checked against its
-    own days of the table. That also makes a replayed batch harmless. Rows without a time are
-    quarantined.
+    Copies may be any time apart, so the digest of every stored event is kept in an index by day
+    and minute. All copies of an event share its minute, and a batch reads only the minutes that it
+    touches. Rows without a time are quarantined.
     """
     folder = output_folder(spark, out_dir, "feed_dedup_stream")
-    events = DayTable(folder / FEED.file_name, STORED_FEED)
+    events = LogTable(folder / FEED.file_name, STORED_FEED)
+    index = Ledger(folder / "index", EVENT_INDEX)
     quarantine = folder / f"{FEED.name}_quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timeless = batch.where(F.isnull("ts"))
         timeless.write.mode("overwrite").parquet(quarantine.path_of(f"batch_id={batch_id}"))
         first_copies = batch.groupBy(*FEED_EVENT.names).agg(F.min("loaded_at").alias("loaded_at"))
-        events.append_missing(materialize(with_day(first_copies)), FEED_EVENT.names)
+        entry = {"cell": minute_of_day(F.col("ts")), "digest": _event_digest()}
+        arrived = materialize(with_day(first_copies).withColumns(entry))
+        new = arrived.join(materialize(index.read_near(arrived)), EVENT_INDEX.names, "left_anti")
+        # In this order, a replay either writes the same events over themselves or finds none new.
+        events.deliver(f"batch-{batch_id}", new.drop(*entry).hint("rebalance", "day"))
+        index.record(batch_id, new.select(*EVENT_INDEX.names))
 
     run_stream(FEED.stream(spark, data_dir, files_per_batch), folder, on_batch, every)
     return (
@@ -52,3 +60,9 @@ def stream_feed_dedup(
             count_likes().alias("n_likes"),
         )
     )
+
+
+def _event_digest() -> Column:
+    """128 bits of the SHA-256 of all an event's fields, in a form that tells null from any text."""
+    fields = F.to_json(F.array(*(F.col(name).cast("string") for name in FEED_EVENT.names)))
+    return F.substring(F.unhex(F.sha2(fields, 256)), 1, 16)

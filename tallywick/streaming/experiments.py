@@ -20,9 +20,9 @@ from tallywick.operators.units import user_rates
 from tallywick.periods import with_day
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import EXPERIMENTS, FEED
+from tallywick.sources.ledgers import UpsertTable
 from tallywick.sources.outputs import publish
 from tallywick.sources.schemas import BIGINT, BOOLEAN, columns
-from tallywick.sources.tables import UpsertTable
 from tallywick.streaming.runner import run_stream
 
 USER_HISTOGRAM = columns(
@@ -51,7 +51,7 @@ def stream_experiment_monitor(
     listed = EXPERIMENTS.read(spark, data_dir)
     enrolled = in_experiments(with_day(FEED.stream(spark, data_dir, files_per_batch)), listed)
     folder = output_folder(spark, out_dir, "experiment_monitor")
-    histogram = UpsertTable(folder / "user_histogram", USER_HISTOGRAM)
+    histogram = UpsertTable(folder / "user_histogram", USER_HISTOGRAM, _add_up_users, remembered=1)
 
     def refresh() -> None:
         rates = histogram.read().withColumn("value", F.try_divide("likes", "views"))
@@ -62,7 +62,7 @@ def stream_experiment_monitor(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is merged already has to be evaluated, or its state is not committed.
         moves = materialize(_add_up_users(_moves(batch)))
-        histogram.upsert(str(batch_id), moves, _add_up_users)
+        histogram.upsert(str(batch_id), moves)
         refresh()
 
     run_stream(running_counts(enrolled), folder, on_batch, every)

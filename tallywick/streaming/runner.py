@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from tallywick.execution import parallelism
+from tallywick.periods import DAY
 from tallywick.sources.folders import Folder
-from tallywick.sources.tables import Ledger, SummaryTable
+from tallywick.sources.ledgers import Ledger, Step
+from tallywick.sources.tables import SummaryTable
 
 # Applied to a stream unless the session says otherwise.
 STREAM_SETTINGS = {
@@ -25,11 +26,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-Step = Callable[[DataFrame], DataFrame]
-
-_CHECK_SECONDS = 60
-
-logger = logging.getLogger(__name__)
 _starting = Lock()
 
 
@@ -46,49 +42,42 @@ def run_stream(
     with _stream_settings(rows.sparkSession):
         query = writer.option("checkpointLocation", folder.path_of("checkpoint")).start()
     try:
-        while not query.awaitTermination(_CHECK_SECONDS):
-            _warn_of_dropped_rows(query)
-        _warn_of_dropped_rows(query)
+        query.awaitTermination()
     finally:
         query.stop()
 
 
 def keep_current(
-    rows: DataFrame,
-    folder: Folder,
-    contribute: Step,
-    combine: Step,
-    every: str | None,
-    split_by: Sequence[str] = (),
+    rows: DataFrame, folder: Folder, contribute: Step, combine: Step, every: str | None
 ) -> DataFrame:
-    """Maintain the day table ``results`` in ``folder`` from a stream, and return its rows.
+    """Maintain ``DailyResults`` from what ``contribute`` makes of each micro-batch of a stream."""
+    results = DailyResults(folder, contribute(rows).schema, combine)
+    run_stream(rows, folder, lambda batch, number: results.add(number, contribute(batch)), every)
+    return results.table.read()
+
 
-    ``contribute`` reduces a micro-batch to what it adds to each day, which goes into a ledger.
-    ``combine`` turns the ledger's rows of some days into those days' results, whose first column
-    is the date by which they are divided. Only days that a batch touches are read and written,
-    and doing either twice changes nothing. A ledger with rows per user needs ``split_by``.
+class DailyResults:
+    """The day table ``results`` in a folder, with the ledger of gains from which it follows.
+
+    ``combine`` turns the ledger's rows of some days into those days' results, whose first column is
+    their date, ``days_later`` than the day. Only the days that a batch touches are read, only dates
+    whose figures move are written, and adding a batch twice changes nothing.
     """
-    ledger = Ledger(folder / "ledger", contribute(rows).schema, split_by)
-    schema = combine(ledger.read([])).schema
-    results = SummaryTable(folder / "results", schema, day_column=schema.names[0])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        days = ledger.record(batch_id, contribute(batch))
-        results.overwrite_days(combine(ledger.read(days)))
-
-    run_stream(rows, folder, on_batch, every)
-    return results.read()
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    """Watermarks here drop nothing while files come in order, so any drop is worth a warning."""
-    batches = [
-        progress.batchId
-        for progress in query.recentProgress
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-    ]
-    if batches:
-        logger.warning("Files came out of order: batches %s lost rows of closed periods.", batches)
+
+    def __init__(
+        self, folder: Folder, gains: T.StructType, combine: Step, days_later: int = 0
+    ) -> None:
+        self._ledger = Ledger(folder / "ledger", gains)
+        self._combine = combine
+        self._shift = days_later * DAY
+        schema = combine(self._ledger.read([])).schema
+        self.table = SummaryTable(folder / "results", schema, day_column=schema.names[0])
+
+    def add(self, batch_id: int, gains: DataFrame) -> None:
+        """Record what one micro-batch adds, and bring its days up to date."""
+        if days := self._ledger.record(batch_id, gains):
+            dates = [day + self._shift for day in days]
+            self.table.update_days(self._combine(self._ledger.read(days)), dates)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""What streams keep in Spark's state store, and when they let go of it.
+"""What the daily streams keep in Spark's state store.
 
 The aggregations here run in update mode: a micro-batch emits only the keys that it touches, so it
 costs what its own rows cost, however many came before it.
@@ -7,36 +7,13 @@ costs what its own rows cost, however many came before it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.times import utc_instant
 from tallywick.operators.tallies import first_sightings
 
 
-def while_open(log: DataFrame, start: Column, lifetime: timedelta | None) -> DataFrame:
-    """The rows loaded at most ``lifetime`` after the ``start`` of their day or slot.
-
-    An aggregation that groups by the added ``opened_at`` forgets each period after that time,
-    provided the log's files come in order of arrival. Without a lifetime nothing is dropped or
-    forgotten, and order does not matter.
-
-    A row loaded after its period ``has_begun`` proves that the log has come that far. One from a
-    clock that runs ahead would close periods too soon, so it goes around the watermark.
-    """
-    if lifetime is None:
-        return log.withColumn("opened_at", F.lit(None).cast("timestamp"))
-    start, loaded_at = start.cast("timestamp_ntz"), F.col("loaded_at")
-    timely = log.where(loaded_at <= start + lifetime).withColumns(
-        {"opened_at": utc_instant(start), "has_begun": loaded_at > start}
-    )
-    delay = f"{int(lifetime.total_seconds())} seconds"
-    proving = timely.where("has_begun").withWatermark("opened_at", delay)
-    return proving.unionByName(timely.where("NOT has_begun"))
-
-
 def staged(rows: DataFrame) -> DataFrame:
     """Mark each row with the ``stage`` of the micro-batch that brings it."""
     return rows.withColumn("stage", _current_stage())

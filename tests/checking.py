@@ -58,6 +58,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the only scan of a plan without shuffles read when it was collected."""
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """The plan joins only on keys and never leaves the JVM."""
     unwanted = re.findall(r"Cartesian\w+|\w+NestedLoop\w+|\w+Python|\w+InPandas", plan_of(rows))

@@ -59,13 +59,13 @@ def many_partitions(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A month of logs from some five hundred users."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Ten times as many users, for tests of accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +86,9 @@ def empty_dir(tmp_path_factory) -> str:
     """Logs without a row, beside a list of experiments."""
     experiments = awkward_tables(seed=1)["experiments"]
     return write_tables(tmp_path_factory.mktemp("empty"), experiments=experiments)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

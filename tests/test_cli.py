@@ -28,6 +28,13 @@ def test_options_are_read_by_their_types():
     assert options["groups"] == [0, 3]
 
 
+@pytest.mark.parametrize("job", ["daily_report_load", "event_logs_store", "stream_top_posts"])
+def test_a_job_that_keeps_a_table_needs_its_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        options_of(f"{job} logs")
+    assert "arguments are required" in capsys.readouterr().err
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for arguments in [[], *([name] for name in cli.all_jobs())]:

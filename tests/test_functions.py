@@ -114,5 +114,5 @@ def test_fields_are_read_strictly(spark, kind, readable, damaged):
 
 def test_clock_times_survive_a_daylight_saving_gap(spark):
     skipped = times.clock_time(datetime(2024, 3, 10, 2, 15))
-    shown = F.struct(times.hour_minute(skipped), F.unix_seconds(times.utc_instant(skipped)))
-    assert evaluate(spark, "id int", [(0,)], shown) == [("02:15", 1_710_036_900)]
+    shown = F.struct(times.hour_minute(skipped), times.minute_of_day(skipped))
+    assert evaluate(spark, "id int", [(0,)], shown) == [("02:15", 135)]

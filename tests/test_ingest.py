@@ -1,10 +1,13 @@
 """Typed tables and quarantines: nothing is lost, changed or stored twice."""
 
+import pytest
+
 from tallywick.operators.exports import repeat_rows
 from tallywick.plans import ingest, ingest_sql
 from tallywick.sources.inputs import FEED, MESSAGES
-from tests.builders import export_lines, frame, message, write_tables
-from tests.checking import assert_matches_sql, assert_rows, data_files
+from tallywick.sources.tables import FlatTable
+from tests.builders import deliver, event, export_lines, frame, message, write_tables
+from tests.checking import Stopped, assert_matches_sql, assert_rows, data_files, stopping
 
 # Export lines made up for the tests.
 FEED_LINE = "1\t2\tview\t2024-01-31 08:05:09\t0\t30\t\t\\N\tAland\t1"
@@ -18,8 +21,38 @@ def test_stored_and_quarantined_rows_add_up_to_the_logs(spark, awkward_dir, tmp_
     assert_matches_sql(counts, ingest_sql.EVENT_LOGS_STORE, awkward_dir)
     for log in FEED, MESSAGES:
         set_aside = spark.read.parquet(str(tmp_path / f"{log.name}_quarantine"))
-        written = log.read(spark, str(tmp_path)).unionByName(set_aside.drop("reason")).drop("day")
-        assert_rows(written, log.read(spark, awkward_dir).collect())
+        written = log.read(spark, str(tmp_path)).unionByName(set_aside.drop("reason", "delivery"))
+        assert_rows(written.drop("day"), log.read(spark, awkward_dir).collect())
+
+
+def test_a_later_delivery_adds_to_its_day_once(spark, tmp_path):
+    first = [event("2024-01-10")] * 5 + [event("2024-01-10", None)]
+    second = [event("2024-01-10"), event("2024-01-10", action="?", loaded_at="2024-01-13")]
+    out = tmp_path / "out"
+
+    def store(folder, *files):
+        for rows in files:
+            deliver(tmp_path / folder, FEED, rows)
+        deliver(tmp_path / folder, MESSAGES, [])
+        counts = ingest.event_logs_store(spark, str(tmp_path / folder), out_dir=str(out))
+        return counts.select("outcome", "n_rows")
+
+    store("first", first)
+    with stopping(FlatTable, "append_missing"), pytest.raises(Stopped):
+        store("second", second)
+    expected = [("stored", 6), ("no_user", 1), ("bad_action", 1)]
+    assert_rows(store("second"), expected)
+    files = data_files(out)
+    assert_rows(store("first", second), expected)
+    assert data_files(out) == files
+
+
+def test_a_merge_keeps_what_earlier_merges_added(spark, tmp_path):
+    other_line, out = MESSAGE_LINE.replace("1\t2", "3\t4"), str(tmp_path / "out")
+    for name, line in ("first", MESSAGE_LINE), ("second", other_line), ("again", MESSAGE_LINE):
+        tables = dict(message_actions=[message("2024-01-05", 9)], message_lines=export_lines(line))
+        ingest.message_lines_merge(spark, write_tables(tmp_path / name, **tables), out_dir=out)
+    assert_rows(MESSAGES.read(spark, out).select("user_id"), [(1,), (3,), (9,)])
 
 
 def test_overlapping_exports_store_each_line_once(spark, tmp_path):
@@ -46,9 +79,9 @@ def test_merging_again_adds_nothing(spark, tmp_path):
     out = tmp_path / "out"
     figures = "n_exported", "n_logged", "n_added", "n_after"
 
-    for _ in range(2):
+    for expected in (3, 1, 2, 3), (3, 3, 0, 3):
         merged = ingest.message_lines_merge(spark, data_dir, out_dir=str(out))
-        assert_rows(merged.select(*figures), [(3, 1, 2, 3)])
+        assert_rows(merged.select(*figures), [expected])
     unchanged = MESSAGES.read(spark, str(out)).where("day(loaded_at) != 30").drop("day")
     assert_rows(unchanged, [row.values() for row in logged])
 

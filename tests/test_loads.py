@@ -1,6 +1,6 @@
 """Loads that are retried, interrupted or corrected."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -9,7 +9,7 @@ from tallywick.plans import loads, loads_sql
 from tallywick.sources.folders import Folder
 from tallywick.sources.schemas import FEED_LOG, MESSAGE_LOG
 from tallywick.sources.tables import DayTable
-from tests.builders import at, event, frame, message, write_tables
+from tests.builders import at, awkward_tables, event, frame, message, write_tables
 from tests.checking import Stopped, assert_matches_sql, assert_rows, data_files, stopping
 
 RUN_DATE = date(2024, 1, 30)
@@ -94,18 +94,23 @@ def test_restating_rewrites_only_dates_with_new_late_rows(spark, tmp_path):
 
 
 def test_totals_take_batches_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
-    def upsert(**batch):
-        return loads.user_totals_upsert(spark, awkward_dir, table_dir=str(tmp_path), **batch)
+    feed, table = awkward_tables(seed=1)["feed_actions"], tmp_path / "table"
 
-    middle = datetime(2024, 1, 15)
-    upsert(loaded_from=middle)
+    def upsert(folder, rows):
+        data_dir = write_tables(tmp_path / folder, feed_actions=rows)
+        try:
+            return loads.user_totals_upsert(spark, data_dir, table_dir=str(table))
+        finally:
+            (tmp_path / folder / "feed_actions.parquet").write_text("no longer readable")
+
+    upsert("later", feed[1000:])
+    files = data_files(table)
     with stopping(Folder, "write_text"), pytest.raises(Stopped):
-        upsert(loaded_before=middle)
-    upsert(loaded_before=middle)
-    totals = upsert(loaded_from=middle)
+        upsert("stopped", feed[:1000])
+    upsert("earlier", feed[:1000])
+    totals = upsert("again", feed[:999:-1])
+    assert files < data_files(table)
 
     whole_log = f"SELECT * EXCLUDE (n_batches) FROM ({loads_sql.USER_TOTALS_UPSERT})"
     assert_matches_sql(totals.drop("n_batches"), whole_log, awkward_dir)
     assert_rows(totals.select("n_batches").distinct(), [(1,), (2,)])
-    with pytest.raises(ValueError, match="overlaps"):
-        upsert(loaded_from=datetime(2024, 1, 20))

@@ -1,18 +1,21 @@
 """Declared schemas, stored tables and analysts' queries."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallywick.plans.kpis import parameterised_feed_query
+from tallywick.sources import ledgers
 from tallywick.sources.folders import Folder
 from tallywick.sources.inputs import MESSAGES
+from tallywick.sources.ledgers import Ledger, UpsertTable
 from tallywick.sources.queries import MissingParameterError
-from tallywick.sources.schemas import BIGINT, DATE, TEXT, SchemaError, columns
-from tallywick.sources.tables import DayTable, Ledger, SummaryTable, UpsertTable
+from tallywick.sources.schemas import BIGINT, DATE, INT, TEXT, SchemaError, columns
+from tallywick.sources.tables import DayTable, SummaryTable
 from tests.builders import event, frame, message, write_tables
-from tests.checking import assert_rows, data_files
+from tests.checking import Stopped, assert_rows, data_files, plan_of, rows_scanned, stopping
 
 COUNTS = columns(day=DATE, n=BIGINT)
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -109,24 +112,52 @@ def test_only_missing_rows_are_appended(folder, counts, tmp_path):
     assert data_files(tmp_path) == files
 
 
-def test_a_replayed_batch_overwrites_itself_in_a_ledger(folder, counts):
-    ledger = Ledger(folder, COUNTS)
-    for batch_id in (0, 1, 1):
-        assert ledger.record(batch_id, counts((MONDAY, 5))) == {MONDAY}
-    assert_rows(ledger.read([MONDAY]), [(MONDAY, 5, 0), (MONDAY, 5, 1)])
-
-
-def test_an_upsert_takes_effect_once_or_not_at_all(folder, counts):
-    table = UpsertTable(folder, COUNTS)
+def test_only_days_that_differ_are_written(folder, counts, tmp_path):
+    table = SummaryTable(folder, COUNTS)
+    table.update_days(counts((MONDAY, None), (TUESDAY, 2)), [MONDAY, TUESDAY])
+    files = data_files(tmp_path / f"day={MONDAY}")
+    table.update_days(counts((MONDAY, None)), [MONDAY, TUESDAY])
+    assert_rows(table.read(), [(MONDAY, None)])
+    assert data_files(tmp_path / f"day={MONDAY}") == files
+
+
+def test_a_ledger_stays_compact_through_stops_and_replays(folder, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledgers, "FAN_IN", 2)
+    for batch_id in range(8):
+        rows = counts((MONDAY, 1), *[(TUESDAY, 1)] * (batch_id % 2))
+        ledger = Ledger(folder, COUNTS, add_up)
+        with stopping(Folder, "write_text"), pytest.raises(Stopped):
+            ledger.record(batch_id, rows)
+        assert sum(row.n for row in ledger.read([MONDAY]).collect()) == batch_id
+        for _ in range(2):
+            assert MONDAY in Ledger(folder, COUNTS, add_up).record(batch_id, rows)
+    assert_rows(Ledger(folder, COUNTS).read([MONDAY, TUESDAY]), [(MONDAY, 8), (TUESDAY, 4)])
+    assert len(list(tmp_path.glob(f"day={MONDAY}/segment=*"))) <= 4
+
+
+def test_a_few_cells_are_read_without_their_day(spark, folder):
+    schema = columns(day=DATE, cell=INT, id=BIGINT)
+    ledger = Ledger(folder, schema)
+    rows = spark.range(200_000).selectExpr(f"DATE '{MONDAY}' day", "int(id % 1000) cell", "id")
+    ledger.record(0, rows)
+    near = ledger.read_near(frame(spark, schema, [(MONDAY, cell, 0) for cell in (3, 4, 500, 998)]))
+    assert len(near.collect()) == 800
+    assert rows_scanned(near) < 2500
+
+
+def test_an_upsert_takes_effect_once_or_not_at_all(folder, counts, monkeypatch):
+    monkeypatch.setattr(ledgers, "FAN_IN", 2)
+    table = UpsertTable(folder, COUNTS, add_up)
     for name in "abc":
-        assert table.upsert(name, counts((MONDAY, 1)), add_up)
-    assert not table.upsert("a", counts((MONDAY, 1)), add_up)
+        assert table.upsert(name, counts((MONDAY, 1)))
+    assert not table.upsert("a", counts((MONDAY, 1)))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert("d", counts((MONDAY, 10)), lambda rows: failing(add_up(rows)))
+        table.upsert("d", failing(counts((MONDAY, 10)).repartition(2)))
     assert_rows(table.read(), [(MONDAY, 3)])
-    assert table.batches() == ["a", "b", "c"]
-    assert UpsertTable(folder, COUNTS).upsert("d", counts((MONDAY, 10)), add_up)
+    assert table.batches() == ["c", "b", "a"]
+    assert UpsertTable(folder, COUNTS, add_up, remembered=1).upsert("d", counts((MONDAY, 10)))
     assert_rows(table.read(), [(MONDAY, 13)])
+    assert table.batches() == ["d"]
 
 
 def test_small_files_are_replaced_without_leftovers(folder, tmp_path):
@@ -140,13 +171,27 @@ def test_quotes_in_a_parameter_are_data(spark, tmp_path):
     # A made-up attempt at injection.
     hostile = "x\\' OR '1'='1 {feed} :other"
     data_dir = write_tables(tmp_path, feed_actions=[event(country=hostile), event()])
-    query = "SELECT country FROM {feed} WHERE country = :country"
+    query = "SELECT country FROM feed WHERE country = :country"
     found = parameterised_feed_query(spark, data_dir, query=query, parameters={"country": hostile})
     assert_rows(found, [(hostile,)])
 
 
 @pytest.mark.parametrize("parameters", [None, {"other": 1}])
 def test_a_missing_parameter_is_refused(spark, empty_dir, parameters):
-    query = "SELECT * FROM {feed} WHERE age > :youngest"
+    query = "SELECT * FROM feed WHERE age > :youngest"
     with pytest.raises(MissingParameterError, match="youngest"):
         parameterised_feed_query(spark, empty_dir, query=query, parameters=parameters)
+
+
+def test_a_query_reaches_spark_as_written(spark, tmp_path):
+    feed = [event(country="Veldoria"), event(None, country="Veldorib"), event()]
+    query = """WITH long AS (SELECT * FROM feed WHERE country RLIKE '^[A-Z][a-z]{7}$')
+        SELECT country, '{{x}} {feed}' AS braces FROM long ORDER BY country DESC -- latest first"""
+    found = parameterised_feed_query(spark, write_tables(tmp_path, feed_actions=feed), query=query)
+    assert found.collect() == [("Veldorib", "{{x}} {feed}"), ("Veldoria", "{{x}} {feed}")]
+    assert not [table for table in spark.catalog.listTables() if table.isTemporary]
+
+
+def test_the_usual_query_opens_only_its_own_days(spark, sparse_dir):
+    plan = plan_of(parameterised_feed_query(spark, sparse_dir))
+    assert re.search(r"PartitionFilters: .*>= 2024-01-16.*<= 2024-01-29", plan)

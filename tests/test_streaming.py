@@ -1,25 +1,27 @@
 """Streams give their final result however the rows are batched and wherever they are stopped."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywick.operators.comparisons import in_experiments
 from tallywick.periods import with_day
+from tallywick.plans.ingest import event_logs_store
 from tallywick.sources.folders import Folder
-from tallywick.sources.inputs import EXPERIMENTS, FEED, MESSAGES, stream_logs
-from tallywick.sources.tables import DayTable, SummaryTable, UpsertTable
+from tallywick.sources.inputs import EXPERIMENTS, FEED, MESSAGES
+from tallywick.sources.ledgers import Ledger, UpsertTable
+from tallywick.sources.tables import SummaryTable
 from tallywick.streaming import alerts, daily, deduplication, experiments
 from tallywick.streaming.alerts_sql import EXACT_SLOT_USERS
 from tallywick.streaming.runner import STREAM_SETTINGS, run_stream
-from tests.builders import at, awkward_tables, deliver, event, message
+from tests.builders import at, awkward_tables, deliver, event, message, write_tables
 from tests.checking import JOBS, assert_matches_sql, assert_rows, data_files, sql_of, stopping
 
 # Where each job is crashed: after a batch has written something, but before it is committed.
 CRASHES = {
     "stream_experiment_monitor": (UpsertTable, "read", 2),
-    "stream_feed_dedup": (DayTable, "append_missing", 1),
+    "stream_feed_dedup": (Ledger, "record", 1),
+    "stream_slot_metrics": (Ledger, "record", 2),
+    "stream_daily_report": (Ledger, "record", 2),
     "stream_sigma_alerts": (SummaryTable, "overwrite_days", 2),
 }
 USUAL_CRASH = (SummaryTable, "overwrite_days", 1)
@@ -36,11 +38,7 @@ def state_of(spark, folder):
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_a_stream_survives_a_crash_and_restarts(spark, tmp_path, name):
     tables, data = awkward_tables(seed=2, size=900), tmp_path / "in"
-    needs_order = name in ("stream_slot_metrics", "stream_sigma_alerts")
-    parts = {
-        log: thirds(sorted(rows, key=lambda row: row["loaded_at"]) if needs_order else rows)
-        for log, rows in ((FEED, tables[FEED.name]), (MESSAGES, tables[MESSAGES.name]))
-    }
+    parts = {log: thirds(tables[log.name]) for log in (FEED, MESSAGES)}
 
     def run():
         return JOBS[name](spark, str(data), out_dir=str(tmp_path / "out"), files_per_batch=1)
@@ -57,6 +55,18 @@ def test_a_stream_survives_a_crash_and_restarts(spark, tmp_path, name):
             run()
     # So few users share a slot here that even the job which estimates them must be exact.
     assert_matches_sql(run(), sql_of(name) or EXACT_SLOT_USERS, data)
+    assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_slot_metrics", "stream_daily_report", "stream_feed_dedup"]
+)
+def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path, name):
+    data, out = write_tables(tmp_path / "in", **awkward_tables(seed=4, size=200)), tmp_path / "out"
+    JOBS[name](spark, data, out_dir=str(out))
+    for commit in (out / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    assert_matches_sql(JOBS[name](spark, data, out_dir=str(out)), sql_of(name), data)
 
 
 def test_neither_a_fast_clock_nor_a_lagging_log_loses_rows(spark, tmp_path):
@@ -82,39 +92,54 @@ def test_neither_a_fast_clock_nor_a_lagging_log_loses_rows(spark, tmp_path):
     assert_rows(slots.select("slot", "n_users", "n_views", "n_senders", "n_receivers"), expected)
 
 
-def test_files_out_of_order_are_reported(spark, tmp_path, caplog):
-    for day in "20", "21", "01":
-        deliver(tmp_path, FEED, [event(f"2024-01-{day} 10:00")])
-    daily.stream_top_posts(spark, str(tmp_path), close_after_days=1, files_per_batch=1)
-    assert "out of order: batches [2]" in caplog.text
+@pytest.mark.parametrize("name", ["stream_slot_metrics", "stream_sigma_alerts"])
+def test_files_in_reverse_order_of_arrival_lose_nothing(spark, tmp_path, name):
+    tables = awkward_tables(seed=5, size=600)
+    for log in FEED, MESSAGES:
+        for rows in reversed(thirds(sorted(tables[log.name], key=lambda row: row["loaded_at"]))):
+            deliver(tmp_path, log, rows)
+    assert_matches_sql(JOBS[name](spark, str(tmp_path), files_per_batch=1), sql_of(name), tmp_path)
 
 
-def test_only_open_slots_are_kept_in_state(spark, tmp_path):
-    data = tmp_path / "in"
-    for time in "10:01", "12:01", "12:16", "12:17":
-        ts = f"2024-01-01 {time}"
-        deliver(data, FEED, [event(ts), event("2024-06-01", loaded_at=ts)])
-        deliver(data, MESSAGES, [message(ts), message("2024-06-01", loaded_at=ts)])
-    sightings = alerts.slot_sightings(*stream_logs(spark, str(data), 1), timedelta(minutes=15))
-    run_stream(sightings, Folder(spark, str(tmp_path)), lambda batch, _: batch.count(), None)
-    open_slots = [(at(slot),) for slot in ("2024-01-01 12:00", "2024-01-01 12:15", "2024-06-01")]
-    assert_rows(state_of(spark, tmp_path).select("slot").distinct(), open_slots)
-    assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+def test_a_log_stored_by_day_can_be_streamed_in_small_batches(spark, awkward_dir, tmp_path):
+    event_logs_store(spark, awkward_dir, out_dir=str(tmp_path))
+    alarms = alerts.stream_sigma_alerts(spark, str(tmp_path), files_per_batch=8)
+    assert_matches_sql(alarms, sql_of("stream_sigma_alerts"), tmp_path)
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_feed_daily_kpis", "stream_audience_overlap", "stream_top_posts"]
-)
-def test_closed_days_leave_the_state_but_stay_in_the_results(spark, tmp_path, name):
+def test_only_finished_slots_have_stored_alarms(spark, tmp_path):
     data, out = tmp_path / "in", tmp_path / "out"
-    arrivals = [("01", "01 10:00"), ("02", "02 10:00"), ("01", "03 00:00")]
-    for user, (day, loaded) in enumerate([*arrivals, *[("09", "09 10:00")] * 2]):
-        timing = dict(ts=f"2024-01-{day} 10:00", user_id=user % 2, loaded_at=f"2024-01-{loaded}")
-        deliver(data, FEED, [event(**timing)])
-        deliver(data, MESSAGES, [message(**timing)])
-    results = JOBS[name](spark, str(data), close_after_days=1, out_dir=str(out), files_per_batch=1)
-    assert_matches_sql(results, sql_of(name), data)
-    assert_rows(state_of(spark, out).selectExpr("day(day)").distinct(), [(9,)])
+    deliver(data, MESSAGES, [])
+
+    def returned_and_stored(feed):
+        deliver(data, FEED, feed)
+        returned = alerts.stream_sigma_alerts(spark, str(data), out_dir=str(out))
+        tables = returned, spark.read.parquet(str(out / "alerts"))
+        return [sorted((row.slot.day, row.level) for row in table.collect()) for table in tables]
+
+    begun = [event(f"2024-01-0{day} 12:01") for day in (1, 1, 1, 2, 2, 2, 2, 3)]
+    assert returned_and_stored(begun) == [[(2, "minor"), (3, "drop")], [(2, "minor")]]
+    files = data_files(out / "alerts")
+    rest = [event("2024-01-03 12:09")] * 8
+    assert returned_and_stored(rest) == [[(2, "minor"), (3, "surge")], [(2, "minor")]]
+    assert returned_and_stored([event("2024-01-03 12:31")]) == [[(2, "minor"), (3, "surge")]] * 2
+    assert files < data_files(out / "alerts")
+
+
+def test_a_date_whose_figures_stay_keeps_its_file(spark, tmp_path):
+    data, out = tmp_path / "in", tmp_path / "out"
+
+    def views_after(feed, messages):
+        deliver(data, FEED, feed)
+        deliver(data, MESSAGES, messages)
+        report = daily.stream_daily_report(spark, str(data), out_dir=str(out))
+        return report.where("variable = 'os'").select("value", "views", "messages_sent")
+
+    assert_rows(views_after([event()], [message()]), [("north", 1, 1)])
+    files = data_files(out / "results")
+    assert_rows(views_after([event(user_id=7, os="south")] * 2, []), [("north", 1, 1)])
+    assert data_files(out / "results") == files
+    assert_rows(views_after([], [message(user_id=7)]), [("north", 1, 1), ("south", 2, 1)])
 
 
 @pytest.mark.parametrize("last_message", ["2024-01-01 09:00", "2024-01-03 13:01"])
@@ -124,7 +149,7 @@ def test_an_alarm_waits_for_its_own_log_and_no_other(spark, tmp_path, last_messa
     def alarms_after(feed, messages):
         deliver(data, FEED, feed)
         deliver(data, MESSAGES, messages)
-        options = dict(logs_ended=False, out_dir=str(tmp_path / "out"))
+        options = dict(include_open=False, out_dir=str(tmp_path / "out"))
         return alerts.stream_sigma_alerts(spark, str(data), **options).select("value", "level")
 
     usual = [event("2024-01-01 12:01"), event("2024-01-02 12:01")] * 2
