@@ -45,20 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure flat ``rows`` and mark them for broadcast if they fit; otherwise a join shuffles."""
-    stored = materialize(rows)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * len(stored.columns)))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return _measured(materialize(rows), max_bytes)
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), *, is_stored: bool = False
+) -> DataFrame:
     """Add to each row the columns of its group's ``summary`` row.
 
     Keys must not be null. Without keys, ``summary`` is at most one row, read as a scalar subquery.
+    One that ``is_stored`` already is not materialized again.
     """
     if by:
-        return rows.join(broadcast_if_small(summary), list(by))
+        stored = summary if is_stored else materialize(summary)
+        return rows.join(_measured(stored, BROADCAST_BYTES), list(by))
     packed = summary.select(F.struct(*summary.columns)).scalar()
     return rows.withColumn("summary", packed).select(*rows.columns, "summary.*")
 
@@ -90,5 +90,12 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
         return [future.result() for future in running]
 
 
+def _measured(stored: DataFrame, max_bytes: int) -> DataFrame:
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * len(stored.columns)))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -31,6 +31,19 @@ def student_p_value(t: Column, df: Column) -> Column:
     return F.when(df > _NEARLY_NORMAL_DF, nearly_normal).otherwise(exact)
 
 
+def kolmogorov_p_value(x: Column) -> Column:
+    """The upper tail of the limiting Kolmogorov distribution.
+
+    It has two series, of which one converges fast below 1 and the other above. Five terms of either
+    reach the precision of a double.
+    """
+    square, terms = x * x, range(1, 6)
+    below = sum(F.exp(-((2 * k - 1) ** 2) * math.pi**2 / 8 / square) for k in terms)
+    above = sum((-1) ** (k - 1) * F.exp(-2 * k * k * square) for k in terms)
+    near_zero = 1 - math.sqrt(2 * math.pi) / x * below
+    return F.when(x <= 0, 1.0).when(x < 1, near_zero).otherwise(2 * above)
+
+
 def log_gamma(x: Column) -> Column:
     """The natural logarithm of the gamma function, for positive ``x``."""
     return _call("Gamma", "logGamma", x)

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywick.execution import attach, materialize
+from tallywick.functions.actions import count_likes, count_views, pooled_ctr, smoothed_ctr
 from tallywick.functions.labels import TOTAL, ctr_cohort
-from tallywick.operators.shaping import by_segment, transpose
+from tallywick.operators.audience import identified
+from tallywick.operators.rollups import FEED_COUNTS
+from tallywick.operators.shaping import add_up, by_segment, transpose, with_blank_rows
+from tallywick.operators.units import PROFILE_COLUMNS, user_rates
 
 COHORTS = ("low_ctr", "high_ctr")
 AVERAGED = ("likes", "views", "ctr", "age", "gender")
@@ -37,3 +42,43 @@ def cohort_counts(profiles: DataFrame) -> DataFrame:
         .fillna({"segment": TOTAL})
         .withColumnRenamed("segment", "value")
     )
+
+
+def post_mix(test: DataFrame, control: DataFrame, threshold: float, strength: float) -> DataFrame:
+    """Split each cohort's rate, relative to the control's, into what it saw and how it responded.
+
+    A post's usual rate is its smoothed rate in the ``control`` rows, and ``expected_ctr`` is the
+    mean of that over a cohort's views. ``mix_ratio`` compares this with the control's overall rate,
+    and ``response_ratio`` compares the cohort's own rate with it.
+    """
+    counted = count_views().alias("views"), count_likes().alias("likes")
+    posts = materialize(identified(control).groupBy("post_id").agg(*counted))
+    overall = posts.agg(pooled_ctr().alias("overall_ctr"))
+    usual_ctr = smoothed_ctr(F.col("overall_ctr"), strength).alias("usual_ctr")
+    usual = attach(posts, overall).select("post_id", usual_ctr)
+
+    shown = _counts_by_cohort_and_post(test, threshold).join(usual, "post_id", "left")
+    expected_likes = F.sum(F.col("views") * F.coalesce("usual_ctr", "overall_ctr"))
+    expected_ctr = F.try_divide(expected_likes, F.sum("views"))
+    return (
+        with_blank_rows(attach(shown, overall), cohort=COHORTS)
+        .groupBy("cohort")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in FEED_COUNTS),
+            F.count(F.when(F.col("views") > 0, F.col("post_id"))).alias("n_posts"),
+            pooled_ctr().alias("ctr"),
+            expected_ctr.alias("expected_ctr"),
+            F.try_divide(expected_ctr, F.max("overall_ctr")).alias("mix_ratio"),
+            F.try_divide(pooled_ctr(), expected_ctr).alias("response_ratio"),
+        )
+    )
+
+
+def _counts_by_cohort_and_post(feed: DataFrame, threshold: float) -> DataFrame:
+    """Both sides of the join are stored, which lets Spark split a profile that saw most posts."""
+    profile = F.struct("user_id", *PROFILE_COLUMNS).alias("profile")
+    by_post = user_rates(feed, [*PROFILE_COLUMNS, "post_id"])
+    seen = materialize(by_post.select(profile, "post_id", *FEED_COUNTS))
+    cohort = ctr_cohort(pooled_ctr(), threshold).alias("cohort")
+    placed = seen.join(materialize(seen.groupBy("profile").agg(cohort)), "profile")
+    return add_up(placed, ["cohort", "post_id"], FEED_COUNTS)

@@ -30,6 +30,7 @@ from tallywick.operators.significance import (
     WELCH_FIGURES,
     mann_whitney_test,
     welch_test,
+    welch_test_of_counts,
 )
 from tallywick.operators.summaries import fixed_bins, histogram
 from tallywick.operators.units import (
@@ -78,13 +79,14 @@ def scorecard(
     blanks = for_each(comparisons, variant=variants)
     chosen = samples.where(F.col("variant").isin(*variants))
     samples = chosen.unionByName(blanks, allowMissingColumns=True)
+    counts = materialize(samples.groupBy(*key, "is_test", "value").count())
 
     def rows_of(tests: DataFrame, method: str, statistic: Column) -> DataFrame:
         named = F.lit(method).alias("method")
         return tests.select(*key, named, *SIZES, statistic.alias("statistic"), "p_value")
 
-    ranks = mann_whitney_test(samples.where(F.col("variant") != "linearized"), key)
-    return rows_of(welch_test(samples, key), "welch", F.col("t")).unionByName(
+    ranks = mann_whitney_test(counts.where(F.col("variant") != "linearized"), key, "count")
+    return rows_of(welch_test_of_counts(counts, key, "count"), "welch", F.col("t")).unionByName(
         rows_of(ranks, "mann_whitney", F.when(F.isnotnull("z"), F.col("u")))
     )
 

@@ -13,7 +13,9 @@ from tallywick.execution import BROADCAST_BYTES, attach, materialize, parallelis
 from tallywick.functions.actions import pooled_ctr
 from tallywick.functions.hashing import poisson_weight
 from tallywick.operators.ordering import running_totals
+from tallywick.operators.shaping import stack
 from tallywick.operators.significance import WELCH_FIGURES, moments, with_welch_test
+from tallywick.operators.summaries import automatic_bins, describe, histogram
 
 # A numbered value is two 8-byte fields.
 BROADCAST_VALUES = BROADCAST_BYTES // 16
@@ -66,6 +68,15 @@ def replicate_differences(
     return attach(attach(differences, observed), differences.agg(share))
 
 
+def replicate_histograms(differences: DataFrame, weights: DataFrame, test_group: int) -> DataFrame:
+    """A histogram of each ``series`` in ``replicate_differences`` and in ``weight_totals``."""
+    rates = {name: name for name in ("ctr_test", "ctr_control", "diff")}
+    side = F.when(F.col("exp_group") == test_group, "weight_test").otherwise("weight_control")
+    totals = weights.select(side.alias("series"), F.col("total_weight").alias("value"))
+    values = materialize(stack(differences, [], "series", **rates).unionByName(totals))
+    return histogram(values, automatic_bins(describe(values, ["series"])), ["series"])
+
+
 def percentile_interval(differences: DataFrame, alpha: float) -> DataFrame:
     """One row: the range of ``replicate_differences``, less ``alpha / 2`` at either end."""
     return differences.agg(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywick.functions.distributions import normal_p_value, student_p_value
+from tallywick.functions.distributions import kolmogorov_p_value, normal_p_value, student_p_value
 from tallywick.operators.ordering import running_totals
 
 SIZES = ("n_test", "n_control")
@@ -68,11 +68,7 @@ def mann_whitney_test(
     before it. ``z`` and ``p_value`` are null if a side has under two values or all values tie.
     A column named in ``count`` lets each row stand for that many equal values.
     """
-    copies = F.lit(1) if count is None else F.col(count)
-    test, control = _sides(F.when(F.isnotnull("value"), copies))
-    counts = samples.groupBy(*by, "value").agg(
-        F.zeroifnull(F.sum(test)).alias("tests"), F.zeroifnull(F.sum(control)).alias("controls")
-    )
+    counts = _value_counts(samples, by, count)
     tests = _exact(F.col("tests"))
     tied = tests + F.col("controls")
     sums = (
@@ -98,6 +94,28 @@ def mann_whitney_test(
     ).withColumn("p_value", normal_p_value(F.col("z")))
 
 
+def kolmogorov_smirnov_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The largest gaps between the sides' shares of values up to any point, and their p-value.
+
+    At ``gap_down`` the test side has more low values, and at ``gap_up`` fewer. The p-value is the
+    limiting one, which ties make conservative. With an empty side all four figures are null.
+    """
+    ranked = running_totals(_value_counts(samples, by), by, "value", ["tests", "controls"])
+    test, control = (
+        F.try_divide(F.col(f"{side}_before") + F.col(side), f"{side}_total")
+        for side in ("tests", "controls")
+    )
+    gaps = ranked.groupBy(*by).agg(
+        F.zeroifnull(F.sum("tests")).alias("n_test"),
+        F.zeroifnull(F.sum("controls")).alias("n_control"),
+        F.max(test - control).alias("gap_down"),
+        F.max(control - test).alias("gap_up"),
+    )
+    size = F.expr("try_divide(double(n_test) * n_control, n_test + n_control)")
+    measured = gaps.withColumn("distance", F.greatest("gap_down", "gap_up"))
+    return measured.withColumn("p_value", kolmogorov_p_value(F.col("distance") * F.sqrt(size)))
+
+
 def significant_share(tests: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
     """How many of the non-null p-values are at most ``alpha``, and their ``share``."""
     return (
@@ -110,6 +128,15 @@ def significant_share(tests: DataFrame, by: Sequence[str], alpha: float) -> Data
     )
 
 
+def _value_counts(samples: DataFrame, by: Sequence[str], count: str | None = None) -> DataFrame:
+    """How often each side has each ``value``, as ``tests`` and ``controls``."""
+    copies = F.lit(1) if count is None else F.col(count)
+    test, control = _sides(F.when(F.isnotnull("value"), copies))
+    return samples.groupBy(*by, "value").agg(
+        F.zeroifnull(F.sum(test)).alias("tests"), F.zeroifnull(F.sum(control)).alias("controls")
+    )
+
+
 def _sides(value: Column) -> tuple[Column, Column]:
     is_test = F.col("is_test")
     return F.when(is_test, value), F.when(~is_test, value)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywick.execution import attach, materialize
 from tallywick.functions.actions import pooled_ctr
 from tallywick.operators.ordering import running_totals
+from tallywick.operators.shaping import for_each
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -38,9 +39,13 @@ def describe(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def describe_ctr(units: DataFrame) -> DataFrame:
-    """Describe each group's rates, with its units at exactly 0 and 1 and its overall ratio."""
-    spread = describe(units.withColumnRenamed("ctr", "value"), ["exp_group"])
+def describe_ctr(units: DataFrame, spread: DataFrame | None = None) -> DataFrame:
+    """Describe each group's rates, with its units at exactly 0 and 1 and its overall ratio.
+
+    ``spread`` is what ``describe`` says of the rates by group, if that is at hand.
+    """
+    if spread is None:
+        spread = describe(units.withColumnRenamed("ctr", "value"), ["exp_group"])
     extras = units.groupBy("exp_group").agg(
         F.count("*").alias("n_units"),
         F.count_if(F.col("ctr") == 0).alias("n_zero"),
@@ -102,7 +107,7 @@ def histogram(
     layout = materialize(layout.where(low.isNotNull()).select(*by, low, high, usable_bins))
 
     place = F.zeroifnull(F.floor(F.try_divide(bins * (F.col("value") - low), high - low)))
-    binned = attach(values.where(F.isnotnull("value")), layout, by)
+    binned = attach(values.where(F.isnotnull("value")), layout, by, is_stored=True)
     binned = binned.withColumn("bin", F.least(place, bins - 1).cast("int"))
     all_bins = layout.withColumn("bin", F.explode(F.sequence(F.lit(0), bins - 1)))
 
@@ -119,6 +124,19 @@ def histogram(
     )
 
 
+def side_by_side(samples: DataFrame, groups: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """The description and the histogram of each ``variant`` and ``exp_group`` of some samples.
+
+    The groups of a variant share their bin edges, so their counts can be compared bin by bin.
+    """
+    by = ["variant", "exp_group"]
+    group = F.when(F.col("pooled"), 0).otherwise(F.col("exp_group"))
+    scoped = for_each(samples, pooled=(False, True)).withColumn("exp_group", group)
+    described = materialize(describe(scoped, ["pooled", *by]))
+    layout = for_each(automatic_bins(described.where("pooled")), exp_group=groups)
+    return described.where("NOT pooled").drop("pooled"), histogram(samples, layout, by)
+
+
 def _quantile(share: float) -> Column:
     """Aggregate over running counts: the value at place ``share * (n - 1)``, counted from 0."""
     place = share * (F.col("count_total") - 1)

@@ -56,8 +56,8 @@ def ab_test_analysis(
 
     A change that helps some users and hurts others can leave the mean where it was, so no one
     test is enough. The evidence behind them is written to ``out_dir``: each group's summary and
-    histogram, the bootstrap of its overall rate, and the outcome of random pairs of users.
-    ``variants`` may also name ``linearized``.
+    histogram, the bootstrap of its overall rate with its histograms, and the outcome of random
+    pairs of users. ``variants`` may also name ``linearized``.
     """
     rates = user_ctr(spark, data_dir, period=period)
     units = materialize(comparisons.on_sides(rates, test_group, control_group))
@@ -68,9 +68,8 @@ def ab_test_analysis(
         return experiments.scorecard(samples, single_row(spark), variants)
 
     def write_distributions() -> None:
-        samples, by = experiments.raw_and_smoothed(units, strength), ["variant", "exp_group"]
-        summary = materialize(summaries.describe(samples, by))
-        histograms = summaries.histogram(samples, summaries.automatic_bins(summary), by)
+        samples = experiments.raw_and_smoothed(units, strength)
+        summary, histograms = summaries.side_by_side(samples, (test_group, control_group))
         publish(folder, {"ctr_summary.parquet": summary, "ctr_histograms.parquet": histograms})
 
     def write_bootstrap() -> None:
@@ -78,7 +77,13 @@ def ab_test_analysis(
         differences = resampling.replicate_differences(
             units, resampled, test_group, control_group, replicates
         )
-        outputs = {"bootstrap.parquet": resampled, "bootstrap_differences.parquet": differences}
+        weights = resampling.weight_totals(units, replicates, seed)
+        histograms = resampling.replicate_histograms(differences, weights, test_group)
+        outputs = {
+            "bootstrap.parquet": resampled,
+            "bootstrap_differences.parquet": differences,
+            "bootstrap_histograms.parquet": histograms,
+        }
         publish(folder, outputs)
 
     def write_random_pairs() -> None:
@@ -242,3 +247,23 @@ def experiment_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = EXPERIMENTS.read(spark, data_dir)
     units = comparisons.listed_units(FEED.read(spark, data_dir), listed)
     return experiments.split_balance(units, listed.select("experiment_id"))
+
+
+def experiment_distribution_shift(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Compare the whole distributions of both sides' rates, for every listed experiment.
+
+    A change that lifts some users and lowers others shows as a gap in both directions, even if the
+    mean stays. Each experiment's histogram, with both sides on shared bins, goes to ``out_dir``.
+    """
+    listed, key = EXPERIMENTS.read(spark, data_dir), ["experiment_id"]
+    units = comparisons.listed_units(FEED.read(spark, data_dir), listed)
+    is_test, rate = F.col("is_test"), F.try_divide("likes", "views").alias("value")
+    samples = materialize(units.select(*key, is_test, rate))
+
+    layout = summaries.automatic_bins(summaries.describe(samples, key))
+    counts = summaries.histogram(samples, layout, key, {"n_control": ~is_test, "n_test": is_test})
+    publish(output_folder(spark, out_dir, "distribution_shift"), {"histograms.parquet": counts})
+    complete = samples.unionByName(listed.select(key), allowMissingColumns=True)
+    return significance.kolmogorov_smirnov_test(complete, key)

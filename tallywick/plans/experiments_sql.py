@@ -178,3 +178,24 @@ MINIMUM_DETECTABLE_EFFECT = f"""
     FROM ({welch("samples", "variant")})
     JOIN (SELECT variant, avg(scale) FILTER (is_test) AS scale FROM samples GROUP BY variant)
     USING (variant)"""
+
+EXPERIMENT_DISTRIBUTION_SHIFT = f"""
+    WITH rates AS (
+        SELECT experiment_id, is_test, likes / views AS value
+        FROM ({LISTED_UNITS}) WHERE views > 0),
+    shares AS (
+        SELECT experiment_id, x, count(*) FILTER (is_test) AS tests,
+               count(*) FILTER (NOT is_test) AS controls,
+               avg((value <= x)::INT) FILTER (is_test)
+               - avg((value <= x)::INT) FILTER (NOT is_test) AS gap
+        FROM (SELECT DISTINCT experiment_id, value AS x FROM rates) JOIN rates USING (experiment_id)
+        GROUP BY experiment_id, x),
+    gaps AS (
+        SELECT experiment_id, coalesce(max(tests), 0) AS n_test,
+               coalesce(max(controls), 0) AS n_control,
+               max(gap) AS gap_down, max(-gap) AS gap_up, max(abs(gap)) AS distance
+        FROM experiments LEFT JOIN shares USING (experiment_id) GROUP BY experiment_id)
+    SELECT *, if(distance = 0, 1, 2 * list_sum([
+               pow(-1, k - 1) * exp(-2 * pow(k * distance, 2) / (1 / n_test + 1 / n_control))
+               FOR k IN range(1, 5000)])) AS p_value
+    FROM gaps"""

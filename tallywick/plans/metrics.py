@@ -213,3 +213,23 @@ def cohort_crosstab(
     """A group's profiles above and below a rate, counted by system, source and country."""
     profiles = user_ctr_profile(spark, data_dir, period=period, group=group)
     return cohorts.cohort_counts(cohorts.with_cohort(profiles, threshold))
+
+
+def cohort_post_mix_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    test_group: int = TEST_GROUP,
+    control_group: int = CONTROL_GROUP,
+    threshold: float = COHORT_THRESHOLD,
+    strength: float = SMOOTHING_STRENGTH,
+) -> DataFrame:
+    """Whether the test group's cohorts saw differently likeable posts, or responded differently.
+
+    A ``mix_ratio`` far from 1 points to the posts that were shown, and a ``response_ratio`` far
+    from 1 to the users. Their product is the cohort's rate over that of the control group.
+    """
+    feed = FEED.read(spark, data_dir, period)
+    test, control = (units.in_groups(feed, [group]) for group in (test_group, control_group))
+    return cohorts.post_mix(test, control, threshold, strength)

@@ -124,3 +124,23 @@ COHORT_CROSSTAB = f"""
                  unnest([false, false, false, true, true, true]) AS is_total
           FROM ({_COHORTS}))
     GROUP BY 1, 2, 3"""
+
+COHORT_POST_MIX_ANALYSIS = f"""
+    WITH week AS (FROM feed_actions WHERE {EXPERIMENT_WEEK} AND user_id IS NOT NULL),
+    overall AS (SELECT {CTR} AS g FROM week WHERE exp_group = 1),
+    posts AS (
+        SELECT post_id, ({LIKES} + 5 * g) / ({VIEWS} + 5) AS usual
+        FROM week, overall WHERE exp_group = 1 GROUP BY post_id, g),
+    shown AS (
+        SELECT post_id, action,
+               if({LIKES} OVER profile / nullif({VIEWS} OVER profile, 0) > 0.2,
+                  'high_ctr', 'low_ctr') AS cohort
+        FROM week WHERE exp_group = 2
+        WINDOW profile AS (PARTITION BY user_id, country, os, source, age, gender))
+    SELECT cohort, {VIEWS} AS views, {LIKES} AS likes,
+           count(DISTINCT post_id) FILTER (action = 'view') AS n_posts, {CTR} AS ctr,
+           avg(coalesce(usual, g)) FILTER (action = 'view') AS expected_ctr,
+           expected_ctr / nullif(g, 0) AS mix_ratio, ctr / nullif(expected_ctr, 0) AS response_ratio
+    FROM (SELECT g, unnest(['low_ctr', 'high_ctr']) AS cohort FROM overall)
+    LEFT JOIN shown USING (cohort) LEFT JOIN posts USING (post_id)
+    GROUP BY cohort, g"""

@@ -65,10 +65,8 @@ def aa_split_check(
         return materialize(tests.select(F.lit(variant).alias("variant"), "p_value"))
 
     def write_distributions() -> None:
-        by = ["variant", "exp_group"]
-        layout = summaries.automatic_bins(summaries.describe(samples, by))
-        histograms = summaries.histogram(samples, layout, by)
-        summary = summaries.describe_ctr(rates)
+        described, histograms = summaries.side_by_side(samples, groups)
+        summary = summaries.describe_ctr(rates, described.where("variant = 'raw'").drop("variant"))
         publish(folder, {"ctr_summary.parquet": summary, "ctr_histograms.parquet": histograms})
 
     steps = [write_distributions, *(partial(p_values_of, variant) for variant in variants)]
@@ -187,6 +185,29 @@ def bootstrap_weight_totals(
     return resampling.weight_totals(counts, replicates, seed)
 
 
+def bootstrap_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = EXPERIMENT_WEEK,
+    test_group: int = TEST_GROUP,
+    control_group: int = CONTROL_GROUP,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Histograms of the bootstrap: each group's rate, their difference, and the users' weights.
+
+    The change is significant if the histogram of ``diff`` lies to one side of zero. Those of the
+    weights should be narrow bells around the number of replicates.
+    """
+    groups = [test_group, control_group]
+    counts = materialize(user_ctr(spark, data_dir, period=period, groups=groups))
+    resampled = resampling.bootstrap_replicates(counts, replicates, seed)
+    differences = resampling.replicate_differences(counts, resampled, *groups, replicates)
+    weights = resampling.weight_totals(counts, replicates, seed)
+    return resampling.replicate_histograms(differences, weights, test_group)
+
+
 def superiority_probability(
     spark: SparkSession,
     data_dir: str,

@@ -62,6 +62,19 @@ def test_weight_totals_are_those_of_the_bootstrap(spark, sample_dir):
     assert weights.var() == pytest.approx(5000, rel=6 / np.sqrt(len(weights)))
 
 
+def test_the_bootstrap_histograms_are_numpys(spark, sample_dir):
+    series = dict(resampling.bootstrap_difference(spark, sample_dir).toPandas().items())
+    weights = resampling.bootstrap_weight_totals(spark, sample_dir).toPandas()
+    for name, group in ("weight_test", 2), ("weight_control", 1):
+        series[name] = weights.total_weight[weights.exp_group == group]
+    found = resampling.bootstrap_histograms(spark, sample_dir).toPandas().sort_values("bin")
+    assert found.series.nunique() == 5
+    for name, bins in found.groupby("series"):
+        counts, edges = np.histogram(series[name].astype(float), "auto")
+        assert list(bins.n) == list(counts)
+        assert np.allclose([*bins.lo, bins.hi.max()], edges)
+
+
 def test_weights_depend_on_the_seed_alone(spark, awkward_dir):
     units = metrics.user_ctr(spark, awkward_dir)
     first = bootstrap_replicates(units, 20, seed=1).collect()
@@ -137,6 +150,7 @@ def test_random_pairs_agree_with_all_pairs(spark, awkward_dir):
 def test_resampling_without_users(spark, empty_dir):
     assert resampling.aa_resample_pvalues(spark, empty_dir).count() == 0
     assert resampling.poisson_bootstrap(spark, empty_dir).count() == 0
+    assert resampling.bootstrap_histograms(spark, empty_dir).count() == 0
     assert_rows(resampling.superiority_probability(spark, empty_dir), [(0, 0, 0, 0, None)])
     assert_rows(resampling.bootstrap_interval(spark, empty_dir), [(0, None, None, None, None)])
     blanks = [(replicate, *[None] * 5) for replicate in range(3)]

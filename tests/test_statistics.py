@@ -62,6 +62,9 @@ def test_the_read_out_of_a_worked_example(spark, ten_users, tmp_path):
     sizes = [(*key, 5) for key in product(["raw", "smoothed"], [1, 2])]
     assert_rows(written["ctr_summary"].select("variant", "exp_group", "n"), sizes)
     assert_rows(written["ctr_histograms"].groupBy("variant", "exp_group").sum("n"), sizes)
+    edges = written["ctr_histograms"].groupBy("variant", "bin", "lo", "hi").count()
+    assert_rows(edges.select("count").distinct(), [(2,)])
+    assert written["bootstrap_histograms"].select("series").distinct().count() == 5
 
 
 def test_linearization_of_the_worked_example(spark, ten_users, tmp_path):
