@@ -98,4 +98,4 @@ def _measured(stored: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
