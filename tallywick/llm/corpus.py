@@ -1,6 +1,7 @@
 """What all text operators agree on: what a word is, and how a document is identified.
 
-- A null text counts as empty.
+- A null text counts as empty. A text of any length is processed whole, and a task needs memory in
+  proportion to the longest that it meets.
 - A document is its ``doc_id`` together with its text, so rows that share an id but not a text
   stay apart. ``KEY`` names it and gives the reading order: by id, with null ids last.
 - Operators read only ``doc_id`` and ``text``. Those that return documents carry the other columns

@@ -3,7 +3,6 @@
 from hashlib import sha256
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallywick.llm import queries, queries_sql
 from tallywick.llm.exact_dedup import exact_duplicates, frequent_digests
@@ -33,8 +32,8 @@ def test_the_split_does_not_change_the_result(spark, many_partitions, counters):
 
 
 def test_the_summary_keeps_every_frequent_digest(spark):
-    value = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END")
-    digests = spark.range(0, 30_000, 1, 7).select(value.cast("string").cast("binary").alias("digest"))
+    value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END"
+    digests = spark.range(0, 30_000, 1, 7).selectExpr(f"binary(string({value})) AS digest")
     found = {row.digest for row in frequent_digests(digests, 128).collect()}
     assert {b"-1", b"-2"} <= found and len(found) <= 128
 

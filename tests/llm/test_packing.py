@@ -85,7 +85,8 @@ def test_instruction_data_keeps_all_three_limits(spark, vocabulary, ids_of):
         assert all(np.less_equal(used, limits))
         found[piece.doc_id] += tokens[piece.offset : piece.offset + piece.length]
     for doc_id, turns in rows:
-        assert found[doc_id] == [(id_, bool(on)) for text, on in turns or () for id_ in ids_of(text)]
+        expected = [(id_, bool(trained)) for text, trained in turns or () for id_ in ids_of(text)]
+        assert found[doc_id] == expected
 
 
 def test_the_dot_product_pairs_items_that_complement_each_other():

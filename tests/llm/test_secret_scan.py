@@ -40,9 +40,9 @@ def kinds_in(spark, texts, **options):
 
 def test_certain_secrets_match_their_patterns(spark, sample_dir, tmp_path):
     chance = random.Random(0)
-    pieces = ["Token", "toKen", "ſecret", "API_key", "=", ": ", '"', "abc", "😀", " ", "\n", "user="]
-    pieces += ["0a" * 6, "AKIA", "Q7" * 4]
-    noise = [(number, "".join(chance.choices(pieces, k=200))) for number in range(10**6, 10**6 + 300)]
+    pieces = ["Token", "toKen", "ſecret", "API_key", "=", ": ", '"', "abc", "😀", " "]
+    pieces += ["\n", "user=", "0a" * 6, "AKIA", "Q7" * 4]
+    noise = [(-number, "".join(chance.choices(pieces, k=200))) for number in range(1, 300)]
     rows = [*stored_texts(sample_dir), *noise, *ODD_ROWS, *[(None, ACCESS_ID)] * 2]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(queries.document_secrets(spark, str(tmp_path)).drop("spans"), by_patterns(rows))
