@@ -168,7 +168,7 @@ def _model_inputs(histories: DataFrame, strength: float, folds: int) -> DataFram
 
 
 def _encoder(rows: DataFrame, numbers: Mapping[str, Column] | None = None) -> Scorer:
-    """A step that adds ``features``: the age band, ``numbers``, and the values common in ``rows``."""
+    """A step that adds ``features``: the age band, ``numbers`` and the common values of rows."""
     band = age_band(F.col("age"))
     derived = {
         "below_25": (band == "25-").cast("int") * _AGE_SCALE,

@@ -45,7 +45,7 @@ class Ledger(TypedTable):
     """What the micro-batches of a stream contributed to each ``day``.
 
     ``fold`` may shorten the rows of segments that are merged. If the rows have an integer ``cell``,
-    they are stored in its order, and ``read_near`` fetches some cells without the rest of their day.
+    they are stored in its order, and ``read_near`` fetches some cells without reading the rest.
     """
 
     def __init__(self, folder: Folder, schema: T.StructType, fold: Step | None = None) -> None:
@@ -169,7 +169,7 @@ class UpsertTable(TypedTable):
 
 
 def _with_one_more(segments: list[Segment]) -> list[Segment]:
-    """The segments after another batch. The last is new, and holds any that are no longer listed."""
+    """The segments after another batch. The last is new, and holds any no longer listed."""
     kept, batches = list(segments), 1
     while len(kept) >= FAN_IN - 1 and kept[1 - FAN_IN].batches == batches:
         kept, batches = kept[: 1 - FAN_IN], batches * FAN_IN

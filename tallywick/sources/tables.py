@@ -153,7 +153,7 @@ class LogTable(DayTable):
     """A day table that only grows, in which every delivery has its own folder within a day."""
 
     def deliver(self, name: str, rows: DataFrame) -> None:
-        """Store ``rows`` in place of an earlier attempt at the same delivery, and of nothing else."""
+        """Store ``rows`` in place of an earlier attempt at this delivery, and of nothing else."""
         writer = self._writer(rows, name).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, "overwrite")
 

@@ -110,7 +110,7 @@ def test_an_outage_is_kept_out_of_its_own_baseline(run):
 
 
 def test_the_sweep_counts_values_strictly_outside_each_band(run):
-    # The second value is 0.71 deviations above its mean, the third exactly 1, the fourth 0.78 below.
+    # From the second on, the values lie 0.71, exactly 1 and -0.78 deviations from their means.
     sweep = run("alert_threshold_sweep", views_at("12:00", 1, 2, 3, 1), sigma_tenths=[7, 8, 10])
     expected = [(7, 3, 2, 1, 1.0), (8, 3, 1, 0, 1 / 3), (10, 3, 0, 0, 0.0)]
     assert_rows(sweep.where("metric = 'n_views'").drop("metric"), expected)
