@@ -18,16 +18,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallywick.execution import parallelism
 from tallywick.llm.arrays import chunks
 from tallywick.llm.corpus import texts_of
 from tallywick.llm.word_tokenizer import WordTokenizer
 
 END_ID = 2
-SHARD_PIECES = 4096
+SHARD_PIECES = 2048
+# A document is cut rather than leave more than this many tokens of a sequence unused.
+DOCUMENT_GAP = 32
 
 _SLICE_BYTES = 4 << 20
 _PIECES = pa.schema(
@@ -41,6 +41,7 @@ _PIECES = pa.schema(
         "loss_mask": pa.binary(),
     }
 )
+_PLACED = pa.schema([*_PIECES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
 class Limits(NamedTuple):
@@ -51,26 +52,41 @@ class Limits(NamedTuple):
     loss_tokens: int = 4096
 
 
-def document_examples(docs: DataFrame) -> DataFrame:
-    """Documents as examples of one turn that bears loss throughout. Other columns are ignored."""
+class Placement(NamedTuple):
+    """The tokens of an ``item`` from ``start`` up to ``end`` lie at ``offset`` in a ``bin``."""
+
+    item: int
+    start: int
+    end: int
+    bin: int
+    offset: int
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str,
+    limits: Limits = Limits(),
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """``pack_examples`` for plain texts, which bear loss throughout and may be cut anywhere."""
     turn = F.struct("text", F.lit(True).alias("trained"))
-    return texts_of(docs).select("doc_id", F.array(turn).alias("turns"))
+    examples = texts_of(docs).select("doc_id", F.array(turn).alias("turns"))
+    return pack_examples(examples, tokenizer_file, limits, shard_pieces, max_gap=DOCUMENT_GAP)
 
 
 def pack_examples(
     examples: DataFrame,
     tokenizer_file: str,
     limits: Limits = Limits(),
-    *,
-    with_ids: bool = True,
     shard_pieces: int = SHARD_PIECES,
+    max_gap: float = math.inf,
 ) -> DataFrame:
     """Tokenize ``doc_id, turns array<struct<text, trained>>`` and place every id in a sequence.
 
-    Each turn ends with ``END_ID``, and an example is cut only if it breaks a limit by itself.
-    Returns one row a piece: ``doc_id, start, length, doc_tokens, loss_tokens, ids, loss_mask,
-    ids_crc32, sequence_id, offset``. ``ids`` holds little-endian 32-bit numbers and ``loss_mask`` a
-    byte for each; without ``with_ids`` neither is shuffled or returned.
+    Each turn ends with ``END_ID``. An example is cut only if it breaks a limit by itself, or to
+    fill a gap of over ``max_gap`` tokens. Returns one row a piece: ``doc_id, start, length,
+    doc_tokens, loss_tokens, ids, loss_mask, sequence_id, offset, ids_crc32``, where ``ids`` holds
+    little-endian 32-bit numbers and ``loss_mask`` a byte for each. Other columns are ignored.
 
     A null text is empty, a null ``trained`` is false, and an example without turns has no pieces.
     Repeated rows and rows without an id are packed like any other. An empty table gives no rows.
@@ -92,17 +108,13 @@ def pack_examples(
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     pieces = sized.mapInArrow(partial(_tokenize, definition, limits), from_arrow_schema(_PIECES))
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    if not with_ids:
-        pieces = pieces.drop("ids", "loss_mask")
-    placed = T.StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(shards))
-    return (
+    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards))
+    placed = (
         pieces.withColumn("shard", shard)
-        .repartition(max(parallelism(spark), shards), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda rows: _pack_shard(limits, rows), placed)
+        .applyInArrow(lambda rows: _pack_shard(limits, max_gap, rows), from_arrow_schema(_PLACED))
     )
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -117,27 +129,35 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", lengths, joined("ids"), joined("loss_mask"))
 
 
-def place_by_dot_product(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and token offset of each item, given a row of ``demands`` for each limit.
+def place_by_dot_product(
+    masks: list[bytes], limits: Limits, max_gap: float = math.inf
+) -> Iterator[Placement]:
+    """Place items, given by their loss masks, each of which fits an empty bin.
 
     One bin is open at a time. Of the items that fit, it takes the one whose demands have the
     largest dot product with its free room, so items that use what is left over are preferred. Each
     dimension is scaled by its limit and weighted by how scarce it is. Ties go to the first item.
+    If none fits and over ``max_gap`` tokens are free, the best one's beginning fills them.
     """
+    demands = np.array([(len(mask), 1, mask.count(1)) for mask in masks]).T.copy()
     capacity = np.array(limits)
-    shares = demands / capacity[:, None]
-    weighted = shares * (shares.mean(axis=1) / capacity)[:, None]
-    waiting = np.ones(demands.shape[1], bool)
-    bins, offsets = np.zeros((2, len(waiting)), np.int64)
+    weights = demands.mean(axis=1) / capacity.astype(float) ** 3
+    waiting = np.ones(len(masks), bool)
     current, room = 0, capacity
-    for _ in range(len(waiting)):
+    while waiting.any():
         fits = waiting & (demands <= room[:, None]).all(axis=0)
-        if not fits.any():
-            current, room, fits = current + 1, capacity, waiting
-        item = np.where(fits, room @ weighted, -1).argmax()
-        bins[item], offsets[item], waiting[item] = current, limits.tokens - room[0], False
-        room = room - demands[:, item]
-    return bins, offsets
+        tokens, segments, loss_tokens = room
+        gap = min(tokens, loss_tokens) if segments else 0
+        if not fits.any() and gap <= max_gap:
+            current, room = current + 1, capacity
+            continue
+        item = np.where(fits if fits.any() else waiting, (weights * room) @ demands, -1).argmax()
+        start = len(masks[item]) - demands[0, item]
+        end = len(masks[item]) if fits[item] else start + gap
+        yield Placement(item, start, end, current, limits.tokens - tokens)
+        used = (end - start, 1, masks[item].count(1, start, end))
+        demands[::2, item] -= used[::2]
+        room, waiting[item] = room - used, not fits[item]
 
 
 def _without_nulls(turn: Column) -> Column:
@@ -161,34 +181,39 @@ def _tokenize(
                 own = [next(encoded) for _ in range(count)]
                 ids = b"".join(turn + end for turn, _ in own)
                 mask = b"".join(bytes([bears]) * (len(turn) // 4 + 1) for turn, bears in own)
-                pieces += _cut(doc_id, ids, mask, limits)
+                example = {"doc_id": doc_id, "start": 0, "doc_tokens": len(mask)}
+                pieces += _cut(example | {"ids": ids, "loss_mask": mask}, limits)
             yield pa.RecordBatch.from_pylist(pieces, _PIECES)
 
 
-def _cut(doc_id: int | None, ids: bytes, mask: bytes, limits: Limits) -> Iterator[dict]:
+def _cut(example: dict, limits: Limits) -> Iterator[dict]:
     """Cut an example from the left into the longest pieces that fit an empty sequence."""
-    start = 0
+    start, mask = 0, example["loss_mask"]
     while start < len(mask):
-        own = mask[start : start + limits.tokens]
-        if own.count(1) > limits.loss_tokens:
-            own = own[: np.flatnonzero(np.frombuffer(own, bool))[limits.loss_tokens]]
-        yield {
-            "doc_id": doc_id,
-            "start": start,
-            "length": len(own),
-            "doc_tokens": len(mask),
-            "loss_tokens": own.count(1),
-            "ids": ids[4 * start : 4 * (start + len(own))],
-            "loss_mask": own,
-        }
-        start += len(own)
-
-
-def _pack_shard(limits: Limits, pieces: pa.Table) -> pa.Table:
-    order = ("doc_id", "start", "ids_crc32", "length", "loss_tokens")
-    pieces = pieces.sort_by([(name, "ascending") for name in order])
-    demands = np.stack([pieces["length"], np.ones(len(pieces), np.int64), pieces["loss_tokens"]])
-    bins, offsets = place_by_dot_product(demands, limits)
-    sequence_ids = (pieces["shard"].to_numpy() << 32) + bins
-    placed = pieces.drop_columns("shard").append_column("sequence_id", pa.array(sequence_ids))
-    return placed.append_column("offset", pa.array(offsets))
+        end = min(start + limits.tokens, len(mask))
+        if mask.count(1, start, end) > limits.loss_tokens:
+            end = start + np.flatnonzero(np.frombuffer(mask[start:end], bool))[limits.loss_tokens]
+        yield _part_of(example, start, end)
+        start = end
+
+
+def _part_of(piece: dict, start: int, end: int) -> dict:
+    mask = piece["loss_mask"][start:end]
+    return piece | {
+        "start": piece["start"] + start,
+        "length": len(mask),
+        "loss_tokens": mask.count(1),
+        "ids": piece["ids"][4 * start : 4 * end],
+        "loss_mask": mask,
+    }
+
+
+def _pack_shard(limits: Limits, max_gap: float, shard: pa.Table) -> pa.Table:
+    first_sequence = shard["shard"][0].as_py() << 32
+    pieces = shard.sort_by([(name, "ascending") for name in _PIECES.names]).to_pylist()
+    placements = place_by_dot_product([piece["loss_mask"] for piece in pieces], limits, max_gap)
+    placed = [
+        _part_of(pieces[item], start, end) | {"sequence_id": first_sequence + bin_, "offset": at}
+        for item, start, end, bin_, at in placements
+    ]
+    return pa.Table.from_pylist(placed, _PLACED)

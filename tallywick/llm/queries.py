@@ -82,9 +82,8 @@ def packed_documents(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    examples = packing.document_examples(read_table(spark, data_dir, "documents"))
     vocabulary = vocabulary_path(WORD_VOCABULARY, tokenizer_dir)
-    return packing.pack_examples(examples, vocabulary, with_ids=False).select(
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

@@ -15,7 +15,7 @@ from tallywick.llm.packing import Limits
 from tallywick.llm.word_tokenizer import WordTokenizer
 from tests.builders import frame
 from tests.checking import assert_rows
-from tests.llm.samples import ODD_ROWS, prose, stored_texts
+from tests.llm.samples import ODD_ROWS, documents, prose, stored_texts
 
 EXAMPLES = "doc_id long, turns array<struct<text string, trained boolean>>"
 
@@ -31,12 +31,20 @@ def ids_of(vocabulary):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def cut_whole(rows, ids_of):
+def assert_whole(pieces, rows, ids_of):
+    """Every row's ids are covered once by pieces, and no piece is left over."""
+    left = defaultdict(list)
+    for piece in pieces:
+        left[piece.doc_id, piece.doc_tokens, piece.start].append((piece.length, piece.ids_crc32))
     for doc_id, text in rows:
-        ids = np.array(ids_of(text), "<u4")
-        for start in range(0, len(ids), 4096):
-            own = ids[start : start + 4096]
-            yield doc_id, start, len(own), zlib.crc32(own.tobytes()), len(ids)
+        ids, start = np.array(ids_of(text), "<u4"), 0
+        while start < len(ids):
+            here = left[doc_id, len(ids), start]
+            found = next(pair for pair in here if zlib.crc32(ids[start:][: pair[0]]) == pair[1])
+            here.remove(found)
+            start += found[0]
+        assert start == len(ids)
+    assert not any(left.values())
 
 
 def sequence_lengths(pieces):
@@ -50,7 +58,7 @@ def sequence_lengths(pieces):
 
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, ids_of):
     pieces = queries.packed_documents(spark, sample_dir).collect()
-    assert_rows([piece[:5] for piece in pieces], cut_whole(stored_texts(sample_dir), ids_of))
+    assert_whole(pieces, stored_texts(sample_dir), ids_of)
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 4096
     assert sum(lengths) > 0.99 * 4096 * len(lengths)
@@ -58,15 +66,21 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, ids_o
 
 def test_odd_rows_are_packed_alike_however_they_are_divided(odd_docs, no_docs, vocabulary, ids_of):
     def packed(docs):
-        return packing.pack_examples(packing.document_examples(docs), vocabulary, shard_pieces=16)
+        return packing.pack_documents(docs, vocabulary, shard_pieces=16)
 
     pieces = packed(odd_docs)
-    figures = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    assert_rows(figures, cut_whole(ODD_ROWS, ids_of))
+    assert_whole(pieces.collect(), ODD_ROWS, ids_of)
     assert_rows(pieces, packed(odd_docs.coalesce(1)).collect())
     assert_rows(packed(no_docs), [])
 
 
+def test_documents_that_fill_just_over_half_a_sequence_are_cut(spark, vocabulary, ids_of):
+    rows = [(doc_id, "word " * 2100) for doc_id in range(40)]
+    pieces = packing.pack_documents(documents(spark, rows), vocabulary).collect()
+    assert_whole(pieces, rows, ids_of)
+    assert sorted(sequence_lengths(pieces))[1] >= 4096 - packing.DOCUMENT_GAP
+
+
 def test_instruction_data_keeps_all_three_limits(spark, vocabulary, ids_of):
     chance, limits = random.Random(0), Limits(tokens=128, segments=4, loss_tokens=48)
     rows = [
@@ -87,19 +101,20 @@ def test_instruction_data_keeps_all_three_limits(spark, vocabulary, ids_of):
     for doc_id, turns in rows:
         expected = [(id_, bool(trained)) for text, trained in turns or () for id_ in ids_of(text)]
         assert found[doc_id] == expected
+    assert pieces.where("length < doc_tokens AND doc_tokens <= 48").count() == 0
 
 
 def test_the_dot_product_pairs_items_that_complement_each_other():
-    long_prompt, long_answer = (60, 1, 5), (40, 1, 35)
-    demands = np.array([long_prompt] * 10 + [long_answer] * 10).T
-    bins, _ = packing.place_by_dot_product(demands, Limits(100, 8, 40))
+    long_prompt, long_answer = bytes(55) + b"\1" * 5, bytes(5) + b"\1" * 35
+    masks = [long_prompt] * 10 + [long_answer] * 10
+    bins = [one.bin for one in sorted(packing.place_by_dot_product(masks, Limits(100, 8, 40)))]
     assert sorted(bins[:10]) == sorted(bins[10:]) == list(range(10))
 
 
 @pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     chance, path = random.Random(1), queries.vocabulary_path(name)
-    alphabet = [*"aJΣİ'st.,1 \n\x0b\x1c\x85 ́̌😀\x00", "<|endoftext|>"]
+    alphabet = ["<|Endoftext|>", *"aJΣİ'st.,1 \n\x0b\x1c\x85 ́̌😀\x00", "<|endoftext|>"]
     texts = ["".join(chance.choices(alphabet, k=length % 40)) for length in range(2000)]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     encoded = WordTokenizer(Path(path).read_text()).encode(pa.array(texts))
