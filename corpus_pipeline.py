@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. Its
 result is written as Parquet and read again by the next, so no lost executor costs more than one
-stage. Every stage accepts nulls, repeated rows and an empty table, as its operator describes, and
-drops any columns beyond ``DOCUMENT_COLUMNS``.
+stage. Every stage accepts nulls, repeated rows and an empty table, as its operator describes. All
+but the last return the columns that they were given, with ``n_chars`` measured anew after an edit.
 """
 
 from __future__ import annotations
@@ -16,39 +16,36 @@ from pyspark.sql import functions as F
 from tallywick.llm import queries
 from tallywick.llm.line_dedup import remove_duplicate_lines
 from tallywick.llm.near_dedup import drop_near_duplicates
-from tallywick.llm.packing import document_examples, pack_examples
+from tallywick.llm.packing import pack_documents
 from tallywick.llm.secret_scan import redact_secrets
 from tallywick.llm.toxicity import drop_toxic
 from tallywick.session import build_session
 from tallywick.sources.folders import output_folder
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are toxic by a lexicon learned from the folder's labels."""
-    return drop_toxic(docs.select(*DOCUMENT_COLUMNS), queries.trained_lexicon(spark, sf_dir))
+    return drop_toxic(docs, queries.trained_lexicon(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that resemble an earlier one, and documents that consist of nothing else."""
-    return _remeasured(remove_duplicate_lines(docs.select(*DOCUMENT_COLUMNS)))
+    return _remeasured(remove_duplicate_lines(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials with a mask. Every document stays."""
-    return _remeasured(redact_secrets(docs.select(*DOCUMENT_COLUMNS)))
+    return _remeasured(redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of a document, with its token ids and its place in a sequence."""
-    vocabulary = queries.vocabulary_path(queries.WORD_VOCABULARY)
-    return pack_examples(document_examples(docs), vocabulary)
+    return pack_documents(docs, queries.vocabulary_path(queries.WORD_VOCABULARY))
 
 
 STAGES = [
