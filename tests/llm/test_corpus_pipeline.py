@@ -27,7 +27,7 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
         (25, "The password=madeup123 opens it."),
     ]
     stages, packed = run_on(spark, tmp_path, rows + ODD_ROWS)
-    assert all(docs.columns == corpus_pipeline.DOCUMENT_COLUMNS for docs in stages)
+    assert all(docs.columns == documents(spark, []).columns for docs in stages)
     planted = [docs.where("doc_id BETWEEN 20 AND 25") for docs in stages]
     kept = [sorted(row.doc_id for row in docs.collect()) for docs in planted]
     assert kept == [[21, 22, 23, 24, 25], [21, 22, 24, 25], [21, 22, 25], [21, 22, 25]]
