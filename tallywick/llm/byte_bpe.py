@@ -38,6 +38,7 @@ BLOCK_BYTES = 16 << 20
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _ROW_BYTES = 32
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Ranks = dict[bytes, int]
 
@@ -68,10 +69,10 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
         .groupBy("block")
     )
     questions = blocks.applyInArrow(
-        lambda rows: _ask(classes, n_blocks, rows), "block long, bucket long, words binary"
+        lambda rows: _ask(classes, n_blocks, rows), "block long, bucket int, words binary"
     )
     answers = (
-        questions.repartition(n_blocks, "bucket")
+        questions.repartitionById(n_blocks, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_answer, vocabulary), "block long, words binary, ids binary")
     )
@@ -85,7 +86,12 @@ def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
 
     The table has one row a token and is broadcast. A null array, or one that holds a null or an
     unknown id, gives null.
+
+    Decoding often shares its task with the worker that encodes. So that both fit in memory, this
+    limits the size of the session's Arrow batches, unless the session has a limit of its own.
     """
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
     shared = spark.sparkContext.broadcast(table)
 
@@ -131,7 +137,7 @@ def _ask(classes: Broadcast, n_buckets: int, block: pa.Table) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(block["block"][0], len(buckets)),
-            "bucket": pa.array(buckets.keys(), pa.int64()),
+            "bucket": pa.array(buckets.keys(), pa.int32()),
             "words": pa.array(map(_pack, buckets.values()), pa.binary()),
         }
     )
