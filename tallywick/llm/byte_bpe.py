@@ -33,6 +33,7 @@ from tallywick.execution import parallelism
 from tallywick.llm.arrays import SLICE_BYTES, binaries, bytes_of, chunks, offsets_of
 from tallywick.llm.byte_pairs import character_classes, merge_pairs, split_words
 from tallywick.llm.corpus import texts_of
+from tallywick.llm.dealing import Dealer
 
 BLOCK_BYTES = 16 << 20
 
@@ -62,10 +63,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYT
     classes = spark.sparkContext.broadcast(character_classes())
     vocabulary = spark.sparkContext.broadcast(ranks)
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     blocks = (
-        texts.select(block.alias("block"), "doc_id", F.col("text").cast("binary"))
-        .mapInArrow(_compress, "block long, doc_id long, size int, packed binary")
+        texts.select("doc_id", F.col("text").cast("binary"), F.xxhash64("*").alias("hash"))
+        .mapInArrow(partial(_deal, n_blocks), "block long, doc_id long, size int, packed binary")
         .groupBy("block")
     )
     questions = blocks.applyInArrow(
@@ -112,13 +112,18 @@ def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
     return decode(ids)
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts wait in the shuffle for their answers, and Spark's own codec does little for prose."""
-    compress = zstandard.ZstdCompressor().compress
+def _deal(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each text its block, and compress it, as Spark's shuffle codec does little for prose."""
+    dealer, compress = Dealer(n_blocks), zstandard.ZstdCompressor().compress
     for batch in batches:
-        packed = pa.array((compress(text.as_py()) for text in batch["text"]), pa.binary())
-        sized = batch.drop_columns("text").append_column("size", pc.binary_length(batch["text"]))
-        yield sized.append_column("packed", packed)
+        yield pa.record_batch(
+            {
+                "block": pa.array(map(dealer.part_for, batch["hash"].to_pylist()), pa.int64()),
+                "doc_id": batch["doc_id"],
+                "size": pc.binary_length(batch["text"]),
+                "packed": pa.array((compress(text.as_py()) for text in batch["text"]), pa.binary()),
+            }
+        )
 
 
 def _exploded(classes: Broadcast, block: pa.Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
