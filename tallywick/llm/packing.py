@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywick.llm.arrays import chunks
 from tallywick.llm.corpus import texts_of
+from tallywick.llm.dealing import Dealer
 from tallywick.llm.word_tokenizer import WordTokenizer
 
 END_ID = 2
@@ -41,6 +43,7 @@ _PIECES = pa.schema(
         "loss_mask": pa.binary(),
     }
 )
+_DEALT = pa.schema([*_PIECES, ("shard", pa.int32())])
 _PLACED = pa.schema([*_PIECES, ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
@@ -99,18 +102,17 @@ def pack_examples(
     turns = F.transform(F.coalesce("turns", F.array()), _without_nulls)
     size = F.aggregate("turns", F.lit(0), lambda total, turn: total + F.octet_length(turn["text"]))
     sized = examples.select(F.col("doc_id").cast("long").alias("doc_id"), turns.alias("turns"))
-    sized = sized.withColumn("size", size)
+    sized = sized.withColumns({"size": size, "hash": F.xxhash64("doc_id", "turns")})
 
     # Counting the pieces would mean tokenizing twice. A token is seldom under two bytes.
     per_example = 1 + F.floor(F.col("size") / (2 * min(limits.tokens, limits.loss_tokens)))
     shards = math.ceil((sized.agg(F.sum(per_example)).first()[0] or 1) / shard_pieces)
 
-    spark = examples.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    pieces = sized.mapInArrow(partial(_tokenize, definition, limits), from_arrow_schema(_PIECES))
-    shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = examples.sparkSession.sparkContext.broadcast({"definition": definition})
     placed = (
-        pieces.withColumn("shard", shard)
+        sized.mapInArrow(partial(_tokenize, shared, limits, shards), from_arrow_schema(_DEALT))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(lambda rows: _pack_shard(limits, max_gap, rows), from_arrow_schema(_PLACED))
     )
@@ -168,27 +170,31 @@ def _without_nulls(turn: Column) -> Column:
 
 
 def _tokenize(
-    definition: Broadcast, limits: Limits, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, limits: Limits, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, end = WordTokenizer(definition.value), END_ID.to_bytes(4, "little")
+    # A worker keeps its copy of a broadcast from task to task, and so the words it has learned.
+    if "tokenizer" not in shared.value:
+        shared.value["tokenizer"] = WordTokenizer(shared.value["definition"])
+    tokenizer, dealer = shared.value["tokenizer"], Dealer(shards)
     for batch in batches:
         for rows in chunks(batch["size"].to_numpy(), _SLICE_BYTES):
-            doc_ids, turns = batch["doc_id"][rows], batch["turns"][rows]
+            names, turns = batch[rows].select(["doc_id", "hash"]), batch["turns"][rows]
             texts, trained = turns.flatten().flatten()
             encoded = zip(tokenizer.encode(texts), trained.to_pylist())
             pieces = []
-            for doc_id, count in zip(doc_ids.to_pylist(), turns.value_lengths().to_pylist()):
-                own = [next(encoded) for _ in range(count)]
-                ids = b"".join(turn + end for turn, _ in own)
-                mask = b"".join(bytes([bears]) * (len(turn) // 4 + 1) for turn, bears in own)
-                example = {"doc_id": doc_id, "start": 0, "doc_tokens": len(mask)}
-                pieces += _cut(example | {"ids": ids, "loss_mask": mask}, limits)
-            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+            for name, count in zip(names.to_pylist(), turns.value_lengths().to_pylist()):
+                own = _cut(name["doc_id"], list(islice(encoded, count)), limits)
+                dealt = enumerate(own, dealer.part_for(name["hash"]))
+                pieces += [piece | {"shard": part % shards} for part, piece in dealt]
+            yield pa.RecordBatch.from_pylist(pieces, _DEALT)
 
 
-def _cut(example: dict, limits: Limits) -> Iterator[dict]:
+def _cut(doc_id: int | None, turns: list[tuple[bytes, bool]], limits: Limits) -> Iterator[dict]:
     """Cut an example from the left into the longest pieces that fit an empty sequence."""
-    start, mask = 0, example["loss_mask"]
+    ids = b"".join(turn + END_ID.to_bytes(4, "little") for turn, _ in turns)
+    mask = b"".join(bytes([trained]) * (len(turn) // 4 + 1) for turn, trained in turns)
+    example = {"doc_id": doc_id, "start": 0, "doc_tokens": len(mask), "ids": ids, "loss_mask": mask}
+    start = 0
     while start < len(mask):
         end = min(start + limits.tokens, len(mask))
         if mask.count(1, start, end) > limits.loss_tokens:

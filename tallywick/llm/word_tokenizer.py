@@ -1,4 +1,4 @@
-"""Fast encoding with a ``tokenizers`` vocabulary that never merges across white space."""
+"""Fast encoding with a ``tokenizers`` vocabulary that ignores case and white space."""
 
 from __future__ import annotations
 
@@ -9,45 +9,84 @@ from tokenizers import Tokenizer
 
 from tallywick.llm.arrays import binaries, bytes_of
 
-REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
-_PROBE = "It's  two\twords,\n or 12 more. "
+REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 512
+_PROBE = "It's  Two\twords,\n or 12 more.. Né. "
 
 
 class WordTokenizer:
     """Gives the ids that the library gives, but asks it about each distinct word only once.
 
-    A vocabulary in which white space matters, such as a byte-level one, gets whole texts instead.
+    A vocabulary in which case or white space matters, such as a byte-level one, gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(self._encode(_PROBE.split())) == self._encode([_PROBE])[0]
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[list(vocabulary.values())] = [t.endswith(suffix) for t in vocabulary]
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        probe = pa.array([_PROBE])
+        self._may_split = self._by_word(probe) == self._separately(probe)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        if not self._by_word:
-            return self._encode(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-
-        table = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, offsets = bytes_of(table.take(words.indices))
-        return binaries(ids, offsets[split.offsets.to_numpy()]).to_pylist()
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(result.word_ids, np.arange(len(some) + 1))
-            encoded += binaries(np.array(result.ids, "<u4"), offsets).to_pylist()
-        return encoded
+        return (self._by_word(texts) if self._may_split else self._separately(texts)).to_pylist()
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words, offsets = _split(texts)
+        words = words.dictionary_encode()
+        if len(self._words) > REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        self._learn(words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self._words))))
+        table = self._ids.take(pc.index_in(words.dictionary, self._words))
+        ids, ends = bytes_of(table.take(words.indices))
+        return binaries(ids, ends[offsets])
+
+    def _learn(self, new: pa.Array) -> None:
+        words, ids, is_plain = [self._words], [self._ids], pc.utf8_is_alpha(new)
+        for chosen, encode in (is_plain, self._together), (pc.invert(is_plain), self._separately):
+            own = new.filter(chosen)
+            for start in range(0, len(own), _WORDS_PER_CALL):
+                words.append(own[start : start + _WORDS_PER_CALL])
+                ids.append(encode(words[-1]).cast(pa.large_binary()))
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text, which is faster, and part them where a token ends a word."""
+        text = " ".join(words.to_pylist())
+        (result,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(result.ids, "<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._separately(words)
+        return binaries(ids, np.append(0, ends))
+
+    def _separately(self, texts: pa.Array) -> pa.Array:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        result = self._tokenizer.encode(texts.to_pylist(), **options)
+        offsets = np.searchsorted(result.word_ids, np.arange(len(texts) + 1))
+        return binaries(np.array(result.ids, "<u4"), offsets)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and each text's offsets in them.
+
+    A word sheds its capital and any stop or comma after it, or it would be learned in many forms.
+    """
+    data, offsets = bytes_of(texts)
+    solid = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    is_letter, is_stop = (data | 32) - ord("a") < 26, (data == ord(".")) | (data == ord(","))
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = ~solid[:-1] | (is_letter[:-1] & is_stop[1:])
+    opens[offsets] = True
+    starts = np.flatnonzero(opens[:-1] & solid)
+
+    # Before anything but a letter, such as an accent, a capital might be normalised differently.
+    lowered = data.copy()
+    lowered[starts[is_letter[starts] & np.append(is_letter, False)[starts + 1]]] |= 32
+    bounds = np.flatnonzero(opens[np.append(solid, True)])
+    return binaries(lowered[solid], bounds).view(pa.string()), np.searchsorted(starts, offsets)

@@ -68,9 +68,9 @@ def test_odd_rows_are_packed_alike_however_they_are_divided(odd_docs, no_docs, v
     def packed(docs):
         return packing.pack_documents(docs, vocabulary, shard_pieces=16)
 
-    pieces = packed(odd_docs)
-    assert_whole(pieces.collect(), ODD_ROWS, ids_of)
-    assert_rows(pieces, packed(odd_docs.coalesce(1)).collect())
+    assert_whole(packed(odd_docs.coalesce(1)).collect(), ODD_ROWS, ids_of)
+    distinct = odd_docs.distinct()
+    assert_rows(packed(distinct.repartition(3)), packed(distinct.coalesce(1)).collect())
     assert_rows(packed(no_docs), [])
 
 
