@@ -125,7 +125,8 @@ def _matched_lines(
     buckets = max(math.ceil(counts.sum() / _BUCKET_POSTINGS), parallelism(texts.sparkSession))
     lists = Lists(context.broadcast(parts.astype(np.min_scalar_type(parts.max()))), buckets)
 
-    likely = _candidates(_postings(sets, lists, percent, probes=True), percent, exhaustive=False)
+    postings = _postings(sets, lists, percent, probes=True)
+    likely = _candidates(postings, lists, percent, exhaustive=False)
     matched = broadcast_if_small(_verified(likely, texts, percent))
 
     cut_short = sets.join(broadcast_if_small(likely.select(*LINE)), LINE, "left_semi")
@@ -138,7 +139,7 @@ def _matched_lines(
     cells = context.broadcast(_prefix_counts(pending) > 0)
     probes = _postings(pending, lists, percent, probes=True, to_all_parts=True)
     partners = _postings(sets, lists, percent, probes=False, only_cells=cells)
-    remaining = _candidates(probes.unionByName(partners), percent, exhaustive=True)
+    remaining = _candidates(probes.unionByName(partners), lists, percent, exhaustive=True)
     return broadcast_if_small(matched.unionByName(_verified(remaining, texts, percent)))
 
 
@@ -167,8 +168,8 @@ def _postings(sets: DataFrame, lists: Lists, percent: int, **options) -> DataFra
     return sets.mapInArrow(post_all, POSTINGS)
 
 
-def _candidates(postings: DataFrame, percent: int, exhaustive: bool) -> DataFrame:
-    pairs = postings.groupBy("bucket").applyInArrow(
+def _candidates(postings: DataFrame, lists: Lists, percent: int, exhaustive: bool) -> DataFrame:
+    pairs = postings.repartitionById(lists.buckets, "bucket").groupBy("bucket").applyInArrow(
         lambda bucket: find_candidates(bucket, percent, exhaustive), CANDIDATES
     )
     return settle(pairs.distinct())
@@ -186,7 +187,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFram
         .select(*LINE, F.array_join(words, " ").alias("words"))
         .dropDuplicates(LINE)
     )
-    pairs = candidates.join(lines.toDF(*EARLIER, "earlier_words"), EARLIER).join(lines, LINE)
+    # Spark splits a skewed join only if the next step has other keys, hence this order.
+    pairs = candidates.join(lines, LINE).join(lines.toDF(*EARLIER, "earlier_words"), EARLIER)
     own, other = F.split("words", " "), F.split("earlier_words", " ")
     shared = F.size(F.array_intersect(own, other)).cast("long")
     sizes = F.size(own).cast("long") + F.size(other)

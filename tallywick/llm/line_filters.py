@@ -29,7 +29,7 @@ from tallywick.llm.fingerprints import SET_DIGEST_SCHEMA, mix, set_digests, word
 LINE = [*KEY, "line"]
 EARLIER = [f"earlier_{name}" for name in LINE]
 SKETCHES = f"{KEY_SCHEMA}, line int, {SET_DIGEST_SCHEMA}, size int, prefix binary, bitmap binary"
-POSTINGS = "bucket long, width long, postings binary"
+POSTINGS = "bucket int, width long, postings binary"
 CANDIDATES = f"{KEY_SCHEMA}, line int, earlier_doc_key long, earlier_text_key int, earlier_line int"
 
 # The widths of bitmaps, in 64-bit words.
@@ -207,7 +207,7 @@ def _posting_type(width: int) -> np.dtype:
 
 
 def _by_bucket(postings: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
-    bucket = (postings["list"] % buckets).astype(np.int64)
+    bucket = (postings["list"] % buckets).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(changes(bucket[order]))
     return pa.record_batch(
