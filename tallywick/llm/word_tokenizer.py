@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tallywick.llm.arrays import binaries, bytes_of
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 512
 _PROBE = "It's  Two\twords,\n or 12 more.. Né. "
 
@@ -41,19 +41,26 @@ class WordTokenizer:
         words = words.dictionary_encode()
         if len(self._words) > REMEMBERED_WORDS:
             self._words, self._ids = self._words[:0], self._ids[:0]
-        self._learn(words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self._words))))
-        table = self._ids.take(pc.index_in(words.dictionary, self._words))
-        ids, ends = bytes_of(table.take(words.indices))
+        ids, ends = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return binaries(ids, ends[offsets])
 
-    def _learn(self, new: pa.Array) -> None:
-        words, ids, is_plain = [self._words], [self._ids], pc.utf8_is_alpha(new)
-        for chosen, encode in (is_plain, self._together), (pc.invert(is_plain), self._separately):
-            own = new.filter(chosen)
-            for start in range(0, len(own), _WORDS_PER_CALL):
-                words.append(own[start : start + _WORDS_PER_CALL])
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct words, learning those that are new."""
+        # Searching this way round hashes the few words at hand, not the many remembered.
+        wanted = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null()] = np.flatnonzero(wanted.is_valid())
+
+        words, ids, count = [self._words], [self._ids], len(self._words)
+        is_plain = np.array(pc.utf8_is_alpha(distinct), bool)
+        for chosen, encode in (is_plain, self._together), (~is_plain, self._separately):
+            new = np.flatnonzero(chosen & (places < 0))
+            places[new], count = count + np.arange(len(new)), count + len(new)
+            for start in range(0, len(new), _WORDS_PER_CALL):
+                words.append(distinct.take(new[start : start + _WORDS_PER_CALL]))
                 ids.append(encode(words[-1]).cast(pa.large_binary()))
         self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
+        return self._ids.take(places)
 
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode words as one text, which is faster, and part them where a token ends a word."""
