@@ -37,6 +37,8 @@ from tallywick.llm.lineage import settle
 _SIGNED = f"{KEY_SCHEMA}, doc_id long, n_shingles long, {SET_DIGEST_SCHEMA}, bands array<long>"
 # A document takes one place in its block, and another for this many shingles.
 _SHINGLES_PER_PLACE = 1000
+# Blocks that strays must visit are this many times larger, so that fewer copies of each travel.
+_STRAY_BLOCK_FACTOR = 4
 _MATRIX_COLUMNS = 2048
 
 
@@ -52,7 +54,7 @@ class MinMaxHashing:
     shingle_words: int = 5
     permutations: int = 64
     band_size: int = 4
-    block_places: int = 1000
+    block_places: int = 250
 
     def __post_init__(self) -> None:
         if self.permutations % self.band_size:
@@ -147,10 +149,12 @@ def _components(texts: DataFrame, nodes: DataFrame, hashing: MinMaxHashing) -> D
     divided = members.where("n_blocks > 1 AND node != pivot")
     if divided.isEmpty():
         return components
+    places = _STRAY_BLOCK_FACTOR * hashing.block_places
+    divided = _in_blocks(divided.drop("n_blocks"), "block", places)
     strays = settle(_strays(settle(with_roots(divided, components))))
     if strays.isEmpty():
         return components
-    strays = settle(_in_blocks(strays, "stray_block", hashing.block_places))
+    strays = settle(_in_blocks(strays, "stray_block", places))
     counts = broadcast_if_small(strays.select("pivot", "n_stray_blocks").distinct())
     hosts = divided.join(counts, "pivot").withColumn("stray_block", _each("stray_block"))
     visitors = strays.withColumn("block", _each("block"))

@@ -41,7 +41,7 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_rows(queries.near_copies(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("block_places", [6, 1000])
+@pytest.mark.parametrize("block_places", [2, 250])
 def test_chains_strays_and_the_threshold(spark, block_places):
     texts = [edited(prose(1, 120), seed, seed % 5) for seed in range(90)]
     for step in range(25):
