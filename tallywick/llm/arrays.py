@@ -36,10 +36,12 @@ def chunks(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(weights)])]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about a megabyte of ``text``, which bounds the working memory."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of ``text``, to bound working memory."""
     for batch in batches:
-        for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[rows]
 
 

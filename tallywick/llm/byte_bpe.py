@@ -97,6 +97,8 @@ def decoded(spark: SparkSession, ids: Column, ranks: Ranks) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
+        # Workers are reused, and this one may still hold the memory in which it encoded a block.
+        pa.default_memory_pool().release_unused()
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         texts = [pa.array([], pa.binary())]
         for rows in chunks(lengths, SLICE_BYTES):

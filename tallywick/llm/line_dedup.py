@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywick.execution import broadcast_if_small, parallelism
@@ -42,6 +42,8 @@ MIN_JACCARD_PERCENT = 80
 LIST_POSTINGS = 20_000
 
 _BUCKET_POSTINGS = 200_000
+# With so much text at a time, the arrays of its words stay in the processor's cache.
+_SLICE_BYTES = 256 << 10
 
 
 def line_duplicates(
@@ -100,15 +102,17 @@ def _first_lines(docs: DataFrame, percent: int, list_postings: int) -> DataFrame
 
 def _distinct_sets(texts: DataFrame, percent: int) -> DataFrame:
     """The sketch of the first line with each set of words."""
-    counts = count_fingerprints(
-        texts.select("text"),
-        lambda batches: (word_hashes(batch["text"])[0] for batch in text_slices(batches)),
-    )
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (word_hashes(batch["text"])[0] for batch in text_slices(batches, _SLICE_BYTES))
+
+    counts = count_fingerprints(texts.select("text"), words)
     rarity = texts.sparkSession.sparkContext.broadcast((4 * np.log2(counts + 1)).astype(np.uint8))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield sketch_lines(batch, rarity.value, percent)
+        for batch in batches:
+            slices = text_slices([batch], _SLICE_BYTES)
+            yield pa.concat_batches([sketch_lines(one, rarity.value, percent) for one in slices])
 
     first = F.min(F.struct(*LINE, "size", "prefix", "bitmap")).alias("first")
     sketches = texts.mapInArrow(sketch, SKETCHES)
@@ -122,7 +126,7 @@ def _matched_lines(
     context = texts.sparkSession.sparkContext
     counts = _prefix_counts(sets)
     parts = np.maximum(-(-counts // list_postings), 1)
-    buckets = max(math.ceil(counts.sum() / _BUCKET_POSTINGS), parallelism(texts.sparkSession))
+    buckets = _buckets_for(counts.sum(), texts.sparkSession)
     lists = Lists(context.broadcast(parts.astype(np.min_scalar_type(parts.max()))), buckets)
 
     postings = _postings(sets, lists, percent, probes=True)
@@ -132,17 +136,23 @@ def _matched_lines(
     cut_short = sets.join(broadcast_if_small(likely.select(*LINE)), LINE, "left_semi")
     if parts.max() > 1:
         cut_short = cut_short.unionByName(_in_divided_lists(sets, lists)).dropDuplicates(LINE)
-    pending = settle(cut_short.join(matched, LINE, "left_anti"))
+    pending = settle(cut_short.join(matched, LINE, "left_anti").hint("rebalance"))
     if pending.isEmpty():
         return matched
 
-    cells = context.broadcast(_prefix_counts(pending) > 0)
+    asked = _prefix_counts(pending)
+    cells, expected = context.broadcast(asked > 0), (asked * parts + counts)[asked > 0]
+    lists = lists._replace(buckets=_buckets_for(expected.sum(), texts.sparkSession))
     probes = _postings(pending, lists, percent, probes=True, to_all_parts=True)
     partners = _postings(sets, lists, percent, probes=False, only_cells=cells)
     remaining = _candidates(probes.unionByName(partners), lists, percent, exhaustive=True)
     return broadcast_if_small(matched.unionByName(_verified(remaining, texts, percent)))
 
 
+def _buckets_for(postings: int, spark: SparkSession) -> int:
+    return max(math.ceil(postings / _BUCKET_POSTINGS), parallelism(spark))
+
+
 def _prefix_counts(sets: DataFrame) -> np.ndarray:
     return count_fingerprints(
         sets.select("prefix"),
@@ -184,12 +194,14 @@ def _verified(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFram
         texts.join(wanted, KEY, "left_semi")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .join(wanted, LINE, "left_semi")
-        .select(*LINE, F.array_join(words, " ").alias("words"))
+        .select(*LINE, words.alias("words"))
+        .select(*LINE, F.array_join("words", " ").alias("words"), F.size("words").alias("size"))
         .dropDuplicates(LINE)
     )
+    earlier = lines.toDF(*EARLIER, "earlier_words", "earlier_size")
     # Spark splits a skewed join only if the next step has other keys, hence this order.
-    pairs = candidates.join(lines, LINE).join(lines.toDF(*EARLIER, "earlier_words"), EARLIER)
+    pairs = candidates.join(lines, LINE).join(earlier, EARLIER)
     own, other = F.split("words", " "), F.split("earlier_words", " ")
     shared = F.size(F.array_intersect(own, other)).cast("long")
-    sizes = F.size(own).cast("long") + F.size(other)
+    sizes = F.col("size").cast("long") + F.col("earlier_size")
     return pairs.where((100 + percent) * shared >= percent * sizes).select(*LINE).distinct()

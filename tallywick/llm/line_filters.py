@@ -102,6 +102,9 @@ def post(
     """
     words, lengths = prefix_words(sketches["prefix"])
     row, place = unroll(lengths)
+    if only_cells is not None:
+        wanted = only_cells.value[cell_of(words)]
+        words, row, place = words[wanted], row[wanted], place[wanted]
     columns = {name: sketches[name].to_numpy() for name in (*LINE, "size")}
     sizes = columns["size"][row].astype(np.int64)
     reach = _reach(sizes, place, percent)
@@ -111,9 +114,8 @@ def post(
 
     # Two lines meet at the width of the longer one.
     narrowest, widest = _width(sizes), _width(np.maximum(sizes, reach))
-    wanted = True if only_cells is None else only_cells.value[cell_of(words)]
     for width in _WIDTHS.tolist():
-        here = np.flatnonzero(wanted & (narrowest <= width) & (width <= widest))
+        here = np.flatnonzero((narrowest <= width) & (width <= widest))
         copies = parts[here] if to_all_parts else np.ones(len(here), np.int64)
         for some in chunks(copies, _POSTINGS_AT_ONCE // width):
             index, copy = unroll(copies[some])
@@ -124,7 +126,7 @@ def post(
                 postings[name] = values[row[index]]
             postings["list"] = mix(((part << 32) + words[index]).view(np.uint64)) >> 32
             postings["reach"], postings["probes"] = reach[index], probes
-            postings["bitmap"] = _folded(bitmaps.view(np.uint64), starts // 8, width)[row[index]]
+            postings["bitmap"] = _folded(bitmaps, starts, width).take(row[index], axis=0)
             yield _by_bucket(postings, lists.buckets, width)
 
 
@@ -195,9 +197,9 @@ def _width(sizes: np.ndarray) -> np.ndarray:
 
 def _folded(bitmaps: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     """Each line's bitmap as it would be at a ``width`` no greater than its own."""
-    row, place = unroll(np.diff(offsets))
+    row, place = unroll(np.diff(offsets) // 8)
     folded = np.zeros((len(offsets) - 1) * width, np.uint64)
-    np.bitwise_xor.at(folded, row * width + place % width, bitmaps)
+    np.bitwise_xor.at(folded, row * width + place % width, bitmaps.view(np.uint64))
     return folded.reshape(-1, width)
 
 
