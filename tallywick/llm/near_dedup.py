@@ -5,8 +5,10 @@
    neighbourhood, so two nodes that share a band always share a neighbourhood.
 3. Neighbourhoods are dealt into blocks of bounded size, each with a copy of the pivot. A task
    compares the sets of a block and returns one link for each connected node, not its pairs.
-4. That joins a large group of near copies in linear time. Only the strays, which are still outside
-   their neighbourhood's largest component, go on to meet the other blocks.
+4. That joins a large group of near copies in linear time. Counting shingles then rules out, in
+   linear time too, the nodes that have too little in common with any other component.
+5. Of the rest, only the strays, which are still outside their neighbourhood's largest component, go
+   on to meet the other blocks.
 """
 
 from __future__ import annotations
@@ -111,6 +113,48 @@ def min_max_signatures(shingles: np.ndarray, offsets: np.ndarray, permutations:
     return signatures
 
 
+def within_reach(members: DataFrame, node_texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+    """The ``pivot, node, n_shingles, root`` that may yet link to a neighbour with another root.
+
+    Such a pair can share only shingles that lie in several components. Their number gives each node
+    a reach: the size of the largest partner that it can have. Texts that merely share a passage
+    reach none of their neighbours, and so never have to be compared. No link is lost.
+    """
+    members = settle(_contested(members, "pivot"))
+    held = (
+        node_texts.join(members.select("node", "root").distinct(), "node")
+        .mapInArrow(partial(_list_shingles, hashing), "node long, root long, shingles array<long>")
+        .select("node", "root", F.explode("shingles").alias("shingle"))
+    )
+    overlaps = _contested(held, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
+    overlap, size = F.col("overlap"), F.col("n_shingles")
+    reaching = settle(
+        members.join(overlaps, "node")
+        .where(100 * overlap >= hashing.percent * size)
+        .withColumn("reach", F.floor(overlap * (100 + hashing.percent) / hashing.percent) - size)
+    )
+    extremes = reaching.groupBy("pivot").agg(
+        F.min(size).alias("smallest"), F.max("reach").alias("farthest")
+    )
+    compared = reaching.join(broadcast_if_small(extremes), "pivot")
+    return compared.where("smallest <= reach AND n_shingles <= farthest").select(*members.columns)
+
+
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with more than one ``root``."""
+    roots = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("differ"))
+    return rows.join(broadcast_if_small(roots.where("differ").select(key)), key, "left_semi")
+
+
+def _list_shingles(
+    hashing: MinMaxHashing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        shingles, offsets = shingle_sets(batch["text"], hashing.shingle_words)
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+        yield batch.select(["node", "root"]).append_column("shingles", lists)
+
+
 def _sign(hashing: MinMaxHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         shingles, offsets = shingle_sets(batch["text"], hashing.shingle_words)
@@ -146,17 +190,17 @@ def _components(texts: DataFrame, nodes: DataFrame, hashing: MinMaxHashing) -> D
     blocks = members.where("node != pivot").unionByName(pivots)
     components = connected_components(links_within(blocks, "pivot", "block"))
 
-    divided = members.where("n_blocks > 1 AND node != pivot")
+    divided = members.where("n_blocks > 1 AND node != pivot").drop("n_blocks", "block")
     if divided.isEmpty():
         return components
-    places = _STRAY_BLOCK_FACTOR * hashing.block_places
-    divided = _in_blocks(divided.drop("n_blocks"), "block", places)
-    strays = settle(_strays(settle(with_roots(divided, components))))
-    if strays.isEmpty():
+    linkable = settle(within_reach(settle(with_roots(divided, components)), node_texts, hashing))
+    if linkable.isEmpty():
         return components
-    strays = settle(_in_blocks(strays, "stray_block", places))
+    places = _STRAY_BLOCK_FACTOR * hashing.block_places
+    dealt = settle(_in_blocks(linkable, "block", places))
+    strays = settle(_in_blocks(settle(_strays(dealt)), "stray_block", places))
     counts = broadcast_if_small(strays.select("pivot", "n_stray_blocks").distinct())
-    hosts = divided.join(counts, "pivot").withColumn("stray_block", _each("stray_block"))
+    hosts = dealt.drop("root").join(counts, "pivot").withColumn("stray_block", _each("stray_block"))
     visitors = strays.withColumn("block", _each("block"))
     more = links_within(hosts.unionByName(visitors), "pivot", "block", "stray_block")
     return connected_components(components.unionByName(more))

@@ -13,6 +13,7 @@ from tallywick.llm.near_dedup import (
     drop_near_duplicates,
     min_max_signatures,
     near_duplicates,
+    within_reach,
 )
 from tests.builders import frame
 from tests.checking import assert_rows
@@ -54,6 +55,18 @@ def test_chains_strays_and_the_threshold(spark, block_places):
     assert_rows(found.select(*RESULT), by_all_pairs(rows))
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark):
+    # The passage has 96 shingles. With 10 and 22 of their own, two texts are at exactly 75 percent.
+    own_words = [10, 22, 23, *range(24, 60)]
+    rows = [(n, n, f"{prose(-0.5, 100)} {prose(n, own)}") for n, own in enumerate(own_words)]
+    # What a text shares with a copy that it is linked to already does not count.
+    rows += [(100 + n, n, f"{text} more{n}") for n, _, text in rows[2:]]
+    sized = [(0, node, len(shingles(text)), root) for node, root, text in rows]
+    members = frame(spark, "pivot long, node long, n_shingles long, root long", sized)
+    texts = frame(spark, "node long, text string", [(node, text) for node, _, text in rows])
+    assert_rows(within_reach(members, texts, MinMaxHashing()), sized[:2])
+
+
 def test_odd_rows_leave_one_row_of_each_group(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
