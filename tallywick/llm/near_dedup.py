@@ -5,10 +5,8 @@
    neighbourhood, so two nodes that share a band always share a neighbourhood.
 3. Neighbourhoods are dealt into blocks of bounded size, each with a copy of the pivot. A task
    compares the sets of a block and returns one link for each connected node, not its pairs.
-4. That joins a large group of near copies in linear time. Counting shingles then rules out, in
-   linear time too, the nodes that have too little in common with any other component.
-5. Of the rest, only the strays, which are still outside their neighbourhood's largest component, go
-   on to meet the other blocks.
+4. That joins a large group of near copies in linear time. Only the strays, which are still outside
+   their neighbourhood's largest component, go on to meet the other blocks.
 """
 
 from __future__ import annotations
@@ -50,6 +48,10 @@ class MinMaxHashing:
 
     Each permutation yields two values. The defaults make 32 bands of four, which miss a pair at
     exactly 75 percent about five times in a million, and one at 80 percent a hundred times less.
+
+    Set ``rule_out_passages`` if many thousands of texts share a long passage without being near
+    copies. They are all strays, whose comparisons grow with the square of their number;
+    ``within_reach`` spares these for a shuffle of their shingles. The result is the same.
     """
 
     percent: int = 75
@@ -57,6 +59,7 @@ class MinMaxHashing:
     permutations: int = 64
     band_size: int = 4
     block_places: int = 250
+    rule_out_passages: bool = False
 
     def __post_init__(self) -> None:
         if self.permutations % self.band_size:
@@ -120,16 +123,13 @@ def within_reach(members: DataFrame, node_texts: DataFrame, hashing: MinMaxHashi
     a reach: the size of the largest partner that it can have. Texts that merely share a passage
     reach none of their neighbours, and so never have to be compared. No link is lost.
     """
-    members = settle(_contested(members, "pivot"))
-    held = (
-        node_texts.join(members.select("node", "root").distinct(), "node")
-        .mapInArrow(partial(_list_shingles, hashing), "node long, root long, shingles array<long>")
-        .select("node", "root", F.explode("shingles").alias("shingle"))
-    )
-    overlaps = _contested(held, "shingle").groupBy("node").agg(F.count("*").alias("overlap"))
-    overlap, size = F.col("overlap"), F.col("n_shingles")
+    roots = members.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("differ"))
+    mixed = members.join(broadcast_if_small(roots.where("differ")), "pivot", "left_semi")
+    texts = node_texts.join(mixed.select("node", "root").distinct(), "node")
+    size = F.col("n_shingles")
+    overlap = F.least("n_contested", size)
     reaching = settle(
-        members.join(overlaps, "node")
+        mixed.join(broadcast_if_small(_contested_shingles(texts, hashing)), "root")
         .where(100 * overlap >= hashing.percent * size)
         .withColumn("reach", F.floor(overlap * (100 + hashing.percent) / hashing.percent) - size)
     )
@@ -140,19 +140,26 @@ def within_reach(members: DataFrame, node_texts: DataFrame, hashing: MinMaxHashi
     return compared.where("smallest <= reach AND n_shingles <= farthest").select(*members.columns)
 
 
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs with more than one ``root``."""
-    roots = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("differ"))
-    return rows.join(broadcast_if_small(roots.where("differ").select(key)), key, "left_semi")
+def _contested_shingles(texts: DataFrame, hashing: MinMaxHashing) -> DataFrame:
+    """``root, n_contested``: how many of a component's distinct shingles lie in another too.
 
+    That is all of them less its private ones, which takes only aggregates, and no join in which a
+    common shingle would be a hot key.
+    """
 
-def _list_shingles(
-    hashing: MinMaxHashing, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        shingles, offsets = shingle_sets(batch["text"], hashing.shingle_words)
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-        yield batch.select(["node", "root"]).append_column("shingles", lists)
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            shingles, offsets = shingle_sets(batch["text"], hashing.shingle_words)
+            roots = np.repeat(batch["root"].to_numpy(), np.diff(offsets))
+            listed = pa.table({"root": roots, "shingle": shingles.view(np.int64)})
+            distinct = listed.group_by(listed.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    held = texts.mapInArrow(list_shingles, "root long, shingle long").distinct()
+    holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.count("*").alias("n"))
+    private = holders.where("n = 1").select("root", F.lit(-1).alias("change"))
+    changes = held.select("root", F.lit(1).alias("change")).unionByName(private)
+    return changes.groupBy("root").agg(F.sum("change").alias("n_contested"))
 
 
 def _sign(hashing: MinMaxHashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,17 +197,20 @@ def _components(texts: DataFrame, nodes: DataFrame, hashing: MinMaxHashing) -> D
     blocks = members.where("node != pivot").unionByName(pivots)
     components = connected_components(links_within(blocks, "pivot", "block"))
 
-    divided = members.where("n_blocks > 1 AND node != pivot").drop("n_blocks", "block")
+    divided = members.where("n_blocks > 1 AND node != pivot")
     if divided.isEmpty():
         return components
-    linkable = settle(within_reach(settle(with_roots(divided, components)), node_texts, hashing))
-    if linkable.isEmpty():
-        return components
+    if hashing.rule_out_passages:
+        rooted = settle(with_roots(divided, components))
+        divided = settle(within_reach(rooted, node_texts, hashing)).drop("root")
     places = _STRAY_BLOCK_FACTOR * hashing.block_places
-    dealt = settle(_in_blocks(linkable, "block", places))
-    strays = settle(_in_blocks(settle(_strays(dealt)), "stray_block", places))
+    divided = _in_blocks(divided.drop("n_blocks"), "block", places)
+    strays = settle(_strays(settle(with_roots(divided, components))))
+    if strays.isEmpty():
+        return components
+    strays = settle(_in_blocks(strays, "stray_block", places))
     counts = broadcast_if_small(strays.select("pivot", "n_stray_blocks").distinct())
-    hosts = dealt.drop("root").join(counts, "pivot").withColumn("stray_block", _each("stray_block"))
+    hosts = divided.join(counts, "pivot").withColumn("stray_block", _each("stray_block"))
     visitors = strays.withColumn("block", _each("block"))
     more = links_within(hosts.unionByName(visitors), "pivot", "block", "stray_block")
     return connected_components(components.unionByName(more))

@@ -42,8 +42,8 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_rows(queries.near_copies(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("block_places", [2, 250])
-def test_chains_strays_and_the_threshold(spark, block_places):
+@pytest.mark.parametrize("block_places, rule_out", [(2, False), (2, True), (250, False)])
+def test_chains_strays_and_the_threshold(spark, block_places, rule_out):
     texts = [edited(prose(1, 120), seed, seed % 5) for seed in range(90)]
     for step in range(25):
         texts.append(edited(texts[-1], 1000 + step, 2))
@@ -51,7 +51,8 @@ def test_chains_strays_and_the_threshold(spark, block_places):
     texts += [prose(2, 8), prose(2, 7), prose(3, 11), prose(3, 9), "a b", "A\tB", "a b c", "b a"]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))
-    found = near_duplicates(documents(spark, rows), MinMaxHashing(block_places=block_places))
+    hashing = MinMaxHashing(block_places=block_places, rule_out_passages=rule_out)
+    found = near_duplicates(documents(spark, rows), hashing)
     assert_rows(found.select(*RESULT), by_all_pairs(rows))
 
 
