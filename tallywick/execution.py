@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
+ROWS_PER_TASK = 500_000
 
 Result = TypeVar("Result")
 
@@ -75,6 +77,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(n_rows: int) -> int:
+    """The number of tasks that can each group or sort their share of narrow rows in memory."""
+    return max(1, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores ahead of a step that costs far more than their size.
 

@@ -103,5 +103,10 @@ def days_of(rows: DataFrame, column: str = "day") -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
+def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
+    """How many rows each ``day`` has."""
+    return dict(rows.groupBy("day").count().collect())
+
+
 def _time_range(first: date, last: date) -> str:
     return f"ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"

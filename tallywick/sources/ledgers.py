@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywick.execution import materialize, parallelism
-from tallywick.periods import days_of
+from tallywick.execution import materialize, parallelism, tasks_for
+from tallywick.periods import rows_per_day
 from tallywick.sources.folders import Folder
 from tallywick.sources.tables import TypedTable
 
@@ -46,11 +46,22 @@ class Ledger(TypedTable):
 
     ``fold`` may shorten the rows of segments that are merged. If the rows have an integer ``cell``,
     they are stored in its order, and ``read_near`` fetches some cells without reading the rest.
+    Batches that are read ``from_sorted_files``, each file with its own range of days and cells, are
+    written as they lie, without a checkpoint or a shuffle.
     """
 
-    def __init__(self, folder: Folder, schema: T.StructType, fold: Step | None = None) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: T.StructType,
+        fold: Step | None = None,
+        *,
+        from_sorted_files: bool = False,
+    ) -> None:
         super().__init__(folder, schema)
         self._fold = fold
+        self._from_sorted_files = from_sorted_files
+        self._order = [name for name in ("day", "cell") if name in schema.names]
         manifest = json.loads(folder.read_text(_MANIFEST) or '{"batch": -1, "days": {}}')
         self._last_batch = manifest["batch"]
         self._segments = {
@@ -81,17 +92,23 @@ class Ledger(TypedTable):
     def record(self, batch_id: int, rows: DataFrame) -> set[date]:
         """Store a batch's rows, unless that batch is stored already, and return their days.
 
-        The rows are evaluated once in either case, as a stream needs to commit its state.
+        Unless they come from files, the rows are evaluated once in either case, as a stream needs
+        to commit its state.
         """
-        rows = materialize(self._fitted(rows))
-        days = days_of(rows)
+        rows = self._fitted(rows) if self._from_sorted_files else materialize(self._fitted(rows))
+        sizes = rows_per_day(rows)
+        days, n_rows = set(sizes), sum(sizes.values())
         if batch_id <= self._last_batch or not days:
             return days
         after = {day: _with_one_more(self._segments.get(day, [])) for day in days}
         merged = {day: self._segments.get(day, [])[len(after[day]) - 1 :] for day in days}
         if any(merged.values()):
-            rows = rows.unionByName(self._read(merged))
+            earlier = self._read(merged)
+            rows = rows.unionByName(earlier)
             rows = self._fitted(self._fold(rows)) if self._fold else rows
+            rows = self._in_ranges(rows, n_rows + earlier.count())
+        elif not self._from_sorted_files:
+            rows = self._in_ranges(rows, n_rows)
         self._write(rows, {day: segments[-1].place for day, segments in after.items()})
 
         live = self._segments | after
@@ -107,13 +124,15 @@ class Ledger(TypedTable):
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.folder.path_of, names)).select(*self.schema.names)
 
+    def _in_ranges(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        tasks = max(parallelism(self.folder.spark), tasks_for(n_rows))
+        return rows.repartitionByRange(tasks, *self._order)
+
     def _write(self, rows: DataFrame, places: Mapping[date, int]) -> None:
-        order = [name for name in ("day", "cell") if name in rows.columns]
         entries = ", ".join(f"DATE '{day}', {place}" for day, place in places.items())
         writer = (
-            rows.repartitionByRange(parallelism(self.folder.spark), *order)
-            .withColumn("segment", F.expr(f"map({entries})[day]"))
-            .sortWithinPartitions("day", "segment", *order[1:])
+            rows.withColumn("segment", F.expr(f"map({entries})[day]"))
+            .sortWithinPartitions("day", "segment", *self._order[1:])
             .write.partitionBy("day", "segment")
             .option("parquet.page.row.count.limit", _PAGE_ROWS)
             .option("partitionOverwriteMode", "dynamic")

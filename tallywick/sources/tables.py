@@ -78,10 +78,7 @@ class DayTable(TypedTable):
             paths = [self.folder.path]
         else:
             paths = [self._path_of(day) for day in self.days().intersection(days)]
-        if not paths:
-            return self._no_rows()
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read(paths)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` beside whatever the table holds."""
@@ -123,11 +120,20 @@ class DayTable(TypedTable):
         )
         spark.catalog.recoverPartitions(name)
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return self._no_rows()
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._fitted(rows).write.partitionBy(self.day_column)
 
     def _path_of(self, day: date | None) -> str:
-        return self.folder.path_of(f"{self.day_column}={day or _NO_DAY}")
+        return self.folder.path_of(self._name_of(day))
+
+    def _name_of(self, day: date | None) -> str:
+        return f"{self.day_column}={day or _NO_DAY}"
 
 
 class SummaryTable(DayTable):
@@ -157,6 +163,11 @@ class LogTable(DayTable):
         writer = self._writer(rows, name).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, "overwrite")
 
+    def read_delivery(self, name: str, days: Collection[date | None]) -> DataFrame:
+        """What one delivery stored on some days, without listing the files of any other."""
+        entries = (f"{self._name_of(day)}/delivery={name}" for day in days)
+        return self._read([self.folder.path_of(one) for one in entries if self.folder.has(one)])
+
     def _writer(self, rows: DataFrame, delivery: str = "appended") -> DataFrameWriter:
         named = self._fitted(rows).withColumn("delivery", F.lit(delivery))
         return named.write.partitionBy(self.day_column, "delivery")

@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.execution import materialize
+from tallywick.execution import tasks_for
 from tallywick.functions.actions import count_likes, count_views
 from tallywick.functions.times import minute_of_day
-from tallywick.periods import with_day
+from tallywick.periods import rows_per_day, with_day
 from tallywick.sources.folders import output_folder
 from tallywick.sources.inputs import FEED
 from tallywick.sources.ledgers import Ledger
 from tallywick.sources.schemas import BINARY, DATE, FEED_EVENT, FEED_LOG, INT, columns
 from tallywick.sources.tables import LogTable
-from tallywick.streaming.runner import run_stream
+from tallywick.streaming.runner import default_settings, run_stream
 
 STORED_FEED = columns(*FEED_LOG, day=DATE)
 EVENT_INDEX = columns(day=DATE, cell=INT, digest=BINARY)
 
+# Log rows are over ten times larger in memory than in Parquet, so a split of the usual size spills.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def stream_feed_dedup(
     spark: SparkSession,
@@ -32,25 +35,29 @@ def stream_feed_dedup(
 
     Copies may be any time apart, so the digest of every stored event is kept in an index by day
     and minute. All copies of an event share its minute, and a batch reads only the minutes that it
-    touches. Rows without a time are quarantined.
+    touches. Events are stored in order of time, so their index entries are taken from the stored
+    files without another shuffle. Rows without a time are quarantined.
     """
     folder = output_folder(spark, out_dir, "feed_dedup_stream")
     events = LogTable(folder / FEED.file_name, STORED_FEED)
-    index = Ledger(folder / "index", EVENT_INDEX)
+    index = Ledger(folder / "index", EVENT_INDEX, from_sorted_files=True)
     quarantine = folder / f"{FEED.name}_quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         timeless = batch.where(F.isnull("ts"))
         timeless.write.mode("overwrite").parquet(quarantine.path_of(f"batch_id={batch_id}"))
-        first_copies = batch.groupBy(*FEED_EVENT.names).agg(F.min("loaded_at").alias("loaded_at"))
-        entry = {"cell": minute_of_day(F.col("ts")), "digest": _event_digest()}
-        arrived = materialize(with_day(first_copies).withColumns(entry))
-        new = arrived.join(materialize(index.read_near(arrived)), EVENT_INDEX.names, "left_anti")
+        arrived, delivery = _with_index_entry(with_day(batch)), f"batch-{batch_id}"
+        sizes = rows_per_day(arrived)
+        tasks = tasks_for(sum(sizes.values()))
+        unseen = _not_among(arrived, index.read_near(arrived), tasks)
         # In this order, a replay either writes the same events over themselves or finds none new.
-        events.deliver(f"batch-{batch_id}", new.drop(*entry).hint("rebalance", "day"))
-        index.record(batch_id, new.select(*EVENT_INDEX.names))
+        events.deliver(delivery, _first_copies(unseen, tasks))
+        stored = _with_index_entry(events.read_delivery(delivery, sizes.keys()))
+        index.record(batch_id, stored.select(*EVENT_INDEX.names))
 
-    run_stream(FEED.stream(spark, data_dir, files_per_batch), folder, on_batch, every)
+    # Files are split by this session's settings at each batch, not by the stream's copy of them.
+    with default_settings(spark, SMALL_SPLITS):
+        run_stream(FEED.stream(spark, data_dir, files_per_batch), folder, on_batch, every)
     return (
         events.read()
         .groupBy("day")
@@ -62,6 +69,28 @@ def stream_feed_dedup(
     )
 
 
+def _not_among(rows: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """The rows whose index entry is not ``known``. By themselves they need ``tasks`` tasks."""
+    shares = known.repartition(tasks + tasks_for(known.count()), *EVENT_INDEX.names)
+    return rows.join(shares, EVENT_INDEX.names, "left_anti")
+
+
+def _first_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each event with its earliest ``loaded_at``, in order of time.
+
+    One shuffle both brings copies together and gives each task a stretch of time to write. Its
+    ranges cover all fields, so even the events of a single moment are shared among tasks.
+    """
+    fields = ["ts", *(name for name in FEED_EVENT.names if name != "ts")]
+    copies = rows.select(*FEED_LOG.names).repartitionByRange(tasks, *fields).groupBy(*fields)
+    events = with_day(copies.agg(F.min("loaded_at").alias("loaded_at")))
+    return events.sortWithinPartitions("day", "ts")
+
+
+def _with_index_entry(events: DataFrame) -> DataFrame:
+    return events.withColumns({"cell": minute_of_day(F.col("ts")), "digest": _event_digest()})
+
+
 def _event_digest() -> Column:
     """128 bits of the SHA-256 of all an event's fields, in a form that tells null from any text."""
     fields = F.to_json(F.array(*(F.col(name).cast("string") for name in FEED_EVENT.names)))

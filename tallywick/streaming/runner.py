@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -80,18 +80,24 @@ class DailyResults:
             self.table.update_days(self._combine(self._ledger.read(days)), dates)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the ``wanted`` settings that the session has not chosen."""
+    chosen = spark.conf.getAll
+    unset = {key: value for key, value in wanted.items() if key not in chosen}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
     # Adaptive execution does not merge a stream's partitions, and each costs a state store.
     wanted = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with _starting:
-        chosen = spark.conf.getAll
-        unset = {key: value for key, value in wanted.items() if key not in chosen}
-        for key, value in unset.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _starting, default_settings(spark, wanted):
+        yield

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallywick import execution
 from tallywick.plans.kpis import parameterised_feed_query
 from tallywick.sources import ledgers
 from tallywick.sources.folders import Folder
@@ -145,6 +146,19 @@ def test_a_few_cells_are_read_without_their_day(spark, folder):
     assert rows_scanned(near) < 2500
 
 
+def test_a_larger_segment_is_written_by_more_tasks(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ledgers, "FAN_IN", 2)
+    tasks = 2 * execution.parallelism(spark)
+    ledger = Ledger(folder, columns(day=DATE, cell=INT))
+    for batch_id in range(2):
+        cells = spark.range(batch_id, 20 * tasks, 2)
+        ledger.record(batch_id, cells.selectExpr(f"DATE '{MONDAY}' day", "int(id) cell"))
+        segment = tmp_path / f"day={MONDAY}" / f"segment={batch_id}"
+        assert len(data_files(segment)) == tasks * (batch_id + 1)
+    assert_rows(ledger.read([MONDAY]), [(MONDAY, cell) for cell in range(20 * tasks)])
+
+
 def test_an_upsert_takes_effect_once_or_not_at_all(folder, counts, monkeypatch):
     monkeypatch.setattr(ledgers, "FAN_IN", 2)
     table = UpsertTable(folder, COUNTS, add_up)

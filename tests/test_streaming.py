@@ -1,11 +1,19 @@
 """Streams give their final result however the rows are batched and wherever they are stopped."""
 
+import re
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tallywick import execution
 from tallywick.operators.comparisons import in_experiments
 from tallywick.periods import with_day
 from tallywick.plans.ingest import event_logs_store
+from tallywick.sources import ledgers
 from tallywick.sources.folders import Folder
 from tallywick.sources.inputs import EXPERIMENTS, FEED, MESSAGES
 from tallywick.sources.ledgers import Ledger, UpsertTable
@@ -14,7 +22,15 @@ from tallywick.streaming import alerts, daily, deduplication, experiments
 from tallywick.streaming.alerts_sql import EXACT_SLOT_USERS
 from tallywick.streaming.runner import STREAM_SETTINGS, run_stream
 from tests.builders import at, awkward_tables, deliver, event, message, write_tables
-from tests.checking import JOBS, assert_matches_sql, assert_rows, data_files, sql_of, stopping
+from tests.checking import (
+    JOBS,
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    plan_of,
+    sql_of,
+    stopping,
+)
 
 # Where each job is crashed: after a batch has written something, but before it is committed.
 CRASHES = {
@@ -199,3 +215,51 @@ def test_a_copy_is_removed_a_year_and_a_restart_later(spark, tmp_path):
         deduplication.stream_feed_dedup(spark, str(data), out_dir=str(out))
     assert_rows(FEED.read(spark, str(out)).select("loaded_at"), [(at("2024-01-29 10:00"),)])
     assert spark.read.parquet(str(out / "feed_actions_quarantine")).count() == 2
+
+
+def test_a_backlog_is_stored_and_indexed_with_one_shuffle(spark, awkward_dir):
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting_plan(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", noting_plan),
+        patch.object(DataFrame, "checkpoint", side_effect=AssertionError("A batch was copied.")),
+    ):
+        counts = deduplication.stream_feed_dedup(spark, awkward_dir)
+    assert len(re.findall(r"\(\d+\) Exchange", "".join(plans))) == 1
+    assert_matches_sql(counts, sql_of("stream_feed_dedup"), awkward_dir)
+
+
+def test_a_backlog_is_read_in_small_splits(spark, tmp_path):
+    deliver(tmp_path, FEED, [event(user_id=user) for user in range(1000)])
+    (setting,), tasks = deduplication.SMALL_SPLITS, []
+
+    def counting_tasks(rows, folder, _, every):
+        run_stream(rows, folder, lambda batch, _: tasks.append(batch.rdd.getNumPartitions()), every)
+
+    with (
+        patch.dict(deduplication.SMALL_SPLITS, {setting: "2k"}),
+        patch.object(deduplication, "run_stream", counting_tasks),
+    ):
+        deduplication.stream_feed_dedup(spark, str(tmp_path))
+    assert tasks[0] > 1
+    assert setting not in spark.conf.getAll
+
+
+def test_the_events_of_one_moment_are_shared_among_tasks(
+    spark, tmp_path, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(ledgers, "FAN_IN", 2)
+    data, out = tmp_path / "in", tmp_path / "out"
+    early, late = at("2024-01-29 10:01"), at("2024-01-29 10:02")
+    for users in range(400), range(200, 600), range(601):
+        deliver(data, FEED, [event(user_id=n, loaded_at=t) for t in (late, early) for n in users])
+    deduplication.stream_feed_dedup(spark, str(data), out_dir=str(out), files_per_batch=1)
+    stored = FEED.read(spark, str(out)).select("user_id", "loaded_at")
+    assert_rows(stored, [(user, early) for user in range(601)])
+    table = out / FEED.file_name
+    assert max(pq.read_metadata(table / file).num_rows for file in data_files(table)) <= 100
