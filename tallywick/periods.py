@@ -5,18 +5,22 @@ Logs carry clock times without a zone, so nothing here depends on the session's
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DAY = timedelta(days=1)
 SLOT_MINUTES = 15
 SLOT = timedelta(minutes=SLOT_MINUTES)
 SLOTS_PER_DAY = DAY // SLOT
 
+# The most values that Spark lets ``approx_top_k`` count. Only those that occur take up memory.
+_MOST_COUNTERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Period:
@@ -103,8 +107,21 @@ def days_of(rows: DataFrame, column: str = "day") -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
-def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
-    """How many rows each ``day`` has."""
+def rows_per_day(
+    rows: DataFrame, during: Callable[[DataFrame], None] | None = None
+) -> dict[date | None, int]:
+    """How many rows each ``day`` has.
+
+    ``during`` is an action to run on the rows. They are counted as it reads them, to save a scan.
+    """
+    if during is not None:
+        # An observation cannot group, but this summary is exact while every day has its counter.
+        summary = F.expr(f"approx_top_k(unix_date(day), {_MOST_COUNTERS}, {_MOST_COUNTERS})")
+        seen = Observation()
+        during(rows.observe(seen, summary.alias("sizes"), F.count("*").alias("n_rows")))
+        sizes = {T.DateType().fromInternal(day): size for day, size in seen.get["sizes"]}
+        if sum(sizes.values()) == seen.get["n_rows"]:
+            return sizes
     return dict(rows.groupBy("day").count().collect())
 
 

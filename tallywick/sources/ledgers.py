@@ -89,14 +89,17 @@ class Ledger(TypedTable):
         ranges = [f"cell BETWEEN {run[0][1]} AND {run[-1][1]}" for run in runs]
         return self.read(days).where(" OR ".join(ranges) or "false")
 
-    def record(self, batch_id: int, rows: DataFrame) -> set[date]:
+    def record(
+        self, batch_id: int, rows: DataFrame, sizes: Mapping[date, int] | None = None
+    ) -> set[date]:
         """Store a batch's rows, unless that batch is stored already, and return their days.
 
         Unless they come from files, the rows are evaluated once in either case, as a stream needs
-        to commit its state.
+        to commit its state. They are not counted if ``sizes`` names exactly their days, each with
+        the most rows that it can have.
         """
         rows = self._fitted(rows) if self._from_sorted_files else materialize(self._fitted(rows))
-        sizes = rows_per_day(rows)
+        sizes = rows_per_day(rows) if sizes is None else sizes
         days, n_rows = set(sizes), sum(sizes.values())
         if batch_id <= self._last_batch or not days:
             return days

@@ -163,11 +163,18 @@ class LogTable(DayTable):
         writer = self._writer(rows, name).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, "overwrite")
 
+    def has_delivery(self, name: str, day: date | None) -> bool:
+        """Whether a delivery stored any row on a day."""
+        return self.folder.has(self._delivery_entry(name, day))
+
     def read_delivery(self, name: str, days: Collection[date | None]) -> DataFrame:
         """What one delivery stored on some days, without listing the files of any other."""
-        entries = (f"{self._name_of(day)}/delivery={name}" for day in days)
+        entries = (self._delivery_entry(name, day) for day in days)
         return self._read([self.folder.path_of(one) for one in entries if self.folder.has(one)])
 
+    def _delivery_entry(self, name: str, day: date | None) -> str:
+        return f"{self._name_of(day)}/delivery={name}"
+
     def _writer(self, rows: DataFrame, delivery: str = "appended") -> DataFrameWriter:
         named = self._fitted(rows).withColumn("delivery", F.lit(delivery))
         return named.write.partitionBy(self.day_column, "delivery")

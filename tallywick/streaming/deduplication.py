@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,15 @@ def stream_feed_dedup(
     quarantine = folder / f"{FEED.name}_quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        timeless = batch.where(F.isnull("ts"))
-        timeless.write.mode("overwrite").parquet(quarantine.path_of(f"batch_id={batch_id}"))
+        sizes = _quarantine_and_count(batch, quarantine.path_of(f"batch_id={batch_id}"))
         arrived, delivery = _with_index_entry(with_day(batch)), f"batch-{batch_id}"
-        sizes = rows_per_day(arrived)
         tasks = tasks_for(sum(sizes.values()))
         unseen = _not_among(arrived, index.read_near(arrived), tasks)
         # In this order, a replay either writes the same events over themselves or finds none new.
         events.deliver(delivery, _first_copies(unseen, tasks))
-        stored = _with_index_entry(events.read_delivery(delivery, sizes.keys()))
-        index.record(batch_id, stored.select(*EVENT_INDEX.names))
+        written = {day: size for day, size in sizes.items() if events.has_delivery(delivery, day)}
+        stored = _with_index_entry(events.read_delivery(delivery, written.keys()))
+        index.record(batch_id, stored.select(*EVENT_INDEX.names), written)
 
     # Files are split by this session's settings at each batch, not by the stream's copy of them.
     with default_settings(spark, SMALL_SPLITS):
@@ -69,6 +70,16 @@ def stream_feed_dedup(
     )
 
 
+def _quarantine_and_count(batch: DataFrame, path: str) -> dict[date, int]:
+    """Write the rows without a time to ``path``, and count the others per day in the same scan."""
+
+    def set_aside(rows: DataFrame) -> None:
+        rows.where(F.isnull("ts")).drop("day").write.mode("overwrite").parquet(path)
+
+    sizes = rows_per_day(batch.withColumn("day", F.to_date("ts")), during=set_aside)
+    return {day: size for day, size in sizes.items() if day is not None}
+
+
 def _not_among(rows: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
     """The rows whose index entry is not ``known``. By themselves they need ``tasks`` tasks."""
     shares = known.repartition(tasks + tasks_for(known.count()), *EVENT_INDEX.names)

@@ -4,12 +4,14 @@ from datetime import date
 
 import pytest
 
+from tallywick import periods
 from tallywick.periods import (
     Period,
     before_and_during,
     in_slots,
     last_complete_slot,
     on_days,
+    rows_per_day,
     with_slot,
     within,
 )
@@ -74,3 +76,13 @@ def test_a_slot_holds_its_start_but_not_its_end(spark):
 def test_slots_before_1970_round_down(spark):
     (row,) = with_slot(log_of(spark, "1969-12-31 23:59:59.5", None)).collect()
     assert row.slot == at("1969-12-31 23:45")
+
+
+@pytest.mark.parametrize("n_days", [0, 4, 20])
+def test_days_counted_during_a_write_are_exact_however_many(spark, tmp_path, monkeypatch, n_days):
+    monkeypatch.setattr(periods, "_MOST_COUNTERS", 4)
+    days = [None, *(date(2024, 1, day) for day in range(1, 20))][:n_days]
+    sizes = {day: size for size, day in enumerate(days, start=1)}
+    rows = frame(spark, "day date", [(day,) for day in days for _ in range(sizes[day])])
+    assert rows_per_day(rows, lambda seen: seen.write.parquet(str(tmp_path), "append")) == sizes
+    assert spark.read.parquet(str(tmp_path)).count() == sum(sizes.values())

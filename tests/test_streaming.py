@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tallywick import execution
 from tallywick.operators.comparisons import in_experiments
@@ -233,6 +234,40 @@ def test_a_backlog_is_stored_and_indexed_with_one_shuffle(spark, awkward_dir):
     assert_matches_sql(counts, sql_of("stream_feed_dedup"), awkward_dir)
 
 
+def test_no_scan_of_a_batch_or_its_stored_events_only_counts_them(spark, tmp_path):
+    feed = [event(), event(), event("2024-01-02"), event(None)]
+    deliver(tmp_path, FEED, feed)
+    stop, rows_read = StreamingQuery.stop, []
+
+    def noting_rows_read(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    with (
+        patch.object(StreamingQuery, "stop", noting_rows_read),
+        patch.object(ledgers, "rows_per_day", wraps=ledgers.rows_per_day) as recount,
+    ):
+        deduplication.stream_feed_dedup(spark, str(tmp_path))
+    assert sum(rows_read) == 2 * len(feed)
+    recount.assert_not_called()
+
+
+def test_batches_and_days_without_a_new_event_leave_the_index_whole(spark, tmp_path):
+    data, out = tmp_path / "in", tmp_path / "out"
+    blank = dict.fromkeys(FEED.schema.names) | dict(ts=at("2024-01-02"), loaded_at=at("2024-01-03"))
+    # A date that the change from the Julian calendar skipped.
+    ancient = event("1582-10-10")
+    everything = [blank, ancient, event(), event(None)]
+    for rows in [], [event(None)] * 2, [blank, blank, ancient], [blank, event()], everything:
+        deliver(data, FEED, rows)
+    counts = deduplication.stream_feed_dedup(spark, str(data), out_dir=str(out), files_per_batch=1)
+    expected = [("1582-10-10", 1, 1), ("2024-01-02", 1, 0), ("2024-01-29", 1, 1)]
+    assert_rows(counts.selectExpr("string(day)", "n_events", "n_views"), expected)
+    set_aside = spark.read.parquet(str(out / "feed_actions_quarantine"))
+    assert set_aside.columns == [*FEED.schema.names, "batch_id"]
+    assert_rows(set_aside.select("batch_id"), [(1,), (1,), (4,)])
+
+
 def test_a_backlog_is_read_in_small_splits(spark, tmp_path):
     deliver(tmp_path, FEED, [event(user_id=user) for user in range(1000)])
     (setting,), tasks = deduplication.SMALL_SPLITS, []
