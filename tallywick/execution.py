@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -82,6 +83,26 @@ def tasks_for(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def tasks_for_files(table: DataFrame, bytes_per_task: int) -> int:
+    """The number of tasks that each get at most so much of a table's files. No row is read."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(parallelism(table.sparkSession), math.ceil(size / bytes_per_task))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the ``wanted`` settings that the session has not chosen."""
+    chosen = spark.conf.getAll
+    unset = {key: value for key, value in wanted.items() if key not in chosen}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores ahead of a step that costs far more than their size.
 

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.execution import concurrently, materialize
+from tallywick.execution import concurrently, default_settings, materialize, tasks_for_files
 from tallywick.functions.times import clock_time
 from tallywick.operators import exports, quality
 from tallywick.operators.audience import both_logs
@@ -34,6 +34,9 @@ from tallywick.sources.tables import DayTable, FlatTable, LogTable
 INGESTED_FEED = columns(*FEED_EVENT, line_id=BIGINT, day=DATE)
 QUARANTINED_LINES = columns(*EXPORT_LINES, status=TEXT)
 
+# Grouped by event, log rows take some twenty times the room that they take in Parquet.
+AUDITED_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def event_logs_store(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
@@ -100,10 +103,24 @@ def message_lines_merge(
 def log_delivery_audit(
     spark: SparkSession, data_dir: str, *, grace_minutes: int = GRACE_MINUTES
 ) -> DataFrame:
-    """Repeated, late and early rows per log and day, which show how far to trust its figures."""
+    """Repeated, late and early rows per log and day, which show how far to trust its figures.
+
+    To find repeats, a task holds every distinct event that it sees, both before and after the
+    shuffle. The number of tasks on either side therefore follows the size of the logs.
+    """
     grace = timedelta(minutes=grace_minutes)
-    feed, messages = (quality.delivery_figures(log, grace) for log in read_logs(spark, data_dir))
-    return both_logs(feed, messages).select("service", *feed.columns)
+    logs = read_logs(spark, data_dir)
+    feed, messages = (quality.delivery_figures(log, grace) for log in logs)
+    tasks = max(tasks_for_files(log, AUDITED_BYTES_PER_TASK) for log in logs)
+    small_tasks = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        # Otherwise adaptive execution merges the shuffle's partitions into large tasks again.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    # Settings count when a plan runs, so the few rows of the result are computed here.
+    with default_settings(spark, small_tasks):
+        return materialize(both_logs(feed, messages).select("service", *feed.columns))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

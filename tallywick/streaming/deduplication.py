@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywick.execution import tasks_for
+from tallywick.execution import default_settings, tasks_for
 from tallywick.functions.actions import count_likes, count_views
 from tallywick.functions.times import minute_of_day
 from tallywick.periods import rows_per_day, with_day
@@ -16,7 +16,7 @@ from tallywick.sources.inputs import FEED
 from tallywick.sources.ledgers import Ledger
 from tallywick.sources.schemas import BINARY, DATE, FEED_EVENT, FEED_LOG, INT, columns
 from tallywick.sources.tables import LogTable
-from tallywick.streaming.runner import default_settings, run_stream
+from tallywick.streaming.runner import run_stream
 
 STORED_FEED = columns(*FEED_LOG, day=DATE)
 EVENT_INDEX = columns(day=DATE, cell=INT, digest=BINARY)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallywick.execution import parallelism
+from tallywick.execution import default_settings, parallelism
 from tallywick.periods import DAY
 from tallywick.sources.folders import Folder
 from tallywick.sources.ledgers import Ledger, Step
@@ -80,20 +80,6 @@ class DailyResults:
             self.table.update_days(self._combine(self._ledger.read(days)), dates)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those of the ``wanted`` settings that the session has not chosen."""
-    chosen = spark.conf.getAll
-    unset = {key: value for key, value in wanted.items() if key not in chosen}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""

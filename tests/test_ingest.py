@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallywick.execution import default_settings, parallelism
 from tallywick.operators.exports import repeat_rows
 from tallywick.plans import ingest, ingest_sql
 from tallywick.sources.inputs import FEED, MESSAGES
@@ -98,3 +99,36 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     copies = repeat_rows(frame(spark, "name string, n bigint", wanted), "n", chunk=10)
     assert_rows(copies.groupBy("name").count(), wanted[1:])
     assert copies.selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+def test_a_larger_log_is_audited_by_more_tasks_around_the_shuffle(spark, tmp_path, monkeypatch):
+    n_files = 4 * max(8, parallelism(spark))
+    for post in range(n_files):
+        deliver(tmp_path, FEED, [event(user_id=user, post_id=post) for user in range(50)])
+    deliver(tmp_path, MESSAGES, [])
+    file_size = min(path.stat().st_size for path in (tmp_path / FEED.file_name).iterdir())
+    monkeypatch.setattr(ingest, "AUDITED_BYTES_PER_TASK", file_size)
+
+    status = spark.sparkContext.statusTracker()
+    earlier, settings = set(status.getJobIdsForGroup()), spark.conf.getAll
+    keep_tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with default_settings(spark, keep_tiny_partitions):
+        ingest.log_delivery_audit(spark, str(tmp_path)).collect()
+    jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier)
+    tasks = [status.getStageInfo(max(job.stageIds)).numTasks for job in jobs]
+    assert sum(count >= n_files for count in tasks) == 2
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("n_files", [0, 20])
+def test_the_audit_finds_repeats_of_odd_rows_across_files(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(ingest, "AUDITED_BYTES_PER_TASK", 2000)
+    feed = [event(None), event(user_id=None), event(os=None), event(os=""), *[event()] * 5]
+    for log, rows in (FEED, feed), (MESSAGES, [message(None), message(receiver_id=None)]):
+        for file in [], *[rows] * n_files:
+            deliver(tmp_path, log, file)
+    figures = ingest.log_delivery_audit(spark, str(tmp_path))
+    assert_matches_sql(figures, ingest_sql.LOG_DELIVERY_AUDIT, tmp_path)
