@@ -37,6 +37,11 @@ QUARANTINED_LINES = columns(*EXPORT_LINES, status=TEXT)
 # Grouped by event, log rows take some twenty times the room that they take in Parquet.
 AUDITED_BYTES_PER_TASK = 4 * 1024 * 1024
 
+# Little enough to sort in memory if a log is in no order. Less would only make for smaller files.
+STORED_BYTES_PER_TASK = 8 * 1024 * 1024
+# Every open file has its own buffers. A task that meets this many days sorts its remaining rows.
+OPEN_DAYS_PER_TASK = 16
+
 
 def event_logs_store(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
@@ -45,14 +50,23 @@ def event_logs_store(
 
     Every input file is added once, beside all that earlier runs stored. ``out_dir`` then serves as
     the ``data_dir`` of other jobs, which read only the days they need.
+
+    Each task takes a small part of a log, and so meets few days. It keeps a file open for each and
+    writes rows as they come, where Spark would otherwise hold them all to sort them by day.
     """
-    read_logs(spark, data_dir)  # Refuses a log with other columns before anything is written.
+    logs = read_logs(spark, data_dir)  # Refuses other columns before anything is written.
     folder = output_folder(spark, out_dir, "event_logs")
     stores = [
         partial(_store_log, folder, FEED, data_dir, quality.feed_defect()),
         partial(_store_log, folder, MESSAGES, data_dir, quality.message_defect()),
     ]
-    written = both_logs(*concurrently(spark, stores))
+    tasks = max(tasks_for_files(log, STORED_BYTES_PER_TASK) for log in logs)
+    unsorted_writes = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS_PER_TASK),
+    }
+    with default_settings(spark, unsorted_writes):
+        written = both_logs(*concurrently(spark, stores))
     return written.groupBy("service", "day", "outcome").agg(F.count("*").alias("n_rows"))
 
 

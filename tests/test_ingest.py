@@ -6,7 +6,7 @@ from tallywick.execution import default_settings, parallelism
 from tallywick.operators.exports import repeat_rows
 from tallywick.plans import ingest, ingest_sql
 from tallywick.sources.inputs import FEED, MESSAGES
-from tallywick.sources.tables import FlatTable
+from tallywick.sources.tables import FlatTable, LogTable
 from tests.builders import deliver, event, export_lines, frame, message, write_tables
 from tests.checking import Stopped, assert_matches_sql, assert_rows, data_files, stopping
 
@@ -48,6 +48,45 @@ def test_a_later_delivery_adds_to_its_day_once(spark, tmp_path):
     assert data_files(out) == files
 
 
+def test_a_log_is_stored_in_small_parts_without_a_sort(spark, tmp_path, monkeypatch):
+    data, n_files = tmp_path / "in", 2 * parallelism(spark)
+    for user in range(n_files):
+        deliver(data, FEED, [event(f"2024-01-0{day}", user) for day in (2, 1, 2)])
+    deliver(data, MESSAGES, [])
+    write, plans, tasks = LogTable.deliver, [], []
+
+    def noting_plan(table, name, rows):
+        if table.folder.path.endswith(FEED.file_name):
+            # A writer's sort shows only in the plan of the write itself.
+            table.register("stored_feed")
+            statement = "EXPLAIN INSERT INTO stored_feed SELECT * FROM {rows}"
+            plans.append(spark.sql(statement, rows=rows).first().plan)
+            spark.sql("DROP TABLE stored_feed")
+            tasks.append(rows.rdd.getNumPartitions())
+        write(table, name, rows)
+
+    monkeypatch.setattr(LogTable, "deliver", noting_plan)
+    monkeypatch.setattr(ingest, "STORED_BYTES_PER_TASK", 2000)
+    settings = spark.conf.getAll
+    ingest.event_logs_store(spark, str(data))
+    assert "WriteFiles" in plans[0]
+    assert "Sort [" not in plans[0]
+    assert tasks == [n_files]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("n_days", [0, 3, 30])
+def test_odd_rows_of_any_number_of_days_are_stored_unchanged(spark, tmp_path, n_days):
+    times = [f"2024-01-{day:02}" if day else None for day in range(n_days)]
+    feed = [event(ts, user, os=None) for user in (1, None, 1) for ts in times]
+    data, out = write_tables(tmp_path / "in", feed_actions=feed), tmp_path / "out"
+    counts = ingest.event_logs_store(spark, data, out_dir=str(out))
+    assert_matches_sql(counts, ingest_sql.EVENT_LOGS_STORE, data)
+    stored = spark.read.schema(FEED.schema).parquet(str(out / FEED.file_name))
+    sound = FEED.read(spark, data).dropna(subset=["ts", "user_id"])
+    assert_rows(stored.select(*FEED.schema.names), sound.collect())
+
+
 def test_a_merge_keeps_what_earlier_merges_added(spark, tmp_path):
     other_line, out = MESSAGE_LINE.replace("1\t2", "3\t4"), str(tmp_path / "out")
     for name, line in ("first", MESSAGE_LINE), ("second", other_line), ("again", MESSAGE_LINE):
